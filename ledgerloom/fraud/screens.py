@@ -5,9 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions import named
-from ledgerloom.functions.clock import micros, span_micros
 from ledgerloom.functions.money import Number, above_mean, as_total, exact, mean
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import broadcast_if_small, lookup
 from ledgerloom.operators.timeline import trailing_sums
 from ledgerloom.reports.accounts import entry_counts
 from ledgerloom.sources.bank import Bank
@@ -99,8 +98,8 @@ def rolling_frequency(bank: Bank, hours: float = 24, more_than: int = ENTRY_LIMI
     windows = trailing_sums(
         bank.txns.select("tno", "acid", "dot", "txn_amount"),
         "acid",
-        micros("dot"),
-        span_micros(timedelta(hours=hours)),
+        "dot",
+        timedelta(hours=hours),
         row_id="tno",
         inclusive=True,
         window_count="1",
@@ -118,8 +117,8 @@ def sudden_withdrawals(
     histories = trailing_sums(
         bank.txns.where("txn_type = 'CW'").select("tno", "acid", "dot", "txn_amount"),
         "acid",
-        micros("dot"),
-        span_micros(timedelta(days=days)),
+        "dot",
+        timedelta(days=days),
         row_id="tno",
         inclusive=False,
         prior_count="1",
@@ -138,7 +137,7 @@ def account_risk_summary(
     entries = _flag_entries(bank.txns, factor).selectExpr("*", "to_date(dot) AS txn_date")
     spikes = _spike_days(bank, factor).select("brid", "txn_date", "is_spike")
     counts = (
-        lookup(entries, spikes, "brid", "txn_date", how="left")
+        entries.join(broadcast_if_small(spikes), ["brid", "txn_date"], "left")
         .groupBy("acid")
         .agg(
             *named(

@@ -1,6 +1,6 @@
 """Arithmetic on zoneless clock times.
 
-Spark's `date_trunc` and `unix_micros` go through the session time zone, which moves
+Spark's `date_trunc` and `unix_timestamp` go through the session time zone, which moves
 times that fall in a daylight-saving gap. These expressions never do.
 """
 
@@ -14,19 +14,14 @@ def instant(moment: str | date | datetime) -> str:
     return f"TIMESTAMP_NTZ '{datetime.fromisoformat(str(moment)).isoformat(' ')}'"
 
 
-def span_micros(span: timedelta) -> int:
-    """The length of `span` in microseconds."""
-    return span // timedelta(microseconds=1)
-
-
 def interval(span: timedelta) -> str:
     """An interval literal."""
-    return f"INTERVAL {span_micros(span)} MICROSECONDS"
+    return f"INTERVAL {span // timedelta(microseconds=1)} MICROSECONDS"
 
 
-def micros(time: str) -> str:
-    """Clock microseconds since the start of 1970."""
-    return f"CAST(CAST({time} - {instant('1970-01-01')} AS decimal(18,6)) * 1000000 AS bigint)"
+def time_slot(time: str, seconds: int) -> str:
+    """The number of the slot that `time` falls in when all time is cut into slots of `seconds`."""
+    return f"bigint({time} - {instant(datetime.min)}) div {seconds:d}"
 
 
 def hour_start(time: str) -> str:

@@ -13,9 +13,9 @@ GRAND_TOTAL = "decimal(38,2)"
 SIGNED_AMOUNT = "CASE txn_type WHEN 'CD' THEN txn_amount WHEN 'CW' THEN -txn_amount ELSE 0 END"
 
 # Aggregates over ledger entries; each is 0 for a group without entries of that type.
-DEPOSITS = "sum(if(txn_type = 'CD', txn_amount, 0))"
-WITHDRAWALS = "sum(if(txn_type = 'CW', txn_amount, 0))"
-CHEQUES = "sum(if(txn_type = 'COD', txn_amount, 0))"
+DEPOSITS = "coalesce(sum(txn_amount) FILTER (WHERE txn_type = 'CD'), 0)"
+WITHDRAWALS = "coalesce(sum(txn_amount) FILTER (WHERE txn_type = 'CW'), 0)"
+CHEQUES = "coalesce(sum(txn_amount) FILTER (WHERE txn_type = 'COD'), 0)"
 
 
 def exact(number: Number) -> str:

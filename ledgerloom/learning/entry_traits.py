@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions import named
-from ledgerloom.functions.clock import micros
 from ledgerloom.learning.scorecard import Trait, with_levels
 from ledgerloom.operators.timeline import Running, Timeline
 
@@ -33,7 +32,7 @@ TRAITS = {
 }
 
 
-def with_habits(entries: DataFrame, order: str = micros("dot")) -> DataFrame:
+def with_habits(entries: DataFrame, order: str = "dot") -> DataFrame:
     """Each entry with the `HABITS` of its account's entries that come strictly before it in `order`."""
     return Timeline.of(entries.select(*ENTRY_COLUMNS), "acid", order, row_id="tno").running(**HABITS).result()
 

@@ -6,6 +6,8 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.lineage import materialize_counted
+
 # Rows of a few numeric columns that every executor can hold: some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
 
@@ -25,8 +27,14 @@ def lookup(rows: DataFrame, summary: DataFrame, *keys: str, how: str = "inner")
     return rows.join(summary.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Broadcast narrow `rows` if their known count allows it; otherwise leave them to be shuffled."""
+def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Broadcast narrow `rows` if their count allows it; otherwise leave them to be shuffled.
+
+    Without a known `row_count`, they are materialized and counted. That spares the large side
+    of a join the shuffle which adaptive execution starts before it knows either size.
+    """
+    if row_count is None:
+        rows, row_count = materialize_counted(rows)
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
 
 

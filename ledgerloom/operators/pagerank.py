@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import named
 from ledgerloom.operators.joins import lookup
-from ledgerloom.operators.lineage import materialize, materialize_counted
+from ledgerloom.operators.lineage import materialize, materialize_counted, materialize_measured
+from ledgerloom.operators.timeline import busy_above
 
 STEPS_PER_STRETCH = 6
 
@@ -23,15 +24,22 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     """The `score` of every `node`, averaging 1, for `edges` (`source`, `target`, positive `weight`)."""
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("PageRank needs a damping from 0 up to but excluding 1, and a positive tolerance.")
-    sent = edges.groupBy("source").agg(*named(sent="sum(weight)"))
-    shares = materialize(
-        lookup(edges, sent, "source").selectExpr("source", "target", f"{float(damping)}D * weight / sent AS share")
+    sent = edges.groupBy("source").agg(*named(sent="sum(weight)", fan_out="count(*)"))
+    shares, graph = materialize_measured(
+        lookup(edges, sent, "source").selectExpr(
+            "source", "target", "fan_out", f"{float(damping)}D * weight / sent AS share"
+        ),
+        edges="count(*)",
+        widest="coalesce(max(fan_out), 0)",
     )
-    first = materialize(_pass_on(shares, None, STEPS_PER_STRETCH - 1))
+    has_hub = graph["widest"] > busy_above(nodes.sparkSession, graph["edges"])
+
+    direct = shares.groupBy(*named(node="target")).agg(*named(received="sum(share)"))
+    first = materialize(_pass_on(shares, direct, STEPS_PER_STRETCH - 2, has_hub))
     received, unsettled = first, True
     while unsettled:
         progress = (
-            _pass_on(shares, received, STEPS_PER_STRETCH)
+            _pass_on(shares, received, STEPS_PER_STRETCH, has_hub)
             .join(received.selectExpr("node", "received AS before"), "node")
             .join(first.selectExpr("node", "1 + received AS first_stretch"), "node")
         )
@@ -40,15 +48,14 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     return unscaled.withColumn("score", F.col("score") / unscaled.selectExpr("avg(score)").scalar())
 
 
-def _pass_on(shares: DataFrame, received: DataFrame | None, steps: int) -> DataFrame:
-    """What each node with incoming edges has `received` after further `steps`."""
+def _pass_on(shares: DataFrame, received: DataFrame, steps: int, has_hub: bool) -> DataFrame:
+    """What each node with incoming edges has `received` after further `steps`.
+
+    A step's sums are joined to the edges where they lie, so it shuffles once. Only if one
+    node has a large part of the edges are they shuffled again, which lets that node be split.
+    """
     for _ in range(steps):
-        if received is None:
-            passed = shares.selectExpr("target AS node", "share AS passed")
-        else:
-            holdings = received.selectExpr("node AS source", "received")
-            passed = lookup(shares, holdings, "source", how="left").selectExpr(
-                "target AS node", "share * (1 + coalesce(received, 0)) AS passed"
-            )
-        received = passed.groupBy("node").agg(*named(received="sum(passed)"))
+        held = received.selectExpr("node AS source", "received").hint("shuffle_hash")
+        paying = lookup(shares, held, "source", how="left") if has_hub else shares.join(held, "source", "left")
+        received = paying.groupBy(*named(node="target")).agg(*named(received="sum(share * (1 + nvl(received, 0)))"))
     return received

@@ -30,7 +30,7 @@ def pairs_within_one_edit(
     Returns `left_id` < `right_id` and a `<text>_distance` per column. Rows should be distinct
     in `texts`, since equal ones all pair with each other. `block_rows` affects only the speed.
     """
-    members = rows.selectExpr(f"{id_column} AS id", *texts)
+    members = rows = rows.selectExpr(f"{id_column} AS id", *texts)
     for text in texts:
         guess = f"named_struct('{text}_length', {{0}}, '{text}_from', 0, '{text}_to', {{0}})"
         guesses = (guess.format(f"length({text})"), guess.format(f"length({text}) + 1"))
@@ -40,7 +40,8 @@ def pairs_within_one_edit(
     crowded = f"block_size > {block_rows:d} AND ({wide})"
     found, remaining = [], True
     while remaining:
-        members, remaining = materialize_counted(_shared_blocks(_halve(members, texts), texts), crowded)
+        shared = _shared_blocks(_halve(members, texts), texts)
+        members, remaining = materialize_counted(shared.join(rows, "id"), crowded)
         found.append(_matches(members.where(f"NOT ({crowded})"), texts))
         members = members.where(crowded).drop("block", "block_size")
     return reduce(DataFrame.union, found).distinct()
@@ -60,12 +61,15 @@ def _halve(members: DataFrame, texts: Sequence[str]) -> DataFrame:
 
 
 def _shared_blocks(members: DataFrame, texts: Sequence[str]) -> DataFrame:
-    """Name each member's block by what is visible, and keep the blocks that hold two rows or more."""
+    """Name each member's block by what is visible, and keep the blocks that hold two rows or more.
+
+    Most do not, so the texts stay out of this shuffle.
+    """
     visible = ", ".join(
         f"{text}_length, {text}_from, left({text}, {text}_from), right({text}, {text}_length - {text}_to)"
         for text in texts
     )
-    members = members.selectExpr("*", f"xxhash64({visible}) AS block")
+    members = members.selectExpr("*", f"xxhash64({visible}) AS block").drop(*texts)
     sizes = members.groupBy("block").agg(*named(block_size="count(*)")).where("block_size > 1")
     return lookup(members, sizes, "block")
 

@@ -6,14 +6,16 @@ the earlier slices carry over. Other keys remain one slice, so the rows are shuf
 The cut points decide only how work is spread, never the result.
 """
 
-from collections import defaultdict
 from dataclasses import dataclass, replace
+from datetime import timedelta
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import named
+from ledgerloom.functions.clock import interval
+from ledgerloom.schema import TIME
 from ledgerloom.session import shuffle_partitions
 
 # Session setting: a key with fewer rows than this is not worth cutting.
@@ -48,14 +50,16 @@ class Running:
 
 @dataclass(frozen=True)
 class Timeline:
-    """`rows` in order of a position within each `key`, labelled with their `_slice`.
+    """`rows` in order of `position` within each `key`, labelled with their `_slice`.
 
-    Rows exactly on a cut point form a slice of their own, with an odd number. They all
-    get their results from the carry, so even a huge tie is spread over many tasks.
+    The window runs per `_lane`, which is normally the slice. Rows exactly on a cut point
+    form a slice of their own, with an odd number, and take their results from the carry
+    alone. They are scattered over negative lanes, so even a huge tie fills no single task.
     """
 
     rows: DataFrame
     key: str
+    position: str
     busy_keys: tuple[int, ...]
 
     @classmethod
@@ -65,46 +69,55 @@ class Timeline:
         key: str | None,
         position: str,
         *,
-        row_id: str = "_position",
+        row_id: str | None = None,
         row_count: int | None = None,
         slice_rows: int | None = None,
     ) -> "Timeline":
         """Find the busy keys of `rows` and slice them.
 
-        `key` is a whole-number column, or None for one sequence over all rows. `position`
-        is a whole-number expression; where it can tie, `row_id` tells the rows apart.
+        `key` is a whole-number column, or None for one sequence over all rows. `position` is
+        a whole-number or time column; where it can tie, `row_id` tells the rows apart.
         Neither may be null. `rows` is read several times, so it should be a scan or be
         materialized. Passing a known `row_count` saves one of those reads.
         """
         if key is None:
             key, rows = "_whole", rows.selectExpr("*", "0L AS _whole")
-        rows = rows.selectExpr("*", f"{position} AS _position")
-        cuts = _cut_points(rows, key, rows.count() if row_count is None else row_count, slice_rows)
-        if not cuts:
-            return cls(rows.selectExpr("*", "0 AS _slice", "0 AS _salt"), key, ())
-        salt = f"pmod(hash({row_id}), {8 * shuffle_partitions(rows.sparkSession)})"
-        sliced = _label_slices(rows, key, cuts).selectExpr("*", f"if({_ON_CUT}, {salt}, 0) AS _salt")
-        return cls(sliced, key, tuple(cuts))
+        unsliced = cls(rows.selectExpr("*", "0 AS _slice", "0 AS _lane"), key, position, ())
+        row_count = rows.count() if row_count is None else row_count
+        slice_rows = max(slice_rows or busy_above(rows.sparkSession, row_count), row_count // MAX_SLICES)
+        if row_count <= slice_rows:
+            return unsliced
+
+        estimate = _estimate_cuts(rows, key, position, slice_rows)
+        # Fixed once, so that the window and the carries, and any retry of them, cut at the same points.
+        cuts = estimate.toArrow()
+        if not cuts.num_rows:
+            return unsliced
+        with_cuts = rows.join(F.broadcast(rows.sparkSession.createDataFrame(cuts, estimate.schema)), key, "left")
+        sliced = _label_slices(with_cuts, position, most_cuts=pc.max(pc.list_value_length(cuts["_cuts"])).as_py())
+        lane = f"if({_ON_CUT}, -1 - pmod(hash({row_id or position}), {MAX_SLICES}), _slice) AS _lane"
+        return cls(sliced.selectExpr(*rows.columns, "_slice", lane), key, position, tuple(cuts[key].to_pylist()))
 
     def running(self, **measures: Running) -> "Timeline":
         """Add one column per measure. A later call may build on these without a new shuffle."""
-        window = f"PARTITION BY {self.key}, _slice, _salt ORDER BY _position"
+        types = dict(self.rows.dtypes)
+        just_before = f"{interval(timedelta.resolution) if types[self.position] == TIME else 1} PRECEDING"
+        window = f"PARTITION BY {self.key}, _lane ORDER BY {self.position} RANGE BETWEEN UNBOUNDED PRECEDING"
         columns = []
         for name, measure in measures.items():
-            end = "CURRENT ROW" if measure.inclusive else "1 PRECEDING"
-            frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {end}"
-            inside = f"{measure.function}({measure.value}) OVER ({window} {frame})"
-            parts = [f"if({_ON_CUT}, NULL, {inside})", f"_carry_{name}"] if self.busy_keys else [inside]
+            end = "CURRENT ROW" if measure.inclusive else just_before
+            inside = f"{measure.function}({measure.value}) OVER ({window} AND {end})"
+            parts = [f"if(_lane < 0, NULL, {inside})", f"_carry_{name}"] if self.busy_keys else [inside]
             columns.append(f"{measure.combine(*parts)} AS {name}")
         rows = self.rows
         if self.busy_keys:
             rows = rows.join(F.broadcast(self._carries(measures)), [self.key, "_slice"], "left")
-        return replace(self, rows=rows.selectExpr(*self.rows.columns, *columns))
+        return replace(self, rows=rows.selectExpr(*types, *columns))
 
     def result(self, slice_as: str | None = None) -> DataFrame:
-        """The rows with their measures, and with their slice number if it is given a name."""
-        rows = self.rows.withColumnRenamed("_slice", slice_as) if slice_as else self.rows
-        return rows.drop("_whole", "_position", "_slice", "_salt")
+        """The rows with their measures. `slice_as` adds the number of their key's cut points before them."""
+        rows = self.rows.selectExpr("*", f"_slice div 2 AS {slice_as}") if slice_as else self.rows
+        return rows.drop("_whole", "_slice", "_lane")
 
     @property
     def is_busy(self) -> str:
@@ -130,18 +143,19 @@ class Timeline:
 
 
 def trailing_sums(
-    rows: DataFrame, key: str, position: str, span: int, *, row_id: str, inclusive: bool, **values: str
+    rows: DataFrame, key: str, time: str, span: timedelta, *, row_id: str, inclusive: bool, **values: str
 ) -> DataFrame:
     """Add the sums of `values` over each row's trailing window.
 
-    The window of position p is (p - span, p] if `inclusive`, otherwise [p - span, p).
-    Each row enters a running sum at its position and leaves it `span` later. That takes
-    linear time, whereas a sliding frame adds up the whole window again for every row.
+    The window of time t is (t - span, t] if `inclusive`, otherwise [t - span, t). Each row
+    enters a running sum at its time and leaves it `span` later. That takes linear time,
+    whereas a sliding frame adds up the whole window again for every row.
     """
-    events = rows.selectExpr("*", "explode(array(1, -1)) AS _sign")
-    measures = {name: Running("sum", f"_sign * {value}", inclusive) for name, value in values.items()}
-    timeline = Timeline.of(events, key, f"{position} + if(_sign = 1, 0, {span}L)", row_id=row_id)
-    return timeline.running(**measures).result().where("_sign = 1").drop("_sign")
+    events = rows.selectExpr("*", "explode(array(true, false)) AS _enters").withColumn(
+        time, F.expr(f"if(_enters, {time}, {time} + {interval(span)})")
+    )
+    measures = {name: Running("sum", f"if(_enters, {value}, -({value}))", inclusive) for name, value in values.items()}
+    return Timeline.of(events, key, time, row_id=row_id).running(**measures).result().where("_enters").drop("_enters")
 
 
 def number_in_order(rows: DataFrame, order: str, name: str, row_count: int | None = None) -> DataFrame:
@@ -150,37 +164,33 @@ def number_in_order(rows: DataFrame, order: str, name: str, row_count: int | Non
     return timeline.running(**{name: Running("sum", "1")}).result()
 
 
-def _cut_points(rows: DataFrame, key: str, row_count: int, slice_rows: int | None) -> dict[int, list[int]]:
-    """Positions that cut each busy key into slices of about `slice_rows` rows.
+def busy_above(spark: SparkSession, row_count: int) -> int:
+    """How many of `row_count` rows make a key busy: a quarter of what a task gets on average."""
+    smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+    return max(smallest, row_count // (4 * shuffle_partitions(spark)))
+
+
+def _estimate_cuts(rows: DataFrame, key: str, position: str, slice_rows: int) -> DataFrame:
+    """Per busy key, the sorted positions that cut it into slices of about `slice_rows` rows.
 
     They are estimated from random probes, as range partitioning does.
     """
-    spark = rows.sparkSession
-    if slice_rows is None:
-        smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-        slice_rows = max(smallest, row_count // (4 * shuffle_partitions(spark)))
-    slice_rows = max(slice_rows, row_count // MAX_SLICES)
-    if row_count <= slice_rows:
-        return {}
     stride = min(PROBES_PER_SLICE, slice_rows)
-    chosen = (
-        rows.select(key, "_position")
+    return (
+        rows.select(key, position)
         .sample(stride / slice_rows, seed=0)
-        .selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY _position) AS _probe")
+        .selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY {position}) AS _probe")
         .where(f"pmod(_probe, {stride}) = 0")
+        .groupBy(key)
+        .agg(*named(_cuts=f"sort_array(collect_set({position}))"))
     )
-    cuts = defaultdict(set)
-    for busy_key, position, _ in chosen.collect():
-        cuts[busy_key].add(position)
-    return {busy_key: sorted(positions) for busy_key, positions in cuts.items()}
 
 
-def _label_slices(rows: DataFrame, key: str, cuts: dict[int, list[int]]) -> DataFrame:
-    """Add `_slice` by a binary search in the key's cut points, unrolled to stay in generated code."""
-    table = rows.sparkSession.createDataFrame(pa.table({key: list(cuts), "_cuts": list(cuts.values())}))
-    rows = rows.join(F.broadcast(table), key, "left").selectExpr("*", "0 AS _passed")
-    for power in reversed(range(max(map(len, cuts.values())).bit_length())):
+def _label_slices(rows: DataFrame, position: str, most_cuts: int) -> DataFrame:
+    """Add `_slice` by a binary search in `_cuts`, unrolled so that it stays in generated code."""
+    rows = rows.selectExpr("*", "0 AS _passed")
+    for power in reversed(range(most_cuts.bit_length())):
         further = f"_passed + {2**power}"
-        rows = rows.withColumn("_passed", F.expr(f"if(get(_cuts, {further} - 1) < _position, {further}, _passed)"))
-    number = "2 * _passed + if(get(_cuts, _passed) = _position, 1, 0)"
-    return rows.selectExpr("* EXCEPT (_cuts, _passed)", f"{number} AS _slice")
+        rows = rows.withColumn("_passed", F.expr(f"if(get(_cuts, {further} - 1) < {position}, {further}, _passed)"))
+    number = f"2 * _passed + if(get(_cuts, _passed) = {position}, 1, 0)"
+    return rows.selectExpr("*", f"{number} AS _slice")

@@ -9,10 +9,17 @@ from ledgerloom.sources.locations import open_bank, working_copy
 from ledgerloom.sources.warehouse import Warehouse
 
 
-def load_bank_database(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build a checked warehouse from the stored tables and both feeds, and return its control figures."""
+def load_bank_database(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Build a checked warehouse from the stored tables and both feeds, and return its control figures.
+
+    The warehouse is created if absent. With a `database`, its tables also appear in the catalog.
+    """
     warehouse = Warehouse(spark, out_dir)
     loading.load_database(warehouse, open_bank(spark, data_dir))
+    if database:
+        warehouse.register(database)
     return loading.load_summary(warehouse)
 
 

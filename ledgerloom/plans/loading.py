@@ -13,7 +13,7 @@ from ledgerloom.plans.stages import run_once
 from ledgerloom.postings.accounts import insert_accounts
 from ledgerloom.postings.entries import append_feed
 from ledgerloom.quality.feeds import quarantine_of
-from ledgerloom.quality.violations import all_violations
+from ledgerloom.quality.violations import all_violations, foreign_key_violations
 from ledgerloom.schema import FEEDS, INTEGER, STORED_TABLES, TABLES, Table
 from ledgerloom.sources.bank import Bank
 from ledgerloom.sources.warehouse import Append, Change, Replace, Warehouse
@@ -35,18 +35,20 @@ def load_stored_tables(source: Bank) -> list[Change]:
     """Copy the six tables, sending rows that break a rule to `<table>_quarantine`.
 
     All rows of a repeated key are rejected, as nothing says which is right. Rejecting a
-    parent orphans its children, so the check is repeated, one generation at a time, until
-    it finds nothing. It shuffles keys only; a clean table is then copied without a shuffle.
+    parent orphans its children, so their foreign keys are checked again, a generation at a
+    time. The checks shuffle keys only; a clean table is then copied without a shuffle.
     """
     quarantined: list[Change] = []
-    while True:
-        violations, found = materialize_measured(all_violations(source), tables="collect_set(table_name)")
-        if not found["tables"]:
-            return [*(Replace(table.name, source[table.name]) for table in STORED_TABLES), *quarantined]
+    check, suspects = all_violations, STORED_TABLES
+    while suspects:
+        violations, found = materialize_measured(check(source, suspects), tables="collect_set(table_name)")
         for name in found["tables"]:
             kept, rejected = _split(source[name], TABLES[name], violations)
             source = source.with_tables(**{name: kept})
             quarantined.append(Append(quarantine_of(name), rejected))
+        check = foreign_key_violations
+        suspects = [table for table in STORED_TABLES if any(field.parent in found["tables"] for field in table.fields)]
+    return [*(Replace(table.name, source[table.name]) for table in STORED_TABLES), *quarantined]
 
 
 def load_summary(warehouse: Warehouse) -> DataFrame:

@@ -9,19 +9,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ledgerloom.operators.joins import flag_known
+from ledgerloom.operators.lineage import materialize
 from ledgerloom.quality import rules
 from ledgerloom.schema import TABLES, Table
 from ledgerloom.sources.bank import Bank
+from ledgerloom.sources.warehouse import Change, Replace
 
 
 class InvalidRows(ValueError):
     """A strict load met rows that break the table rules, and wrote nothing."""
 
 
-def screen_types(raw: DataFrame, table: Table) -> DataFrame:
-    """Screen raw text rows for any stored table by types and widths alone."""
-    rows = rules.read_text(raw, table)
-    return _screened(rows, raw.columns, rules.type_checks(rows, table))
+def load_typed(raw: DataFrame, table: Table, name: str) -> list[Change]:
+    """Convert raw text rows to the types of any stored `table` and make them the table `name`.
+
+    Only types and widths are checked. Rows that fail go to the quarantine under their first column.
+    """
+    rows = rules.read_text(raw.distinct(), table)
+    screened = materialize(_screened(rows, raw.columns, rules.type_checks(rows, table)))
+    return [Replace(name, valid_rows(screened)), Replace(quarantine_of(name), rejected_rows(screened))]
 
 
 def screen(raw: DataFrame, table: Table, bank: Bank) -> DataFrame:
@@ -40,9 +46,9 @@ def valid_rows(screened: DataFrame) -> DataFrame:
     return screened.where("reasons = ''").drop("reasons", "record")
 
 
-def rejected_rows(screened: DataFrame, key: str = "feed_no") -> DataFrame:
+def rejected_rows(screened: DataFrame) -> DataFrame:
     """The invalid rows in the form of a quarantine table: their key, reasons and record."""
-    return screened.where("reasons <> ''").select(key, "reasons", "record")
+    return screened.where("reasons <> ''").select(screened.columns[0], "reasons", "record")
 
 
 def quarantine_of(source: str) -> str:

@@ -3,22 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.quality import feeds, violations
-from ledgerloom.schema import TABLES
+from ledgerloom.schema import TABLES, TEXT
+from ledgerloom.sources.bank import table_path
 from ledgerloom.sources.locations import open_bank
-from ledgerloom.sources.warehouse import Replace, Warehouse
-
-
-def typed_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: str = "account_feed") -> DataFrame:
-    """Write a feed in its table's types as `<feed>_typed`, and quarantine the rows that do not convert."""
-    warehouse = Warehouse(spark, out_dir)
-    screened = feeds.screen_types(open_bank(spark, data_dir)[feed].distinct(), TABLES[TABLES[feed].into])
-    warehouse.commit(
-        [
-            Replace(f"{feed}_typed", feeds.valid_rows(screened).drop("sent_at")),
-            Replace(feeds.quarantine_of(f"{feed}_typed"), feeds.rejected_rows(screened)),
-        ]
-    )
-    return warehouse.read(f"{feed}_typed")
+from ledgerloom.sources.warehouse import Warehouse
+
+
+def typed_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str = "account_feed"
+) -> DataFrame:
+    """Convert raw text to a table's types, write it as `<source>_typed` and quarantine what does not convert.
+
+    `source` is a feed, or a stored table whose file in `data_dir` has every column as text.
+    """
+    table, warehouse = TABLES[source], Warehouse(spark, out_dir)
+    declared = table.ddl if table.into else ", ".join(f"{column} {TEXT}" for column in table.columns)
+    raw = spark.read.schema(declared).parquet(table_path(data_dir, source)).drop("sent_at")
+    warehouse.commit(feeds.load_typed(raw, table.target, f"{source}_typed"))
+    return warehouse.read(f"{source}_typed")
 
 
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:

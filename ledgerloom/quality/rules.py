@@ -64,9 +64,16 @@ def domain_checks(rows: DataFrame, table: Table) -> list[Check]:
     ]
 
 
+def case_checks(rows: DataFrame, table: Table) -> list[Check]:
+    """Codes must be in upper case, as those from `read_text` always are."""
+    codes = [field.name for field in table.fields if field.code and "_raw" not in rows.columns]
+    return [Check("upper_case", code, f"{code} RLIKE '[a-z]'") for code in codes]
+
+
 def row_checks(rows: DataFrame, table: Table) -> list[Check]:
     """All rules that need neither another row nor another table."""
-    return type_checks(rows, table) + required_checks(rows, table) + domain_checks(rows, table)
+    kinds = (type_checks, required_checks, domain_checks, case_checks)
+    return [check for checks_of in kinds for check in checks_of(rows, table)]
 
 
 def reasons(checks: Sequence[Check]) -> str:

@@ -25,7 +25,7 @@ def not_null_violations(bank: Bank, tables: Sequence[Table] = CHECKED_TABLES) ->
 
 def domain_violations(bank: Bank, tables: Sequence[Table] = CHECKED_TABLES) -> DataFrame:
     """Roles, statuses and entry types outside their lists."""
-    with_lists = [table for table in tables if any(field.allowed for field in _target(table).fields)]
+    with_lists = [table for table in tables if any(field.allowed for field in table.target.fields)]
     return _failed_checks(bank, with_lists, rules.domain_checks)
 
 
@@ -38,7 +38,7 @@ def foreign_key_violations(bank: Bank, tables: Sequence[Table] = CHECKED_TABLES)
     """Values that match no key of their stored parent table. Null matches nothing and passes."""
     orphans = []
     for table in tables:
-        links = [field for field in _target(table).fields if field.parent]
+        links = [field for field in table.target.fields if field.parent]
         rows = _typed_rows(bank, table) if links else None
         for field in links:
             parents = bank[field.parent].selectExpr(f"{TABLES[field.parent].key} AS {field.name}")
@@ -54,7 +54,7 @@ def primary_key_violations(bank: Bank, tables: Sequence[Table] = (*STORED_TABLES
     """
     repeated = []
     for table in tables:
-        key = _target(table).key
+        key = table.target.key
         keys = bank[table.name].select(key)
         if table.into:
             offered = bank[table.name].select(table.key, key).distinct()
@@ -82,7 +82,7 @@ def _failed_checks(
     findings = []
     for table in tables:
         rows = _typed_rows(bank, table)
-        checks = checks_of(rows, _target(table))
+        checks = checks_of(rows, table.target)
         verdicts = ", ".join(f"'{check.rule}', '{check.column}', {check.broken}" for check in checks)
         findings.append(
             rows.where(" OR ".join(f"({check.broken})" for check in checks)).selectExpr(
@@ -103,12 +103,8 @@ def _finding(table: Table, rule: str, column: str, row_key: str) -> list[str]:
     ]
 
 
-def _target(table: Table) -> Table:
-    return TABLES[table.into or table.name]
-
-
 def _typed_rows(bank: Bank, table: Table) -> DataFrame:
-    return rules.read_text(bank[table.name], _target(table)) if table.into else bank[table.name]
+    return rules.read_text(bank[table.name], table.target) if table.into else bank[table.name]
 
 
 def _union(frames: Iterable[DataFrame]) -> DataFrame:

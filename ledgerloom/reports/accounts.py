@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import named
 from ledgerloom.functions.money import CHEQUES, SIGNED_AMOUNT, above_mean, as_total
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.sources.bank import Bank
 
 
@@ -50,7 +50,7 @@ def above_branch_average(bank: Bank) -> DataFrame:
     """Accounts whose balance is strictly above the mean of their home branch, nulls skipped."""
     totals = bank.accounts.groupBy("brid").agg(*named(total="sum(cbalance)", balances="count(cbalance)"))
     return (
-        lookup(bank.accounts, totals, "brid")
+        bank.accounts.join(broadcast_if_small(totals), "brid")
         .where(above_mean("cbalance", "total", "balances"))
         .select("name", "cbalance", "brid")
     )

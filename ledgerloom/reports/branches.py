@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import named
 from ledgerloom.functions.money import DEPOSITS, GRAND_TOTAL, TOTAL, WITHDRAWALS, as_total
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.sources.bank import Bank
 
 # The tables that the SQL of the two summaries has placeholders for.
@@ -58,7 +58,7 @@ def highest_txn_per_branch(bank: Bank) -> DataFrame:
     """The largest entry of each branch, with a row for each of several that tie."""
     highest = bank.txns.groupBy("brid").agg(*named(txn_amount="max(txn_amount)"))
     return (
-        lookup(bank.txns, highest, "brid", "txn_amount")
+        bank.txns.join(broadcast_if_small(highest), ["brid", "txn_amount"])
         .join(bank.branches, "brid")
         .selectExpr("branch_name", "txn_amount AS max_txn_amount")
     )

@@ -1,4 +1,8 @@
-"""Estimates from mergeable sketches: one scan of the ledger, and only sketches are shuffled."""
+"""Estimates from mergeable sketches: one scan of the ledger, and only sketches are shuffled.
+
+Every scan task builds its own sketches. They are merged in two steps, so that even with
+a million scan tasks no task has to merge more than about a thousand sketches of a group.
+"""
 
 import math
 
@@ -9,8 +13,7 @@ from ledgerloom.functions.money import cents, exact
 from ledgerloom.schema import MONEY
 from ledgerloom.sources.bank import Bank
 
-# The scan tasks' sketches are first merged in this many groups, so that no task merges them all.
-MERGE_GROUPS = 512
+MERGE_FAN_IN = 1_000
 
 
 def active_customers(bank: Bank, precision_bits: int = 14) -> DataFrame:
@@ -20,8 +23,7 @@ def active_customers(bank: Bank, precision_bits: int = 14) -> DataFrame:
     merge the HyperLogLog sketches of their parts. The default standard error is 0.8 percent.
     """
     return (
-        bank.txns.groupBy(*named(branch="brid", year="year(dot)"))
-        .agg(*named(entries="count(*)", sketch=f"hll_sketch_agg(acid, {precision_bits:d})"))
+        _sketches(bank.txns, f"hll_sketch_agg(acid, {precision_bits:d})", branch="brid", year="year(dot)")
         .cube("branch", "year")
         .agg(*named(txn_count="sum(entries)", active_accounts="hll_sketch_estimate(hll_union_agg(sketch))"))
         .selectExpr(
@@ -30,16 +32,19 @@ def active_customers(bank: Bank, precision_bits: int = 14) -> DataFrame:
     )
 
 
-def amount_percentiles(bank: Bank, accuracy: int = 5_000) -> DataFrame:
+def amount_percentiles(bank: Bank, sketch_size: int = 4_096) -> DataFrame:
     """The median, 95th and 99th percentile of the amounts per branch and entry type.
 
-    Each is an amount that occurs, at most `1 / accuracy` of the group away from the true rank.
+    Each is an amount that occurs. With KLL sketches of the default size, its rank is off
+    by less than 0.07 percent of the group in 99 cases out of 100.
     """
-    percentiles = f"percentile_approx({cents('txn_amount')}, array(0.5, 0.95, 0.99), {accuracy:d})"
+    percentiles = f"kll_sketch_get_quantile_bigint(kll_merge_agg_bigint(sketch, {sketch_size:d}), array(.5D, .95D, .99D))"
     amounts = {name: f"CAST(found[{i}] * 0.01 AS {MONEY})" for i, name in enumerate(("p50", "p95", "p99"))}
+    sketch = f"kll_sketch_agg_bigint({cents('txn_amount')}, {sketch_size:d})"
     return (
-        bank.txns.groupBy("brid", "txn_type")
-        .agg(*named(txn_count="count(*)", found=percentiles))
+        _sketches(bank.txns, sketch, brid="brid", txn_type="txn_type")
+        .groupBy("brid", "txn_type")
+        .agg(*named(txn_count="sum(entries)", found=percentiles))
         .select("brid", "txn_type", "txn_count", *named(**amounts))
     )
 
@@ -53,11 +58,18 @@ def busiest_accounts(bank: Bank, share: float = 0.001) -> DataFrame:
     tracked = math.ceil(4 * 3.5 / share)
     listed = math.ceil(2 / share)
     return (
-        bank.txns.selectExpr("acid", f"pmod(spark_partition_id(), {MERGE_GROUPS}) AS merge_group")
-        .groupBy("merge_group")
-        .agg(*named(entries="count(*)", sketch=f"approx_top_k_accumulate(acid, {tracked})"))
+        _sketches(bank.txns, f"approx_top_k_accumulate(acid, {tracked})")
         .groupBy(*named(whole_ledger="true"))
         .agg(*named(ledger_count="sum(entries)", merged=f"approx_top_k_combine(sketch, {tracked})"))
         .selectExpr(f"inline(approx_top_k_estimate(merged, {listed})) AS (acid, estimated_count)", "ledger_count")
         .where(f"estimated_count > 0.75 * {exact(share)} * ledger_count")
     )
+
+
+def _sketches(txns: DataFrame, sketch: str, **groups: str) -> DataFrame:
+    """The first step: `entries` and a `sketch` per group and run of `MERGE_FAN_IN` scan tasks."""
+    return (
+        txns.selectExpr("*", f"spark_partition_id() div {MERGE_FAN_IN} AS scan_tasks")
+        .groupBy("scan_tasks", *named(**groups))
+        .agg(*named(entries="count(*)", sketch=sketch))
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.reports import accounts, branches, customers, estimates, ledger, views
-from ledgerloom.sources.locations import open_bank
+from ledgerloom.sources.locations import open_bank, working_copy
 from ledgerloom.sources.warehouse import Replace, Warehouse
 
 
@@ -112,9 +112,18 @@ def interbranch_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return branches.interbranch_flows(open_bank(spark, data_dir))
 
 
-def report_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the two branch summaries as SQL views and select from both."""
-    views.publish_views(open_bank(spark, data_dir))
+def report_views(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Publish the two branch summaries as SQL views and select from both.
+
+    The views follow what is posted to the warehouse at `out_dir`. With a `database`, they
+    are also kept in the catalog.
+    """
+    warehouse = working_copy(spark, data_dir, out_dir)
+    if database:
+        views.publish_lasting_views(warehouse, database)
+    views.publish_views(warehouse.bank())
     return views.views_side_by_side(spark)
 
 

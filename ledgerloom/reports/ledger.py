@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions import named
-from ledgerloom.functions.clock import instant, micros, period_start
+from ledgerloom.functions.clock import instant, period_start
 from ledgerloom.functions.money import DEPOSITS, SIGNED_AMOUNT, WITHDRAWALS, as_total
 from ledgerloom.operators.timeline import Running, Timeline
 from ledgerloom.schema import TXNS
@@ -124,4 +124,4 @@ def peak_periods(bank: Bank, grain: str = "day", count: int = 10) -> DataFrame:
 
 
 def _account_timeline(bank: Bank) -> Timeline:
-    return Timeline.of(bank.txns, "acid", micros("dot"), row_id="tno")
+    return Timeline.of(bank.txns, "acid", "dot", row_id="tno")

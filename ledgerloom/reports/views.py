@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.reports.branches import SUMMARY_INPUTS, management_report_sql, performance_sql
 from ledgerloom.sources.bank import Bank, view_name
+from ledgerloom.sources.warehouse import Warehouse
 
 PERFORMANCE_VIEW = "vw_branch_performance"
 MANAGEMENT_VIEW = "branch_level_report"
+DEFINITIONS = {PERFORMANCE_VIEW: performance_sql(), MANAGEMENT_VIEW: management_report_sql()}
 
 
 def publish_views(bank: Bank) -> None:
@@ -17,10 +19,18 @@ def publish_views(bank: Bank) -> None:
     """
     bank.expose(*SUMMARY_INPUTS)
     inputs = {name: view_name(name) for name in SUMMARY_INPUTS}
-    for view, sql in ((PERFORMANCE_VIEW, performance_sql()), (MANAGEMENT_VIEW, management_report_sql())):
+    for view, sql in DEFINITIONS.items():
         bank.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {sql.format(**inputs)}")
 
 
+def publish_lasting_views(warehouse: Warehouse, database: str) -> None:
+    """Create or replace both views in a catalog database, beside the warehouse's tables, for all sessions."""
+    warehouse.register(database)
+    inputs = {name: f"`{database}`.{name}" for name in SUMMARY_INPUTS}
+    for view, sql in DEFINITIONS.items():
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{view} AS {sql.format(**inputs)}")
+
+
 def views_side_by_side(spark: SparkSession) -> DataFrame:
     """Each branch's performance beside the management figures of its name, from the published views."""
     return spark.sql(f"SELECT * FROM {PERFORMANCE_VIEW} JOIN {MANAGEMENT_VIEW} USING (branch_name)")

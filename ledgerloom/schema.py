@@ -45,6 +45,11 @@ class Table:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def target(self) -> "Table":
+        """The table whose rules apply: the one that a feed is loaded into, otherwise this one."""
+        return TABLES[self.into] if self.into else self
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)

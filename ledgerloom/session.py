@@ -15,6 +15,8 @@ CONCURRENT_ACTIONS = 8
 RUNTIME_DEFAULTS = {
     # Split a hot join key even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep a sketch per branch and year in memory rather than sorting the rows that feed them.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Per-account streaming state outgrows the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,6 +24,15 @@ RUNTIME_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Applied to a local session, whose one JVM does all the work. Spark's default heap is 1 GB.
+LOCAL_DEFAULTS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.defaultJavaOptions": (
+        "-XX:InitialRAMPercentage=12 -XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+    ),
+    "spark.sql.shuffle.partitions": "8",
+}
+
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave `master` out under spark-submit."""
@@ -30,7 +41,9 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            **(LOCAL_DEFAULTS if master and _is_local(master) else {}),
             **(settings or {}),
         }
     )
@@ -59,7 +72,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not _is_local(context.master):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="ledgerloom-")
     if context.getCheckpointDir() is None:
@@ -79,3 +92,7 @@ def concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Seq
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def _is_local(master: str) -> bool:
+    return master == "local" or master.startswith("local[")

@@ -18,6 +18,8 @@ DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # The default is NUL, which the reader would then drop from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

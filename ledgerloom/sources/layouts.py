@@ -9,6 +9,8 @@ from ledgerloom.functions.clock import instant
 # Parquet statistics skip by dates but not by zoneless times, so the clustered ledger has both.
 DATE_COLUMN = "txn_date"
 
+MAX_FILE_ROWS = 10_000_000
+
 
 def cluster_by_account(txns: DataFrame, files: int | None = None) -> DataFrame:
     """The ledger in ranges of account and time, one per file, so that a history lookup skips the rest.
@@ -31,7 +33,7 @@ def skip_other_dates(txns: DataFrame, start: str | date | datetime, end: str | d
 def write_clustered(txns: DataFrame, path: str, files: int | None = None) -> DataFrame:
     """Write the clustered ledger to a new folder and read it back."""
     clustered = cluster_by_account(txns, files)
-    clustered.write.parquet(path)
+    clustered.write.option("maxRecordsPerFile", MAX_FILE_ROWS).parquet(path)
     return txns.sparkSession.read.schema(clustered.schema).parquet(path)
 
 

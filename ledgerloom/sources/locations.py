@@ -21,8 +21,11 @@ def working_copy(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     The copy is shallow: it lists the input files instead of copying them, and writes only
     what changes. The input is never touched, and must stay in place while the copy is used.
     """
-    warehouse = Warehouse(spark, out_dir)
-    source = Folder(spark, data_dir).path
+    warehouse, source = Warehouse(spark, out_dir), Folder(spark, data_dir)
     missing = [table for table in STORED_TABLES if table.name not in warehouse]
-    warehouse.commit([Files(table.name, table_path(source, table.name), table.ddl) for table in missing])
+    if source.has(MANIFESTS):
+        original = Warehouse(spark, data_dir)
+        warehouse.commit([files for table in missing for files in original.files_of(table.name)])
+    else:
+        warehouse.commit([Files(table.name, table_path(source.path, table.name), table.ddl) for table in missing])
     return warehouse

@@ -24,9 +24,11 @@ from ledgerloom.sources.bank import EXPOSED_LOCATION, Bank
 from ledgerloom.sources.files import Folder
 
 MANIFESTS = "_manifests"
+DATABASE = "catalog_database"
 
-# A table with this many upserts pending is rewritten, which keeps reading it cheap.
-MAX_PENDING_UPSERTS = 16
+# Session setting: a table with this many upserts pending is rewritten, which keeps reading it cheap.
+MAX_PENDING_UPSERTS_SETTING = "spark.ledgerloom.maxPendingUpserts"
+MAX_PENDING_UPSERTS = 100
 
 
 @dataclass(frozen=True)
@@ -128,20 +130,34 @@ class Warehouse:
         upserts = self._scan(f"{entry['schema']}, _version int, _removed boolean", entry["upserts"])
         return _merge(rows, narrow(upserts), entry["keys"])
 
+    def files_of(self, table: str) -> list[Files]:
+        """The changes that give another warehouse this table without copying it."""
+        entry = self._manifest["tables"][table]
+        parts = [(path, ()) for path in entry["folders"]] + [(path, tuple(entry["keys"])) for path in entry["upserts"]]
+        return [Files(table, path, entry["schema"], number == 0, keys) for number, (path, keys) in enumerate(parts)]
+
     def commit(self, changes: Sequence[Change]) -> None:
-        """Write the changes and make them visible at once."""
+        """Write the changes and make them visible at once. `FileExistsError` if another writer was first."""
         if not changes:
             return
-        manifest = copy.deepcopy(self._manifest)
+        version, manifest = self.version + 1, copy.deepcopy(self._manifest)
         for change in self.stage(changes):
             if isinstance(change, Mark):
                 manifest["marks"][change.name] = change.value
             else:
-                _enter_files(manifest["tables"], change, self.version + 1)
-        self.folder.create_text(_manifest_name(self.version + 1), json.dumps(manifest, indent=1))
-        self.version, self._manifest = self.version + 1, manifest
-        if self.spark.conf.get(EXPOSED_LOCATION, None) == self.root:
-            self.bank().expose(*(table.name for table in STORED_TABLES if table.name in self))
+                _enter_files(manifest["tables"], change, version)
+        self.folder.create_text(_manifest_name(version), json.dumps(manifest, indent=1))
+        self.version, self._manifest = version, manifest
+        self._repoint_views([table for table in self.tables if self.changed_in(table) == version])
+
+    def register(self, database: str) -> None:
+        """Show every table as a view in a catalog database, which is created if absent.
+
+        With a shared metastore, other sessions and dashboards can then select from them.
+        Every later commit, from whichever session, keeps the views current.
+        """
+        self.commit([Mark(DATABASE, database)])
+        self._repoint_views(self.tables)
 
     def stage(self, changes: Sequence[Change]) -> list[Files | Mark]:
         """Write the changes' rows side by side. They stay invisible until the result is committed."""
@@ -162,8 +178,9 @@ class Warehouse:
         table, schema = upsert.table, _ddl(upsert.rows)
         if table not in self:
             return Files(table, self._write(table, upsert.rows.where(f"NOT ({upsert.removed})")), schema)
-        rows = upsert.rows.selectExpr("*", f"{self.version + 1} AS _version", f"{upsert.removed} AS _removed")
-        if len(self._manifest["tables"][table]["upserts"]) >= MAX_PENDING_UPSERTS:
+        pending = len(self._manifest["tables"][table]["upserts"])
+        rows = upsert.rows.selectExpr("*", f"{pending} AS _version", f"{upsert.removed} AS _removed")
+        if pending >= int(self.spark.conf.get(MAX_PENDING_UPSERTS_SETTING, str(MAX_PENDING_UPSERTS))):
             return Files(table, self._write(table, _merge(self.read(table), rows, upsert.keys)), schema)
         return Files(table, self._write(table, rows), schema, replaces=False, upsert_keys=upsert.keys)
 
@@ -172,6 +189,16 @@ class Warehouse:
         rows.write.parquet(path)
         return path
 
+    def _repoint_views(self, tables: list[str]) -> None:
+        stored = [table.name for table in STORED_TABLES if table.name in tables]
+        if stored and self.spark.conf.get(EXPOSED_LOCATION, None) == self.root:
+            self.bank().expose(*stored)
+        if database := self.mark(DATABASE):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_database'")
+            for table in tables:
+                select = _select_sql(self._manifest["tables"][table], self.read(table).columns)
+                self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{table} AS {select}")
+
     def _scan(self, schema: str, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders)
 
@@ -216,3 +243,21 @@ def _merge(rows: DataFrame, upserts: DataFrame, keys: Sequence[str]) -> DataFram
         .select(rows.columns)
     )
     return latest.unionByName(rows.join(upserts, list(keys), "left_anti"))
+
+
+def _select_sql(entry: dict, columns: list[str]) -> str:
+    """What `Warehouse.read` returns, as SQL text for a lasting view."""
+
+    def scan(folders: list[str], *further: str) -> str:
+        return " UNION ALL ".join(f"SELECT {', '.join([*columns, *further])} FROM parquet.`{path}`" for path in folders)
+
+    if not entry["upserts"]:
+        return scan(entry["folders"])
+    keys, selected = ", ".join(entry["keys"]), ", ".join(columns)
+    return f"""
+        WITH upserts AS ({scan(entry["upserts"], "_version", "_removed")})
+        SELECT {selected} FROM (SELECT *, max(_version) OVER (PARTITION BY {keys}) AS _latest FROM upserts)
+        WHERE _version = _latest AND NOT _removed
+        UNION ALL
+        SELECT {selected} FROM ({scan(entry["folders"])}) ANTI JOIN upserts USING ({keys})
+    """

@@ -2,6 +2,8 @@
 
 All runs are stored, however short, since any of them can still grow into a burst. A batch
 merges its entries with the stored runs near them and writes only the runs that changed.
+Runs are filed by the date they start on, so a batch skips the others; the few that last
+more than a day have no date and are always read.
 """
 
 from datetime import timedelta
@@ -12,21 +14,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.fraud.screens import ENTRY_LIMIT
 from ledgerloom.functions import named
-from ledgerloom.functions.clock import interval, micros
+from ledgerloom.functions.clock import interval
 from ledgerloom.functions.money import as_total
 from ledgerloom.operators.lineage import materialize_counted
 from ledgerloom.operators.timeline import Running, Timeline
 from ledgerloom.sources.warehouse import Change, Upsert, Warehouse
+from ledgerloom.streaming.dates import dated_near
 from ledgerloom.streaming.sinks import commit_batches
 
 RUNS = "activity_runs"
+LONG_RUN = timedelta(days=1)
 
 
 def track_runs(
     entries: DataFrame, warehouse: Warehouse, gap_minutes: float = 30, every: str | None = None
 ) -> StreamingQuery:
     """Keep in `activity_runs` the longest runs in which no entry is over `gap_minutes` after the last."""
-    gap = interval(timedelta(minutes=gap_minutes))
+    gap = timedelta(minutes=gap_minutes)
     single_runs = entries.select(
         "acid", *named(first_dot="dot", last_dot="dot", txn_count="1L", txn_volume=as_total("txn_amount")), "tno"
     )
@@ -43,26 +47,27 @@ def track_runs(
 
 def bursts(warehouse: Warehouse, more_than: int = ENTRY_LIMIT) -> DataFrame:
     """The current runs of more than `more_than` entries."""
-    return warehouse.read(RUNS).where(f"txn_count > {more_than:d}")
+    return warehouse.read(RUNS).where(f"txn_count > {more_than:d}").drop("filed_under")
 
 
-def _stored_runs_near(warehouse: Warehouse, batch: DataFrame, gap: str) -> DataFrame:
+def _stored_runs_near(warehouse: Warehouse, batch: DataFrame, gap: timedelta) -> DataFrame:
     """The stored runs within reach of the period that the batch covers for their account."""
     periods = batch.groupBy(*named(active="acid")).agg(
-        *named(earliest=f"min(first_dot) - {gap}", latest=f"max(last_dot) + {gap}")
+        *named(earliest=f"min(first_dot) - {interval(gap)}", latest=f"max(last_dot) + {interval(gap)}")
     )
     overlaps = F.expr("acid = active AND last_dot >= earliest AND first_dot <= latest")
-    return warehouse.read(RUNS, narrow=lambda runs: runs.join(periods, overlaps, "left_semi"))
+    filed_near = f"filed_under IS NULL OR {dated_near('filed_under', batch, 'first_dot', gap + LONG_RUN, gap)}"
+    return warehouse.read(RUNS, narrow=lambda runs: runs.where(filed_near).join(periods, overlaps, "left_semi"))
 
 
-def _changed_runs(pieces: DataFrame, count: int | None, gap: str) -> DataFrame:
+def _changed_runs(pieces: DataFrame, count: int | None, gap: timedelta) -> DataFrame:
     """Merge stored runs and new entries, which have a `tno`, into the runs that they form.
 
     A stored run that now starts earlier leaves a row with no entries under its old start.
     """
-    starts_run = f"reach IS NULL OR first_dot > reach + {gap}"
+    starts_run = f"reach IS NULL OR first_dot > reach + {interval(gap)}"
     placed = (
-        Timeline.of(pieces, "acid", micros("first_dot"), row_id="tno", row_count=count)
+        Timeline.of(pieces, "acid", "first_dot", row_id="tno", row_count=count)
         .running(reach=Running("max", "last_dot", inclusive=False))
         .running(run_start=Running("max", f"if({starts_run}, first_dot, NULL)"))
         .result()
@@ -81,4 +86,6 @@ def _changed_runs(pieces: DataFrame, count: int | None, gap: str) -> DataFrame:
         )
         .where("changed")
         .drop("changed")
+        .selectExpr("*", f"if(last_dot - first_dot > {interval(LONG_RUN)}, NULL, to_date(first_dot)) AS filed_under")
+        .sortWithinPartitions("filed_under")
     )

@@ -4,14 +4,15 @@ A leg may arrive any time after its partner. Rather than hold the whole ledger i
 stream-stream join, past legs are stored in date order and a batch reads only its own dates.
 """
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.functions.clock import interval, micros, span_micros
+from ledgerloom.functions.clock import interval, time_slot
 from ledgerloom.sources.warehouse import Append, Change, Warehouse
+from ledgerloom.streaming.dates import dated_near
 from ledgerloom.streaming.sinks import commit_batches
 
 LEG_MATCHES = "leg_matches"
@@ -27,10 +28,9 @@ def match_legs(debits: DataFrame, credits: DataFrame, within: timedelta) -> Data
     Time is cut into slots of that length, so the join is on equal keys: a deposit lies in
     its withdrawal's slot or the next.
     """
-    width = max(1, span_micros(within))
-    slot = f"{micros('dot')} - pmod({micros('dot')}, {width})"
+    slot = time_slot("dot", max(1, math.ceil(within.total_seconds())))
     withdrawals = debits.where("txn_type = 'CW'").selectExpr(
-        *SHARED, "tno AS debit_tno", "acid AS from_acid", "dot", f"explode(array({slot}, {slot} + {width})) AS slot"
+        *SHARED, "tno AS debit_tno", "acid AS from_acid", "dot", f"explode(array({slot}, {slot} + 1)) AS slot"
     )
     deposits = credits.where("txn_type = 'CD'").selectExpr(
         *SHARED, "tno AS credit_tno", "acid AS to_acid", "dot AS credited_at", f"{slot} AS slot"
@@ -53,17 +53,10 @@ def track_leg_matches(
 
     def changes(batch: DataFrame) -> list[Change]:
         if PAST_LEGS in warehouse:
-            past = warehouse.read(PAST_LEGS).where(_dates_in_reach(batch, within))
+            past = warehouse.read(PAST_LEGS).where(dated_near("txn_date", batch, "dot", within, within))
             pairs = match_legs(batch, batch.union(past), within).union(match_legs(past, batch, within))
         else:
             pairs = match_legs(batch, batch, within)
         return [Append(LEG_MATCHES, pairs), Append(PAST_LEGS, batch.sortWithinPartitions("txn_date"))]
 
     return commit_batches(legs, warehouse, LEG_MATCHES, changes, every)
-
-
-def _dates_in_reach(batch: DataFrame, within: timedelta) -> str:
-    """The condition that a leg is dated where a partner of the batch could be. The calendar bounds its size."""
-    reach = F.expr(f"explode(sequence(to_date(dot - {interval(within)}), to_date(dot + {interval(within)})))")
-    dates = ", ".join(f"DATE '{row[0]}'" for row in batch.select(reach).distinct().collect())
-    return f"txn_date IN ({dates})" if dates else "false"

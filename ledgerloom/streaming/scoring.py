@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.learning import entry_traits, fraud_model
 from ledgerloom.learning.scorecard import Scorecard
+from ledgerloom.sources.bank import Bank
 from ledgerloom.sources.warehouse import Append, Change, Replace, Warehouse
 from ledgerloom.streaming.history import AccountHistory
 from ledgerloom.streaming.sinks import commit_batches
@@ -14,20 +15,23 @@ LIVE_SCORES = "live_fraud_scores"
 HABITS = AccountHistory("account_habits", entry_traits.HABITS)
 
 
-def prepare_scoring(warehouse: Warehouse, past_entries: DataFrame, reviews: DataFrame) -> list[Change]:
+def prepare_scoring(past: Bank) -> list[Change]:
     """Train on past entries, seen in `tno` order as the stream will see its own, and note the accounts' habits."""
-    described = entry_traits.describe(entry_traits.with_habits(past_entries, "tno"), warehouse.read("accounts"))
-    model = fraud_model.train(described, reviews)
-    return [Replace(LIVE_MODEL, model.to_frame(warehouse.spark)), Replace(HABITS.table, HABITS.totals(past_entries))]
+    described = entry_traits.describe(entry_traits.with_habits(past.txns, "tno"), past.accounts)
+    model = fraud_model.train(described, past.fraud_reviews)
+    return [Replace(LIVE_MODEL, model.to_frame(past.spark)), Replace(HABITS.table, HABITS.totals(past.txns))]
 
 
-def score_entries(entries: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append each entry's score under the saved model to `live_fraud_scores`. Entries must arrive in `tno` order."""
+def score_entries(entries: DataFrame, warehouse: Warehouse, bank: Bank, every: str | None = None) -> StreamingQuery:
+    """Append each entry's score under the saved model to `live_fraud_scores`.
+
+    Entries must arrive in `tno` order. Their accounts are looked up in `bank`.
+    """
     model = Scorecard.from_frame(warehouse.read(LIVE_MODEL))
 
     def changes(batch: DataFrame) -> list[Change]:
         with_habits, habit_changes = HABITS.advance(warehouse, batch)
-        described = entry_traits.describe(with_habits, warehouse.read("accounts"))
+        described = entry_traits.describe(with_habits, bank.accounts)
         return [Append(LIVE_SCORES, fraud_model.score(described, model)), *habit_changes]
 
     return commit_batches(entries.select(*entry_traits.ENTRY_COLUMNS), warehouse, LIVE_SCORES, changes, every)

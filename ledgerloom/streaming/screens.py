@@ -7,6 +7,7 @@ from ledgerloom.fraud import screens
 from ledgerloom.functions import named
 from ledgerloom.functions.money import Number, above_mean, mean
 from ledgerloom.operators.timeline import Running
+from ledgerloom.sources.bank import Bank
 from ledgerloom.sources.warehouse import Append, Change, Upsert, Warehouse
 from ledgerloom.streaming.history import AccountHistory
 from ledgerloom.streaming.sinks import commit_batches
@@ -22,10 +23,14 @@ AMOUNT_HISTORY = AccountHistory(
 
 
 def alert_withdrawals(
-    entries: DataFrame, warehouse: Warehouse, above: Number = screens.WITHDRAWAL_LIMIT, every: str | None = None
+    entries: DataFrame,
+    warehouse: Warehouse,
+    bank: Bank,
+    above: Number = screens.WITHDRAWAL_LIMIT,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Append each large cash withdrawal, with holder and branch, to `withdrawal_alerts`."""
-    alerts = screens.withdrawal_alerts(warehouse.bank().with_tables(txns=entries), above)
+    """Append each large cash withdrawal, with its holder and branch in `bank`, to `withdrawal_alerts`."""
+    alerts = screens.withdrawal_alerts(bank.with_tables(txns=entries), above)
     return commit_batches(alerts, warehouse, WITHDRAWAL_ALERTS, lambda batch: [Append(WITHDRAWAL_ALERTS, batch)], every)
 
 

@@ -52,6 +52,25 @@ def update_one_by_one(folder: str, balances: dict) -> list[tuple]:
     return handled
 
 
+def account_trail(folder: str) -> list[tuple]:
+    """Each account's balances, refusals, entries and flags after the whole batch cycle."""
+    opening, posted = balances_of(folder), balances_of(folder)
+    amounts = defaultdict(list)
+    for row in read_rows(folder, "txns"):
+        amounts[row["acid"]].append(row["txn_amount"])
+    for row in transfer_one_by_one(folder, posted, guarded=False):
+        if row["outcome"] == "posted":
+            amounts[row["from_acid"]].append(row["amount"])
+            amounts[row["to_acid"]].append(row["amount"])
+    final = dict(posted)
+    refused = Counter(row[1] for row in update_one_by_one(folder, final) if row[3] == "refused")
+    flagged = {acid: sum(x * len(own) > 2 * sum(own) for x in own) for acid, own in amounts.items()}
+    return sorted(
+        (acid, opening[acid], posted[acid], final[acid], refused[acid], len(amounts[acid]), flagged.get(acid, 0))
+        for acid in opening
+    )
+
+
 def components(edges) -> list[tuple]:
     """(node, lowest node of its component, size of that component)."""
     neighbours = _closed_neighbourhoods(edges)

@@ -15,7 +15,6 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving exposes any expression that leaves clock time.
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.driver.memory": "6g",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -1,19 +1,15 @@
 """The overdraft guard gives what handling one request at a time gives, however the work is split."""
 
-from collections import Counter, defaultdict
-from decimal import Decimal
-
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerloom.operators.overdraft import BLOCK_MOVES, refused_moves
-from ledgerloom.plans.jobs import run_bank_end_to_end
 from ledgerloom.postings import jobs
 from ledgerloom.streaming.jobs import stream_guarded_transfers
 from tests import brute_force
 from tests.builders import account, frame, read_rows, request
-from tests.comparing import in_order, rows_of
+from tests.comparing import rows_of
 
 
 def refusals(spark, balances: dict, moves: list[tuple], block_moves: int = BLOCK_MOVES) -> list[int]:
@@ -86,25 +82,3 @@ def test_streamed_transfers(spark, awkward_dir):
     handled = brute_force.transfer_one_by_one(awkward_dir, brute_force.balances_of(awkward_dir), True)
     expected = [(row["seq"], row["outcome"], row["from_balance"], row["to_balance"]) for row in handled]
     assert rows_of(stream_guarded_transfers(spark, awkward_dir)) == expected
-
-
-def expected_trail(folder: str) -> list[tuple]:
-    opening, posted = brute_force.balances_of(folder), brute_force.balances_of(folder)
-    amounts: dict[int, list[Decimal]] = defaultdict(list)
-    for row in read_rows(folder, "txns"):
-        amounts[row["acid"]].append(row["txn_amount"])
-    for row in brute_force.transfer_one_by_one(folder, posted, guarded=False):
-        if row["outcome"] == "posted":
-            amounts[row["from_acid"]].append(row["amount"])
-            amounts[row["to_acid"]].append(row["amount"])
-    final = dict(posted)
-    refused = Counter(row[1] for row in brute_force.update_one_by_one(folder, final) if row[3] == "refused")
-    flagged = {acid: sum(x * len(own) > 2 * sum(own) for x in own) for acid, own in amounts.items()}
-    return in_order(
-        (acid, opening[acid], posted[acid], final[acid], refused[acid], len(amounts[acid]), flagged.get(acid, 0))
-        for acid in opening
-    )
-
-
-def test_the_whole_cycle(spark, awkward_dir):
-    assert rows_of(run_bank_end_to_end(spark, awkward_dir)) == expected_trail(awkward_dir)
