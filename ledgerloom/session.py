@@ -15,6 +15,8 @@ CONCURRENT_ACTIONS = 8
 RUNTIME_DEFAULTS = {
     # Split a hot join key even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark 4.1 can fail a join ("Can't zip RDDs") after coalescing the inputs of a union whose partitioning it reuses.
+    "spark.sql.unionOutputPartitioning": "false",
     # Keep a sketch per branch and year in memory rather than sorting the rows that feed them.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Per-account streaming state outgrows the executors' heap.
@@ -30,7 +32,6 @@ LOCAL_DEFAULTS = {
     "spark.driver.defaultJavaOptions": (
         "-XX:InitialRAMPercentage=12 -XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
     ),
-    "spark.sql.shuffle.partitions": "8",
 }
 
 
@@ -52,7 +53,10 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the settings the jobs are tuned for, leaving those the user has set."""
-    for name, value in RUNTIME_DEFAULTS.items():
+    defaults = dict(RUNTIME_DEFAULTS)
+    if _is_local(spark.sparkContext.master):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -1,14 +1,15 @@
 """Each account's history so far, carried from batch to batch in a table."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions import named
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import broadcast_if_small
+from ledgerloom.operators.lineage import materialize, materialize_measured
 from ledgerloom.operators.timeline import Running, Timeline
 from ledgerloom.sources.warehouse import Change, Upsert, Warehouse
-from ledgerloom.streaming.sinks import check_order
+from ledgerloom.streaming.sinks import require_order
 
 
 @dataclass(frozen=True)
@@ -18,24 +19,43 @@ class AccountHistory:
     table: str
     measures: dict[str, Running]
 
-    def totals(self, entries: DataFrame) -> DataFrame:
-        """The measures over all of each account's `entries`."""
+    def totals(self, entries: DataFrame, **further: str) -> DataFrame:
+        """The measures, and any `further` aggregates, over all of each account's `entries`."""
         aggregates = {name: f"{measure.function}({measure.value})" for name, measure in self.measures.items()}
-        return entries.groupBy("acid").agg(*named(**aggregates))
+        return entries.groupBy("acid").agg(*named(**aggregates, **further))
 
     def advance(self, warehouse: Warehouse, batch: DataFrame) -> tuple[DataFrame, list[Change]]:
-        """The batch with the measures at each entry, and the changes that bring the table up to date."""
-        count, reached = check_order(batch, "tno", warehouse, self.table)
-        entries = Timeline.of(batch, "acid", "tno", row_count=count).running(**self.measures).result()
-        totals = self.totals(batch)
+        """The batch with the measures at each entry, and the changes that bring the table up to date.
+
+        An account's stored totals take part as one more row ahead of the batch, so that
+        the entries need no join and are shuffled only once.
+        """
+        totals, extent = materialize_measured(
+            self.totals(batch, arrived="count(*)", lowest="min(tno)", highest="max(tno)"),
+            accounts="count(*)",
+            entries="coalesce(sum(arrived), 0)",
+            lowest="min(lowest)",
+            highest="max(highest)",
+        )
+        reached = require_order(warehouse, self.table, "tno", extent["lowest"], extent["highest"])
+        totals = totals.select("acid", *self.measures)
+        steps = batch.select("*", *named(**{_step(name): measure.value for name, measure in self.measures.items()}))
+
+        first_tno = extent["lowest"] or 0
         if self.table in warehouse:
-            active = totals.select("acid")
-            stored = warehouse.read(self.table, narrow=lambda rows: rows.join(active, "acid", "left_semi"))
-            entries, totals = self._add(entries, stored), self._add(totals, stored).to(stored.schema)
+            active = broadcast_if_small(totals.select("acid"), extent["accounts"])
+            stored = materialize(warehouse.read(self.table, narrow=lambda rows: rows.join(active, "acid", "left_semi")))
+            ahead = stored.select("acid", *named(tno=f"{first_tno - 1}L", **{_step(m): m for m in self.measures}))
+            steps = steps.unionByName(ahead, allowMissingColumns=True)
+            merged = {name: f"{measure.function}({name})" for name, measure in self.measures.items()}
+            totals = totals.union(stored).groupBy("acid").agg(*named(**merged)).to(stored.schema)
+
+        of_steps = {name: replace(measure, value=_step(name)) for name, measure in self.measures.items()}
+        measured = Timeline.of(steps, "acid", "tno", row_count=extent["entries"]).running(**of_steps).result()
+        entries = measured.where(f"tno >= {first_tno}").select(*batch.columns, *self.measures)
         return entries, [Upsert(self.table, totals, ("acid",)), reached]
 
-    def _add(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        carried = stored.withColumnsRenamed({name: f"stored_{name}" for name in self.measures})
-        combined = {name: measure.combine(name, f"stored_{name}") for name, measure in self.measures.items()}
-        others = [column for column in rows.columns if column not in combined]
-        return lookup(rows, carried, "acid", how="left").select(*others, *named(**combined))
+
+def _step(measure: str) -> str:
+    """The column with what a row contributes to a measure."""
+    return f"{measure}_step"

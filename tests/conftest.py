@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from ledgerloom import get_session
+from ledgerloom.operators import joins
+from ledgerloom.operators.timeline import MIN_SLICE_ROWS_SETTING
 from tests import builders
 
 
@@ -39,6 +41,20 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def as_if_large(configure, monkeypatch):
+    """Scale all size thresholds down, so that small tables get the plans that huge ones would."""
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    configure(
+        {
+            MIN_SLICE_ROWS_SETTING: 10,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        }
+    )
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
@@ -57,3 +73,11 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return builders.write_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample bank", "awkward bank as if large"])
+def folder(request) -> str:
+    if request.param == "sample bank":
+        return request.getfixturevalue("small_dir")
+    request.getfixturevalue("as_if_large")
+    return request.getfixturevalue("awkward_dir")

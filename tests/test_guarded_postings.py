@@ -57,9 +57,8 @@ def test_small_blocks_equal_the_serial_result(spark, openings, moves):
     assert refused == [seq for seq, accepted in enumerate(made) if not accepted]
 
 
-@pytest.mark.parametrize(("bank", "block_moves"), [("small_dir", BLOCK_MOVES), ("awkward_dir", 100)])
-def test_guarded_transfers(spark, request, bank, block_moves):
-    folder = request.getfixturevalue(bank)
+@pytest.mark.parametrize("block_moves", [BLOCK_MOVES, 100])
+def test_guarded_transfers(spark, folder, block_moves):
     balances = brute_force.balances_of(folder)
     posted = [row for row in brute_force.transfer_one_by_one(folder, balances, True) if row["outcome"] == "posted"]
     legs = [(row, row[side], kind) for row in posted for side, kind in (("from_acid", "CW"), ("to_acid", "CD"))]
@@ -71,14 +70,13 @@ def test_guarded_transfers(spark, request, bank, block_moves):
     assert rows_of(jobs.post_transfers_guarded(spark, folder, block_moves=block_moves)) == expected
 
 
-@pytest.mark.parametrize(("bank", "block_moves"), [("small_dir", BLOCK_MOVES), ("awkward_dir", 50)])
-def test_guarded_updates(spark, request, bank, block_moves):
-    folder = request.getfixturevalue(bank)
+@pytest.mark.parametrize("block_moves", [BLOCK_MOVES, 50])
+def test_guarded_updates(spark, folder, block_moves):
     expected = brute_force.update_one_by_one(folder, brute_force.balances_of(folder))
     assert rows_of(jobs.apply_guarded_updates(spark, folder, block_moves=block_moves)) == expected
 
 
-def test_streamed_transfers(spark, awkward_dir):
+def test_streamed_transfers(spark, as_if_large, awkward_dir):
     handled = brute_force.transfer_one_by_one(awkward_dir, brute_force.balances_of(awkward_dir), True)
     expected = [(row["seq"], row["outcome"], row["from_balance"], row["to_balance"]) for row in handled]
     assert rows_of(stream_guarded_transfers(spark, awkward_dir)) == expected

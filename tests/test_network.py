@@ -12,11 +12,6 @@ from tests.builders import account, entry, make_bank, request
 from tests.comparing import query, rows_of
 
 
-@pytest.fixture(params=["small_dir", "awkward_dir"])
-def folder(request):
-    return request.getfixturevalue(request.param)
-
-
 def payments(folder: str, columns: str) -> list[tuple]:
     return query(folder, f"SELECT {columns} FROM ({catalog.plain_sql('payments')})")[1]
 

@@ -54,7 +54,7 @@ def test_a_rerun_replaces_every_published_table(spark, small_dir, awkward_dir, t
     assert_matches_sql(spark.table("branch_level_report"), awkward_dir, catalog.plain_sql("branch_report"))
 
 
-def test_the_cycle_stops_at_a_failed_stage_and_continues_from_it(spark, awkward_dir, tmp_path):
+def test_the_cycle_stops_at_a_failed_stage_and_continues_from_it(spark, as_if_large, awkward_dir, tmp_path):
     source = open_bank(spark, awkward_dir)
     unreadable = source.balance_deltas.where("boolean(raise_error('made-up failure'))")
     with pytest.raises(Exception, match="made-up failure"):

@@ -5,7 +5,7 @@ import pytest
 from ledgerloom import Bank, catalog
 from ledgerloom.fraud import audits, screens
 from ledgerloom.operators import joins
-from ledgerloom.operators.timeline import MIN_SLICE_ROWS_SETTING, Running, Timeline, number_in_order
+from ledgerloom.operators.timeline import Running, Timeline, number_in_order
 from ledgerloom.reports import ledger
 from tests.comparing import rows_of
 from tests.plan_facts import executed_plan, largest_share
@@ -14,15 +14,10 @@ ROWS = 30_000
 
 
 @pytest.fixture(autouse=True)
-def as_if_large(configure):
-    """Scale Spark's size thresholds down, so that it plans small tables as it would huge ones."""
+def small_tasks(as_if_large, configure):
     configure(
         {
-            MIN_SLICE_ROWS_SETTING: 100,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.coalescePartitions.enabled": False,
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         }
     )
