@@ -25,7 +25,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     job = jobs[arguments.job]
     result = job(get_session(arguments.master), arguments.data_dir, **_read_options(job, arguments.options))
-    if arguments.save:
+    if arguments.explain:
+        result.explain("formatted")
+    elif arguments.save:
         result.write.parquet(arguments.save)
     else:
         result.show(arguments.show, truncate=False)
@@ -41,6 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("options", nargs="*", metavar="NAME=VALUE", help="arguments of the job, such as out_dir or above")
     run.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder instead of showing it")
     run.add_argument("--show", metavar="ROWS", type=int, default=20, help="how many rows to show (default: 20)")
+    run.add_argument("--explain", action="store_true", help="show the result's plan; a job that writes still does so")
     run.add_argument("--master", help="the Spark master, if not started by spark-submit")
     return parser
 

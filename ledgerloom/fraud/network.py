@@ -74,4 +74,5 @@ def _links(bank: Bank) -> DataFrame:
     for direction, condition in (("up", "source < target"), ("down", "source > target")):
         figures[f"{direction}_requests"] = f"sum(if({condition}, 1, NULL))"
         figures[f"{direction}_total"] = f"sum(if({condition}, amount, NULL))"
-    return payments(bank).groupBy(*named(a="least(source, target)", b="greatest(source, target)")).agg(*named(**figures))
+    pair = named(a="least(source, target)", b="greatest(source, target)")
+    return payments(bank).groupBy(*pair).agg(*named(**figures))

@@ -8,6 +8,9 @@ from string import ascii_lowercase, ascii_uppercase
 
 from ledgerloom.schema import INTEGER, MONEY, TEXT, TIME, Field
 
+# The collation under which texts that differ only in case or accents are equal.
+LOOSE_COLLATION = "UNICODE_CI_AI"
+
 # The only spellings accepted for each type.
 FORMATS = {
     TIME: r"[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?",

@@ -63,8 +63,8 @@ def _bank_forecast(history: DataFrame, start: int, days: int, known_days: int) -
     calendar = history.sparkSession.range(1 - days, known_days + 1, numPartitions=1).selectExpr("int(id) AS age")
     return (
         calendar.join(history.groupBy("age").agg(*named(entries="sum(txn_count)")), "age", "left")
-        .selectExpr("age", f"date_from_unix_date({start} - age) AS txn_date", "if(age > 0, nvl(entries, 0), NULL) AS seen")
-        .selectExpr("*", "avg(seen) OVER () AS average")
+        .selectExpr("age", "if(age > 0, coalesce(entries, 0), NULL) AS seen")
+        .selectExpr("*", f"date_from_unix_date({start} - age) AS txn_date", "avg(seen) OVER () AS average")
         .selectExpr("*", f"average * {factor('average', 'weekday(txn_date)')} AS weekly")
         .selectExpr("*", f"weekly * {factor('weekly', 'least((day(txn_date) - 1) div 5, 5)')} AS pattern")
         .selectExpr("age", "txn_date", f"pattern * {level} AS expected")

@@ -11,7 +11,8 @@ WITH all_accounts AS (
     FROM ${valid_feed_entries} SEMI JOIN all_accounts USING (acid)
 )
 SELECT 'accounts' AS table_name, count(*) AS row_count,
-       (SELECT count(*) FROM accounts) + (SELECT count(DISTINCT feed_no) FROM account_feed) - count(*) AS rejected_count,
+       (SELECT count(*) FROM accounts) + (SELECT count(DISTINCT feed_no) FROM account_feed)
+           - count(*) AS rejected_count,
        sum(cbalance) AS money_total, max(acid) AS max_key
 FROM all_accounts
 UNION ALL

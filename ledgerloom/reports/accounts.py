@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import named
 from ledgerloom.functions.money import CHEQUES, SIGNED_AMOUNT, above_mean, as_total
+from ledgerloom.functions.text import LOOSE_COLLATION
 from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.sources.bank import Bank
 
@@ -21,9 +22,13 @@ def account_balance(bank: Bank, acid: int) -> DataFrame:
     return bank.accounts.where(f"acid = {acid:d}").select("acid", "name", "cbalance")
 
 
-def search_address(bank: Bank, text: str) -> DataFrame:
-    """The holder of each account whose address contains the literal `text`, ignoring case only."""
-    return bank.accounts.where(F.col("address").rlike(f"(?iu){re.escape(text)}")).select("name")
+def search_address(bank: Bank, text: str, ignore_accents: bool = False) -> DataFrame:
+    """The holder of each account whose address contains the literal `text`, in any case."""
+    if ignore_accents:
+        found = F.collate("address", LOOSE_COLLATION).contains(text)
+    else:
+        found = F.col("address").rlike(f"(?iu){re.escape(text)}")
+    return bank.accounts.where(found).select("name")
 
 
 def account_details(bank: Bank) -> DataFrame:

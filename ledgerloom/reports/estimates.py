@@ -38,9 +38,10 @@ def amount_percentiles(bank: Bank, sketch_size: int = 4_096) -> DataFrame:
     Each is an amount that occurs. With KLL sketches of the default size, its rank is off
     by less than 0.07 percent of the group in 99 cases out of 100.
     """
-    percentiles = f"kll_sketch_get_quantile_bigint(kll_merge_agg_bigint(sketch, {sketch_size:d}), array(.5D, .95D, .99D))"
-    amounts = {name: f"CAST(found[{i}] * 0.01 AS {MONEY})" for i, name in enumerate(("p50", "p95", "p99"))}
     sketch = f"kll_sketch_agg_bigint({cents('txn_amount')}, {sketch_size:d})"
+    merged = f"kll_merge_agg_bigint(sketch, {sketch_size:d})"
+    percentiles = f"kll_sketch_get_quantile_bigint({merged}, array(0.5D, 0.95D, 0.99D))"
+    amounts = {name: f"CAST(found[{i}] * 0.01 AS {MONEY})" for i, name in enumerate(("p50", "p95", "p99"))}
     return (
         _sketches(bank.txns, sketch, brid="brid", txn_type="txn_type")
         .groupBy("brid", "txn_type")

@@ -17,9 +17,9 @@ def account_balance(spark: SparkSession, data_dir: str, acid: int = 101) -> Data
     return accounts.account_balance(open_bank(spark, data_dir), acid)
 
 
-def search_address(spark: SparkSession, data_dir: str, text: str = "Mumbai") -> DataFrame:
+def search_address(spark: SparkSession, data_dir: str, text: str = "Mumbai", **options) -> DataFrame:
     """Find holders by a piece of their address, in any case."""
-    return accounts.search_address(open_bank(spark, data_dir), text)
+    return accounts.search_address(open_bank(spark, data_dir), text, **options)
 
 
 def account_details(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,7 +86,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     """The folder the caller chose, or else a new one in the shared folder."""
-    return str(chosen) if chosen else f"{shared_folder(spark)}/ledgerloom-{uuid.uuid4().hex}"
+    folder = str(chosen) if chosen else f"{shared_folder(spark)}/ledgerloom-{uuid.uuid4().hex}"
+    if set(folder) & set("*?[]{}"):
+        raise ValueError(f"Spark would read {folder!r} back as a pattern; choose a folder without * ? [ ] {{ }}.")
+    return folder
 
 
 def concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Sequence[T]) -> list[R]:

@@ -4,13 +4,18 @@ from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerloom.functions.text import LOOSE_COLLATION
 from ledgerloom.schema import STORED_TABLES, TABLES
 from ledgerloom.session import apply_defaults
 
 # Session setting: the location of the bank that the session's SQL views show.
 EXPOSED_LOCATION = "spark.ledgerloom.exposedLocation"
 
+# The names that reports group by.
+NAMES = {"products": "product_name", "regions": "region_name", "branches": "branch_name", "accounts": "name"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as one Parquet file or a folder of them."""
@@ -48,6 +53,11 @@ class Bank:
         """The same bank with some tables exchanged."""
         return Bank(self.spark, lambda name: tables[name] if name in tables else self[name])
 
+    def with_loose_names(self) -> "Bank":
+        """The same bank, where reports merge names that differ only in case or accents, as many databases do."""
+        loose = {table: self[table].withColumn(name, F.collate(name, LOOSE_COLLATION)) for table, name in NAMES.items()}
+        return self.with_tables(**loose)
+
     def expose(self, *names: str) -> None:
         """Show the named stored tables, by default all, to the session's SQL as `bank_<table>`."""
         for name in names or [table.name for table in STORED_TABLES]:

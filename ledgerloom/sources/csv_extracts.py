@@ -10,6 +10,7 @@ from ledgerloom.functions import named
 from ledgerloom.schema import STORED_TABLES, TEXT, Table
 from ledgerloom.session import concurrently
 from ledgerloom.sources.bank import Bank
+from ledgerloom.sources.files import Folder
 from ledgerloom.sources.warehouse import Append, Change, Replace, Warehouse
 
 UNREADABLE_RECORDS = "unreadable_records"
@@ -35,6 +36,12 @@ def extract_path(folder: str, table: Table) -> str:
     return f"{folder}/{table.name}.csv"
 
 
+def has_extracts(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder holds an extract of every stored table."""
+    files = Folder(spark, folder)
+    return all(files.has(f"{table.name}.csv") for table in STORED_TABLES)
+
+
 def write_extracts(bank: Bank, folder: str) -> None:
     """Write the six stored tables to new folders named `<table>.csv`."""
 

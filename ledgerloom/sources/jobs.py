@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions import named
 from ledgerloom.schema import TXNS
-from ledgerloom.session import output_folder
+from ledgerloom.session import concurrently, output_folder
 from ledgerloom.sources import csv_extracts, layouts
 from ledgerloom.sources.bank import table_path
 from ledgerloom.sources.locations import open_bank
@@ -31,19 +31,22 @@ def clustered_layout(
 def partitioned_layout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Copy the ledger split by entry type and the branches by region; return the entries with their region."""
     bank, folder = open_bank(spark, data_dir), output_folder(spark, out_dir)
-    txns = layouts.write_partitioned(bank.txns, "txn_type", table_path(folder, "txns"))
-    branches = layouts.write_partitioned(bank.branches, "rid", table_path(folder, "branches"))
+    split_by = {"txns": "txn_type", "branches": "rid"}
+
+    def write(table: str) -> DataFrame:
+        return layouts.write_partitioned(bank[table], split_by[table], table_path(folder, table))
+
+    txns, branches = concurrently(spark, write, list(split_by))
     return txns.join(branches, "brid", "left").select(*TXNS.columns, "rid")
 
 
-def load_csv_extracts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, extracts_dir: str | None = None
-) -> DataFrame:
+def load_csv_extracts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Move the stored tables into a warehouse by way of CSV; return the accounts with control totals.
 
-    The extracts are written from `data_dir`, unless `extracts_dir` names ones that exist.
+    `data_dir` holds either the extracts, as `<table>.csv`, or the tables to take them from.
     """
-    if extracts_dir is None:
+    extracts_dir = data_dir
+    if not csv_extracts.has_extracts(spark, data_dir):
         extracts_dir = output_folder(spark)
         csv_extracts.write_extracts(open_bank(spark, data_dir), extracts_dir)
     warehouse = Warehouse(spark, out_dir)

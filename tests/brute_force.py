@@ -87,7 +87,8 @@ def components(edges) -> list[tuple]:
 def communities(edges, tight: float, loose: float) -> list[tuple]:
     circle, kept = _closed_neighbourhoods(edges), []
     for node, own in circle.items():
-        similar = [(len(own & circle[other]) / math.sqrt(len(own) * len(circle[other])), other) for other in own - {node}]
+        others = own - {node}
+        similar = [(len(own & circle[other]) / math.sqrt(len(own) * len(circle[other])), other) for other in others]
         kept += [(node, other) for score, other in similar if score >= tight]
         kept.append((node, max(similar)[1] if max(similar)[0] >= loose else node))
     return components(kept)

@@ -31,7 +31,8 @@ def test_distinct_accounts(bank, folder):
 
 def test_percentiles(bank, folder):
     sql = "SELECT brid, txn_type, count(*), list(txn_amount ORDER BY txn_amount) FROM txns GROUP BY ALL ORDER BY 1, 2"
-    for found, (*group, amounts) in zip(rows_of(estimates.amount_percentiles(bank)), query(folder, sql)[1], strict=True):
+    estimated = rows_of(estimates.amount_percentiles(bank))
+    for found, (*group, amounts) in zip(estimated, query(folder, sql)[1], strict=True):
         assert list(found[:3]) == group
         for share, estimate in zip((0.5, 0.95, 0.99), found[3:], strict=True):
             assert estimate in amounts

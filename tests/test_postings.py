@@ -20,7 +20,14 @@ def contents(warehouse: Warehouse) -> dict:
 
 @pytest.mark.parametrize(
     "job",
-    [jobs.append_transactions, jobs.upsert_accounts, jobs.adjust_balances, jobs.apply_guarded_updates, jobs.post_transfers],
+    [
+        jobs.append_transactions,
+        jobs.upsert_accounts,
+        jobs.adjust_balances,
+        jobs.apply_guarded_updates,
+        jobs.post_transfers,
+        jobs.post_transfers_guarded,
+    ],
 )
 def test_a_rerun_changes_neither_the_warehouse_nor_the_input(spark, awkward_dir, tmp_path, job):
     inputs = {path: path.read_bytes() for path in Path(awkward_dir).iterdir()}
@@ -32,7 +39,8 @@ def test_a_rerun_changes_neither_the_warehouse_nor_the_input(spark, awkward_dir,
 
 
 def test_a_transfer_changes_accounts_ledger_and_outcomes_in_one_version(spark, tmp_path):
-    warehouse = make_warehouse(spark, tmp_path, accounts=[account(1, 1000), account(2, 2000)], txns=[entry(5, 1, "CD", 1)])
+    accounts = [account(1, 1000), account(2, 2000)]
+    warehouse = make_warehouse(spark, tmp_path, accounts=accounts, txns=[entry(5, 1, "CD", 1)])
     requests = frame(spark, "transfer_requests", [request(1, 1, 2, 5000, brid="br2"), request(2, 1, 9, 5)])
     version = warehouse.version
     warehouse.commit(Posting.decide(warehouse, requests).changes())

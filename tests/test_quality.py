@@ -56,7 +56,7 @@ def test_every_stored_table_loads_from_text(spark, small_dir, tmp_path, table):
 def test_the_quarantine_keeps_rows_as_sent_with_all_their_reasons(spark, tmp_path):
     feed = 2 * [sent_account(1, 5), sent_account(2, 6, doo="soon", pid="LONG")]
     jobs.typed_load(spark, write_folder(tmp_path / "in", account_feed=feed), str(tmp_path / "out"))
-    [(feed_no, reasons, record)] = rows_of(Warehouse(spark, str(tmp_path / "out")).read("account_feed_typed_quarantine"))
+    [(feed_no, reasons, record)] = rows_of(Warehouse(spark, tmp_path / "out").read("account_feed_typed_quarantine"))
     assert (feed_no, reasons) == (2, "too_long:pid, bad_time:doo")
     assert '"doo":"soon"' in record
 

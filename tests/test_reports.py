@@ -23,7 +23,10 @@ def test_paired_and_true_branch_figures(spark):
     )
     assert rows_of(branches.branch_performance(bank)) == [("Harbour", 6, 300, 2), ("Hilltop", 0, None, 0)]
     assert rows_of(branches.branch_performance(bank, paired=False))[0] == ("Harbour", 3, 150, 2)
-    assert rows_of(branches.branch_report(bank)) == [("Harbour", 2, 3, 300, 6, 200, 60), ("Hilltop", 0, 0, None, 0, 0, 0)]
+    assert rows_of(branches.branch_report(bank)) == [
+        ("Harbour", 2, 3, 300, 6, 200, 60),
+        ("Hilltop", 0, 0, None, 0, 0, 0),
+    ]
     assert rows_of(branches.branch_report(bank, paired=False))[0] == ("Harbour", 2, 1, 150, 3, 100, 30)
 
 
@@ -65,8 +68,24 @@ def test_address_search_is_literal_and_ignores_only_case(spark, text, found):
     assert rows_of(accounts.search_address(bank, text)) == [(f"Holder {acid}",) for acid in found]
 
 
+def test_names_and_addresses_can_be_matched_without_case_and_accents(spark):
+    bank = make_bank(
+        spark,
+        branches=[dict(brid="BR1", branch_name="Pré"), dict(brid="BR2", branch_name="PRE")],
+        accounts=[account(1, address="Mumbaí Gate"), account(2, brid="BR2")],
+    )
+    assert rows_of(branches.accounts_per_branch(bank), "total_accounts") == [(1,), (1,)]
+    for report in (branches.accounts_per_branch, branches.branch_report):
+        assert rows_of(report(bank.with_loose_names()), "total_accounts") == [(2,)]
+    assert rows_of(accounts.search_address(bank, "MUMBAI", ignore_accents=True)) == [("Holder 1",)]
+
+
 def test_trends_and_peaks_take_other_grains(spark):
-    txns = [entry(1, 1, "CD", 10, "2019-02-28"), entry(2, 1, "CW", 4, "2019-03-31"), entry(3, 1, "COD", 9, "2020-05-01")]
+    txns = [
+        entry(1, 1, "CD", 10, "2019-02-28"),
+        entry(2, 1, "CW", 4, "2019-03-31"),
+        entry(3, 1, "COD", 9, "2020-05-01"),
+    ]
     bank = make_bank(spark, txns=txns)
     quarters = [(date(2019, 1, 1), 10, 4, 6, None), (date(2020, 4, 1), 0, 0, 0, -6)]
     assert rows_of(ledger.credit_debit_trend(bank, "quarter")) == quarters
@@ -76,7 +95,8 @@ def test_trends_and_peaks_take_other_grains(spark):
 
 
 def test_every_account_belongs_to_one_customer(spark):
-    holders = [("Ana Roy", "1 Quay"), (" ANA  roy", "1 quay "), ("Ána Roy", "1 Quay"), ("Ana Roy", " "), ("Ana Roy", "")]
+    holders = [("Ana Roy", "1 Quay"), (" ANA  roy", "1 quay "), ("Ána Roy", "1 Quay")]
+    holders += [("Ana Roy", " "), ("Ana Roy", "")]
     rows = [account(acid, name=name, address=address) for acid, (name, address) in enumerate(holders)]
     bank = make_bank(spark, accounts=rows)
     assert rows_of(customers.customer_accounts(bank)) == [(0, 0), (1, 0), (2, 2), (3, 3), (4, 4)]
@@ -92,5 +112,6 @@ def test_the_similarity_join_equals_comparing_all_pairs(spark, block_rows):
 
     rows = [(number, *texts) for number, texts in enumerate(sorted({(text(), text()) for _ in range(120)}))]
     compared = [(a[0], b[0], edit_distance(a[1], b[1]), edit_distance(a[2], b[2])) for a, b in combinations(rows, 2)]
-    found = pairs_within_one_edit(spark.createDataFrame(rows, "n long, x string, y string"), "n", ["x", "y"], block_rows)
+    texts = spark.createDataFrame(rows, "n long, x string, y string")
+    found = pairs_within_one_edit(texts, "n", ["x", "y"], block_rows)
     assert rows_of(found) == [pair for pair in compared if max(pair[2:]) <= 1]

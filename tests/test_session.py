@@ -14,6 +14,11 @@ def test_new_warehouses_go_to_the_folder_that_the_session_names(spark):
     assert folder in session.output_folder(spark)
 
 
+def test_a_folder_that_could_not_be_read_back_is_refused_before_writing(spark):
+    with pytest.raises(ValueError, match="as a pattern"):
+        session.output_folder(spark, "warehouse[1]")
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

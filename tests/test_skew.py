@@ -52,7 +52,9 @@ def test_numbering_is_spread_and_has_no_gaps(spark):
 
 
 def test_sliced_measures_equal_plain_windows(spark):
-    rows = spark.range(600).selectExpr("id", "least(id % 9, 3) AS key", "id % 40 * (id % 2) AS at", "hash(id) % 50 AS x")
+    rows = spark.range(600).selectExpr(
+        "id", "least(id % 9, 3) AS key", "id % 40 * (id % 2) AS at", "hash(id) % 50 AS x"
+    )
     frame = "OVER (PARTITION BY key ORDER BY at RANGE BETWEEN UNBOUNDED PRECEDING AND {})"
     cases = [(function, end) for function in ("sum", "max") for end in ("CURRENT ROW", "1 PRECEDING")]
     plain = rows.selectExpr("*", *(f"{f}(x) {frame.format(end)} AS m{n}" for n, (f, end) in enumerate(cases)))
@@ -74,7 +76,9 @@ def test_only_a_side_of_checked_size_is_broadcast(spark, monkeypatch):
         assert ("BroadcastHashJoin" in executed_plan(joined)) == broadcast
 
 
-@pytest.mark.parametrize("name", ["branch_report", "dormant_accounts", "round_trip_transfers", "branch_activity_forecast"])
+@pytest.mark.parametrize(
+    "name", ["branch_report", "dormant_accounts", "round_trip_transfers", "branch_activity_forecast"]
+)
 def test_jobs_that_invite_a_cross_join_do_without(spark, small_dir, name):
     plan = executed_plan(catalog.jobs()[name](spark, small_dir))
     assert "Cartesian" not in plan
