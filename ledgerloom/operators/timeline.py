@@ -24,6 +24,7 @@ MIN_SLICE_ROWS = 50_000
 
 # Bounds the cut points and carries, which are broadcast, whatever the size of the data.
 MAX_SLICES = 100_000
+SLICES_PER_TASK = 4
 PROBES_PER_SLICE = 32
 
 _ON_CUT = "(_slice & 1) = 1"
@@ -158,16 +159,20 @@ def trailing_sums(
     return Timeline.of(events, key, time, row_id=row_id).running(**measures).result().where("_enters").drop("_enters")
 
 
-def number_in_order(rows: DataFrame, order: str, name: str, row_count: int | None = None) -> DataFrame:
-    """Add the column `name`: 1, 2, 3 and so on by the unique whole-number column `order`."""
-    timeline = Timeline.of(rows, None, order, row_count=row_count)
+def number_in_order(rows: DataFrame, order: str, name: str, row_count: int) -> DataFrame:
+    """Add the column `name`: 1, 2, 3 and so on by the unique whole-number column `order`.
+
+    The `row_count` rows are one sequence, so they are sliced however few they are.
+    """
+    slice_rows = row_count // (SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)) + 1
+    timeline = Timeline.of(rows, None, order, row_count=row_count, slice_rows=slice_rows)
     return timeline.running(**{name: Running("sum", "1")}).result()
 
 
 def busy_above(spark: SparkSession, row_count: int) -> int:
-    """How many of `row_count` rows make a key busy: a quarter of what a task gets on average."""
+    """How many of `row_count` rows make a key busy: a fraction of what a task gets on average."""
     smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    return max(smallest, row_count // (4 * shuffle_partitions(spark)))
+    return max(smallest, row_count // (SLICES_PER_TASK * shuffle_partitions(spark)))
 
 
 def _estimate_cuts(rows: DataFrame, key: str, position: str, slice_rows: int) -> DataFrame:

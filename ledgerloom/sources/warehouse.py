@@ -54,6 +54,7 @@ class Upsert:
     """Let `rows` take the place of all stored rows with the same `keys`.
 
     Only `rows` are written. Those that meet the condition `removed` just delete their key.
+    Once upserted, a key must be changed by further upserts and not by appending.
     """
 
     table: str

@@ -46,7 +46,7 @@ def test_windows_spread_a_busy_account(spark, busy_time):
 
 
 def test_numbering_is_spread_and_has_no_gaps(spark):
-    numbered = number_in_order(spark.range(ROWS).selectExpr("id * id AS square"), "square", "place")
+    numbered = number_in_order(spark.range(ROWS).selectExpr("id * id AS square"), "square", "place", ROWS)
     assert largest_share(numbered.where("place > 0")) < 0.33
     assert rows_of(numbered) == [(n * n, n + 1) for n in range(ROWS)]
 
