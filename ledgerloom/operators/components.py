@@ -1,53 +1,48 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomised contraction (after Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node picks the member of its neighbourhood with the lowest hash, and
-nodes that picked the same one merge. Whatever its shape, the graph shrinks by a constant
-factor, so even a long chain takes only logarithmically many passes. Neighbourhoods are
-reduced by aggregation and never gathered, so a hub costs no more than its edges.
+In each pass every node points to its neighbour with the lowest hash. Its leader is the lowest
+of itself and the two nodes that those pointers lead to, and nodes with one leader merge. A star
+collapses at once and any other graph shrinks by a constant factor, so even a long chain takes
+only logarithmically many passes. Neighbourhoods are reduced by aggregation and never gathered,
+so a hub costs no more than its edges.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions import named
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import broadcast_if_small, lookup
 from ledgerloom.operators.lineage import materialize, materialize_counted
 
-# Once contraction has left no more edges than this, one task finishes them sooner than further passes.
-FINISHING_EDGES = 100_000
-
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each undirected edge (`a`, `b`) from either end, as `node` and `neighbour`."""
     return edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "* EXCEPT (a, b)")
 
 
-def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of the undirected `edges` (`a`, `b`) with its component's lowest node and `size`."""
-    edges, merges = materialize(edges.select("a", "b")), []
-    while True:
-        merges.append(materialize(_pick_leaders(edges, seed=len(merges))))
-        edges, remaining = materialize_counted(_contract(edges, merges[-1]))
-        if remaining <= finishing_edges:
-            break
-    leaders = _finish(edges) if remaining else merges.pop()
-    for earlier in reversed(merges):
-        later = leaders.selectExpr("node AS leader", "leader AS final")
+    edges, merges, remaining = materialize(edges.select("a", "b")), [], True
+    while remaining:
+        leaders, nodes = _pick_leaders(edges, seed=len(merges))
+        merges.append((leaders, nodes))
+        edges, remaining = materialize_counted(_contract(edges, broadcast_if_small(leaders, nodes)))
+    leaders, nodes = merges.pop()
+    for earlier, earlier_nodes in reversed(merges):
+        later = broadcast_if_small(leaders.selectExpr("node AS leader", "leader AS final"), nodes)
         leaders = lookup(earlier, later, "leader", how="left").selectExpr("node", "coalesce(final, leader) AS leader")
+        nodes = earlier_nodes
     leaders = materialize(leaders)
     components = leaders.groupBy("leader").agg(*named(component="min(node)", size="count(*)"))
-    return lookup(leaders, components, "leader").drop("leader")
-
+    return lookup(leaders, broadcast_if_small(components, nodes), "leader").drop("leader")
 
-def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ticket(node: str) -> str:
-        return f"struct(xxhash64({node}, {seed}) AS priority, {node} AS id)"
 
-    leader = f"least({ticket('node')}, {ticket('lowest')}).id AS leader"
-    lowest = named(lowest=f"min_by(neighbour, xxhash64(neighbour, {seed}))")
-    return both_directions(edges).groupBy("node").agg(*lowest).selectExpr("node", leader)
+def _pick_leaders(edges: DataFrame, seed: int) -> tuple[DataFrame, int]:
+    """Each `node` with its `leader`, and the number of nodes."""
+    lowest = named(parent=f"min_by(neighbour, xxhash64(neighbour, {seed}))")
+    parents, nodes = materialize_counted(both_directions(edges).groupBy("node").agg(*lowest))
+    onward = broadcast_if_small(parents.selectExpr("node AS parent", "parent AS grandparent"), nodes)
+    tickets = (f"struct(xxhash64({end}, {seed}) AS priority, {end} AS id)" for end in ("node", "parent", "grandparent"))
+    return lookup(parents, onward, "parent").selectExpr("node", f"least({', '.join(tickets)}).id AS leader"), nodes
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -55,23 +50,3 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
         edges = lookup(edges, leaders.selectExpr(f"node AS {end}", f"leader AS leader_{end}"), end)
     between = edges.where("leader_a <> leader_b")
     return between.selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b").distinct()
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Leaders for the few edges that contraction left, by union-find."""
-
-    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-                parent[root(a)] = root(b)
-        yield pa.record_batch({"node": list(parent), "leader": [root(node) for node in parent]})
-
-    return edges.coalesce(1).mapInArrow(unite, "node bigint, leader bigint")

@@ -27,10 +27,9 @@ def test_linked_groups(spark, folder):
     assert rows_of(jobs.linked_account_groups(spark, folder)) == expected
 
 
-@pytest.mark.parametrize("finishing_edges", [0, 8])
-def test_contraction_handles_a_chain_a_star_and_a_loop(spark, finishing_edges):
+def test_contraction_handles_a_chain_a_star_and_a_loop(spark):
     edges = [(n, n + 1) for n in range(40)] + [(500, n) for n in range(100, 160)] + [(900, 900)]
-    found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), finishing_edges)
+    found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
     assert rows_of(found) == brute_force.components(edges)
 
 
