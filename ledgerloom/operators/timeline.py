@@ -192,10 +192,15 @@ def _estimate_cuts(rows: DataFrame, key: str, position: str, slice_rows: int) ->
 
 
 def _label_slices(rows: DataFrame, position: str, most_cuts: int) -> DataFrame:
-    """Add `_slice` by a binary search in `_cuts`, unrolled so that it stays in generated code."""
+    """Replace `_cuts` with `_slice` by a binary search, unrolled so that it stays in generated code.
+
+    Each step names the one before it three times. The optimizer would expand them all when it
+    traces a join key back, so the result passes through a generator, where that tracing stops.
+    """
     rows = rows.selectExpr("*", "0 AS _passed")
     for power in reversed(range(most_cuts.bit_length())):
         further = f"_passed + {2**power}"
         rows = rows.withColumn("_passed", F.expr(f"if(get(_cuts, {further} - 1) < {position}, {further}, _passed)"))
     number = f"2 * _passed + if(get(_cuts, _passed) = {position}, 1, 0)"
-    return rows.selectExpr("*", f"{number} AS _slice")
+    numbered = rows.selectExpr("* EXCEPT (_cuts, _passed)", f"{number} AS _number")
+    return numbered.selectExpr("* EXCEPT (_number)", "stack(1, _number) AS _slice")
