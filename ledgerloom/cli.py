@@ -10,8 +10,9 @@ from ledgerloom import catalog
 from ledgerloom.session import get_session
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    jobs = catalog.jobs()
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Callable] | None = None) -> None:
+    """Carry out a command line over `jobs`, by default those of the bank."""
+    jobs = jobs or catalog.jobs()
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
@@ -34,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="ledgerloom", description="Retail-bank jobs on Apache Spark.")
+    parser = argparse.ArgumentParser(prog="ledgerloom", description="Data jobs on Apache Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show all jobs")
     run = commands.add_parser("run", help="run one job")

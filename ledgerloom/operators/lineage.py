@@ -14,7 +14,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize `rows` and take the named aggregates over them in the same pass."""
     observation = Observation()
     stored = materialize(rows.observe(observation, *named(**aggregates)))

@@ -19,6 +19,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.unionOutputPartitioning": "false",
     # Keep a sketch per branch and year in memory rather than sorting the rows that feed them.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Rows may hold long texts, and a Python worker keeps several copies of its batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Per-account streaming state outgrows the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
