@@ -250,6 +250,10 @@ def _name_words(element: Element) -> set[str]:
     return {word.lower() for name in names if not name.startswith(MODIFIERS) for word in NAME_WORD.findall(name)}
 
 
+def _is_link(element: Element) -> bool:
+    return element.tag == "a" and "href" in element.attributes
+
+
 def _landmark(element: Element) -> str | None:
     """Whether the page declares an element to be its "article" or its "main" part."""
     return next((kind for kind in (element.tag, element.attributes.get("role")) if kind in LANDMARK_POINTS), None)
