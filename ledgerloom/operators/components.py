@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions import named
 from ledgerloom.operators.joins import broadcast_if_small, lookup
-from ledgerloom.operators.lineage import materialize, materialize_counted
+from ledgerloom.operators.lineage import materialize, materialize_counted, materialize_pass
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -21,11 +21,14 @@ def both_directions(edges: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of the undirected `edges` (`a`, `b`) with its component's lowest node and `size`."""
-    edges, merges, remaining = materialize(edges.select("a", "b")), [], True
-    while remaining:
+    edges, merges = materialize(edges.select("a", "b")), []
+    while True:
         leaders, nodes = _pick_leaders(edges, seed=len(merges))
         merges.append((leaders, nodes))
-        edges, remaining = materialize_counted(_contract(edges, broadcast_if_small(leaders, nodes)))
+        contracted = _contract(edges, broadcast_if_small(leaders, nodes))
+        edges, remaining = materialize_pass(contracted, len(merges), edges="count(*)")
+        if not remaining["edges"]:
+            break
     leaders, nodes = merges.pop()
     for earlier, earlier_nodes in reversed(merges):
         later = broadcast_if_small(leaders.selectExpr("node AS leader", "leader AS final"), nodes)

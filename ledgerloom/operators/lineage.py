@@ -1,11 +1,16 @@
 """Computing an intermediate result once, in a way that survives the loss of executors."""
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 
 from ledgerloom.functions import named
-from ledgerloom.session import shared_folder
+from ledgerloom.session import output_folder, shared_folder
+
+# An iteration merges the results of this many passes into one, which bounds its plan and the checkpoints it holds.
+PASSES_PER_MERGE = 16
+PASSES_PER_TABLE = 4
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -25,3 +30,24 @@ def materialize_counted(rows: DataFrame, condition: str = "true") -> tuple[DataF
     """Materialize `rows` and count, in the same pass, those that meet `condition`."""
     stored, measured = materialize_measured(rows, matches=f"count_if({condition})")
     return stored, measured["matches"]
+
+
+def store_measured(
+    rows: DataFrame, partition_by: Sequence[str] = (), /, **aggregates: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `materialize_measured`, but as Parquet, so that a later read takes only the columns and rows it needs.
+
+    This suits wide rows that are read several times. Unlike a checkpoint, the files stay in the shared folder.
+    """
+    observation, path = Observation(), output_folder(rows.sparkSession)
+    rows.observe(observation, *named(**aggregates)).write.parquet(path, partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get
+
+
+def materialize_pass(rows: DataFrame, number: int, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize_measured` for pass `number` of an iteration that joins its rows with something made from them.
+
+    A checkpoint keeps the planner's estimate of its size, and a join multiplies estimates. Their digits
+    would double with every pass until planning stalls, so every few passes a table gives the true size.
+    """
+    return (materialize_measured if number % PASSES_PER_TABLE else store_measured)(rows, **aggregates)

@@ -9,12 +9,14 @@ terms. No term is negative. If a stretch is at most `tolerance` times the first
 node, then all later ones together are at most `tolerance` times y, which ends the iteration.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import named
 from ledgerloom.operators.joins import lookup
-from ledgerloom.operators.lineage import materialize, materialize_counted, materialize_measured
+from ledgerloom.operators.lineage import materialize, materialize_measured, materialize_pass
 from ledgerloom.operators.timeline import busy_above
 
 STEPS_PER_STRETCH = 6
@@ -36,14 +38,17 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
 
     direct = shares.groupBy(*named(node="target")).agg(*named(received="sum(share)"))
     first = materialize(_pass_on(shares, direct, STEPS_PER_STRETCH - 2, has_hub))
-    received, unsettled = first, True
-    while unsettled:
+    received = first
+    for stretch in count(1):
         progress = (
             _pass_on(shares, received, STEPS_PER_STRETCH, has_hub)
             .join(received.selectExpr("node", "received AS before"), "node")
             .join(first.selectExpr("node", "1 + received AS first_stretch"), "node")
         )
-        received, unsettled = materialize_counted(progress, f"received - before > {float(tolerance)}D * first_stretch")
+        unsettled = f"count_if(received - before > {float(tolerance)}D * first_stretch)"
+        received, found = materialize_pass(progress, stretch, unsettled=unsettled)
+        if not found["unsettled"]:
+            break
     unscaled = nodes.join(received, "node", "left").selectExpr("node", "1 + coalesce(received, 0) AS score")
     return unscaled.withColumn("score", F.col("score") / unscaled.selectExpr("avg(score)").scalar())
 

@@ -1,12 +1,16 @@
 """Reachability along edges that must be taken in rising order."""
 
+import logging
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions import named
 from ledgerloom.operators.joins import broadcast_if_small
-from ledgerloom.operators.lineage import materialize, materialize_counted
+from ledgerloom.operators.lineage import PASSES_PER_MERGE, materialize, materialize_counted, materialize_pass
+
+log = logging.getLogger(__name__)
 
 
 def ordered_reach(origins: DataFrame, edges: DataFrame) -> DataFrame:
@@ -15,32 +19,34 @@ def ordered_reach(origins: DataFrame, edges: DataFrame) -> DataFrame:
     `hops` is the length of the shortest such chain and `first_seq` the lowest `seq` that ends
     one. The distinct origins themselves have 0 and null.
 
-    Pass k finds the earliest arrivals within k hops. Only nodes whose arrival just became
-    earlier can open further edges, so they are the next frontier. Chains may be of any length.
+    Pass k finds the nodes that k hops reach earlier than fewer did; they are the next frontier.
+    An edge is dropped once it is no earlier than the arrival at its target, as it is when it has
+    been taken, or no later than every arrival in the frontier. So each pass has fewer edges than
+    the last, and never reads what was reached before. Chains may be of any length.
     """
-    reached, frontier_size = materialize_counted(
-        origins.selectExpr("node", "0 AS hops", "bigint(NULL) AS first_seq", "true AS improved")
-    )
-    edges = materialize(edges.join(reached.selectExpr("node AS target"), "target", "left_anti"))
+    frontier, size = materialize_counted(origins.selectExpr("node", "0 AS hops", "bigint(NULL) AS first_seq"))
+    reached, arrived = [frontier], broadcast_if_small(frontier.drop("hops"), size)
+    edges = edges.select("source", "target", "seq").join(arrived.selectExpr("node AS target"), "target", "left_anti")
     for hops in count(1):
-        if not frontier_size:
-            break
-        frontier = reached.where("improved").selectExpr("node AS source", "first_seq")
-        arrivals = (
-            edges.join(broadcast_if_small(frontier, frontier_size), "source")
-            .where("first_seq IS NULL OR seq > first_seq")
-            .selectExpr("target AS node", f"{hops} AS hops", "bigint(NULL) AS known", "seq AS found")
+        edges, open_edges = materialize_counted(edges)
+        log.info("Hop %d starts with %d open edges", hops, open_edges)
+        taken = edges.join(arrived.withColumnRenamed("node", "source"), "source")
+        earliest = taken.where("first_seq IS NULL OR seq > first_seq").groupBy(*named(node="target"))
+        frontier, found = materialize_pass(
+            earliest.agg(*named(hops=f"{hops}", first_seq="min(seq)")), hops, size="count(*)", soonest="min(first_seq)"
         )
-        merged = (
-            arrivals.union(reached.selectExpr("node", "hops", "first_seq", "NULL"))
-            .groupBy("node")
-            .agg(
-                *named(
-                    hops="min(hops)",
-                    first_seq="least(min(known), min(found))",
-                    improved="NOT (least(min(known), min(found)) <=> min(known))",
-                )
-            )
+        if not found["size"]:
+            return _merged(reached)
+        reached.append(frontier)
+        if len(reached) > PASSES_PER_MERGE:
+            reached = [materialize(_merged(reached))]
+        arrived = broadcast_if_small(frontier.drop("hops"), found["size"])
+        edges = (
+            edges.join(arrived.withColumnRenamed("node", "target"), "target", "left")
+            .where(f"seq > {found['soonest']}L AND (first_seq IS NULL OR seq < first_seq)")
+            .drop("first_seq")
         )
-        reached, frontier_size = materialize_counted(merged, "improved")
-    return reached.drop("improved")
+
+
+def _merged(arrivals: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, arrivals).groupBy("node").agg(*named(hops="min(hops)", first_seq="min(first_seq)"))

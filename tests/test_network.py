@@ -1,11 +1,13 @@
 """The graph jobs against brute force."""
 
+import logging
 from itertools import combinations
 
 import pytest
 
 from ledgerloom import catalog
 from ledgerloom.fraud import jobs, network
+from ledgerloom.operators import reach
 from ledgerloom.operators.components import connected_components
 from tests import brute_force
 from tests.builders import account, entry, make_bank, request
@@ -33,6 +35,11 @@ def test_contraction_handles_a_chain_a_star_and_a_loop(spark):
     assert rows_of(found) == brute_force.components(edges)
 
 
+def test_a_chain_of_many_thousand_nodes_is_one_component(spark):
+    found = connected_components(spark.range(50_000).selectExpr("id AS a", "id + 1 AS b"))
+    assert rows_of(found.select("component", "size").distinct()) == [(0, 50_001)]
+
+
 def test_communities(spark, folder):
     expected = brute_force.communities(payments(folder, "from_acid, to_acid"), tight=0.45, loose=0.25)
     assert rows_of(jobs.transfer_communities(spark, folder)) == expected
@@ -65,3 +72,14 @@ def test_a_longer_but_earlier_chain_opens_more_links(spark):
     verdict = dict(review_no=1, tno=1, reviewed_at="2025-01-01", is_fraud=True)
     bank = bank_of(spark, links, txns=[entry(1, 1, "CW", 5)], fraud_reviews=[verdict])
     assert rows_of(network.trace_fraud_funds(bank)) == [(1, 0, None), (2, 1, 1), (3, 2, 2), (4, 1, 3), (5, 4, 4)]
+
+
+def test_a_long_chain_is_traced_over_ever_fewer_edges(spark, caplog):
+    edges = [(10 * n, n, n + 1) for n in range(20)] + [(10 * n + 35, n, n + 3) for n in range(0, 20, 7)]
+    origins = spark.range(1).toDF("node")
+    with caplog.at_level(logging.INFO, reach.__name__):
+        reached = reach.ordered_reach(origins, spark.createDataFrame(edges, "seq long, source long, target long"))
+    assert rows_of(reached) == brute_force.ordered_reach({0}, edges)
+    sizes = [record.args[1] for record in caplog.records]
+    assert len(sizes) > 20
+    assert sizes == sorted(set(sizes), reverse=True)
