@@ -1,5 +1,7 @@
 """What Spark actually did to compute a DataFrame."""
 
+import time
+
 
 def executed_plan(result) -> str:
     """The text of the final plan, after running it."""
@@ -17,3 +19,17 @@ def largest_share(result) -> float:
     """The share of all rows that the fullest partition holds."""
     sizes = [size for _, size in result.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
     return max(sizes) / sum(sizes)
+
+
+def planning_seconds(result) -> float:
+    """How long the optimizer and the planner take, without running anything."""
+    started = time.perf_counter()
+    result._jdf.queryExecution().executedPlan()
+    return time.perf_counter() - started
+
+
+def scans_of(result, table: str) -> int:
+    """How often the optimized plan reads the files of a table."""
+    leaves = result._jdf.queryExecution().optimizedPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
+    return sum(scan.relation().location().rootPaths().head().getName() == f"{table}.parquet" for scan in scans)

@@ -1,15 +1,22 @@
 """The overdraft guard gives what handling one request at a time gives, however the work is split."""
 
+import logging
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ledgerloom import Warehouse
+from ledgerloom.operators import overdraft
 from ledgerloom.operators.overdraft import BLOCK_MOVES, refused_moves
 from ledgerloom.postings import jobs
 from ledgerloom.streaming.jobs import stream_guarded_transfers
 from tests import brute_force
 from tests.builders import account, frame, read_rows, request
 from tests.comparing import rows_of
+from tests.crashes import crash_in_second_batch
+from tests.plan_facts import largest_share
 
 
 def refusals(spark, balances: dict, moves: list[tuple], block_moves: int = BLOCK_MOVES) -> list[int]:
@@ -57,6 +64,25 @@ def test_small_blocks_equal_the_serial_result(spark, openings, moves):
     assert refused == [seq for seq, accepted in enumerate(made) if not accepted]
 
 
+def test_each_pass_over_an_account_that_hovers_at_zero_is_smaller(spark, as_if_large, caplog):
+    generator, balances = random.Random(3), {0: 5, 1: None}
+    moves = [(*generator.choice([(0, 1), (0, 1), (1, 0)]), generator.randint(1, 99)) for _ in range(2000)]
+    with caplog.at_level(logging.INFO, overdraft.__name__):
+        refused = refusals(spark, balances, moves, block_moves=200)
+    made = [brute_force.move(balances, [(payer, -amount), (payee, amount)]) for payer, payee, amount in moves]
+    assert refused == [seq for seq, accepted in enumerate(made) if not accepted]
+    sizes = [record.args[1] for record in caplog.records]
+    assert len(sizes) > 2
+    assert sizes == sorted(set(sizes), reverse=True)
+
+
+def test_even_a_small_batch_is_replayed_in_several_tasks(spark, small_dir, monkeypatch):
+    replays, replay = [], overdraft._replay
+    monkeypatch.setattr(overdraft, "_replay", lambda *arguments: replays.append(replay(*arguments)) or replays[-1])
+    jobs.post_transfers_guarded(spark, small_dir)
+    assert largest_share(replays[0]) < 0.5
+
+
 @pytest.mark.parametrize("block_moves", [BLOCK_MOVES, 100])
 def test_guarded_transfers(spark, folder, block_moves):
     balances = brute_force.balances_of(folder)
@@ -76,7 +102,19 @@ def test_guarded_updates(spark, folder, block_moves):
     assert rows_of(jobs.apply_guarded_updates(spark, folder, block_moves=block_moves)) == expected
 
 
-def test_streamed_transfers(spark, as_if_large, awkward_dir):
-    handled = brute_force.transfer_one_by_one(awkward_dir, brute_force.balances_of(awkward_dir), True)
+@pytest.mark.parametrize("committed", [None, False, True], ids=["unbroken", "crash before a commit", "crash after one"])
+def test_streamed_transfers(spark, as_if_large, awkward_dir, tmp_path, committed):
+    if committed is not None:
+        crash_in_second_batch(lambda: stream_guarded_transfers(spark, awkward_dir, tmp_path), committed)
+    balances = brute_force.balances_of(awkward_dir)
+    handled = brute_force.transfer_one_by_one(awkward_dir, balances, True)
     expected = [(row["seq"], row["outcome"], row["from_balance"], row["to_balance"]) for row in handled]
-    assert rows_of(stream_guarded_transfers(spark, awkward_dir)) == expected
+    assert rows_of(stream_guarded_transfers(spark, awkward_dir, tmp_path)) == expected
+
+    warehouse, columns = Warehouse(spark, tmp_path), ("tno", "dot", "acid", "txn_type", "txn_amount")
+    assert dict(rows_of(warehouse.read("accounts"), "acid", "cbalance")) == balances
+    ledger = sorted(tuple(row[column] for column in columns) for row in read_rows(awkward_dir, "txns"))
+    for row in (row for row in handled if row["outcome"] == "posted"):
+        for side, kind in (("from_acid", "CW"), ("to_acid", "CD")):
+            ledger.append((ledger[-1][0] + 1, row["requested_at"], row[side], kind, row["amount"]))
+    assert rows_of(warehouse.read("txns"), *columns) == ledger
