@@ -3,79 +3,95 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.fraud import audits, network, screens
+from ledgerloom.session import job
 from ledgerloom.sources.locations import open_bank
 
 
+@job
 def high_frequency_accounts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Screen for accounts with too many entries overall."""
     return screens.high_frequency_accounts(open_bank(spark, data_dir), **options)
 
 
+@job
 def large_withdrawals(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Screen for cash withdrawals above a fixed amount."""
     return screens.large_withdrawals(open_bank(spark, data_dir), **options)
 
 
+@job
 def branch_daily_spikes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Screen for days on which a branch handled far more money than usual."""
     return screens.branch_daily_spikes(open_bank(spark, data_dir), **options)
 
 
+@job
 def fraud_flags(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Label every entry by comparing it with its account's mean amount."""
     return screens.fraud_flags(open_bank(spark, data_dir), **options)
 
 
+@job
 def rolling_frequency_screen(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Screen for too many entries on one account within a few hours."""
     return screens.rolling_frequency(open_bank(spark, data_dir), **options)
 
 
+@job
 def sudden_withdrawals(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Screen for large withdrawals that break with the account's recent ones."""
     return screens.sudden_withdrawals(open_bank(spark, data_dir), **options)
 
 
+@job
 def account_risk_summary(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Show per account what the four main screens found."""
     return screens.account_risk_summary(open_bank(spark, data_dir), **options)
 
 
+@job
 def staff_activity(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Show per employee how much they handled and how much of it is flagged."""
     return screens.staff_activity(open_bank(spark, data_dir), **options)
 
 
+@job
 def duplicate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the ledger for entries that were keyed again under a new number."""
     return audits.duplicate_postings(open_bank(spark, data_dir))
 
 
+@job
 def irregular_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the ledger for faulty cheques and for entries older than their account."""
     return audits.irregular_entries(open_bank(spark, data_dir))
 
 
+@job
 def round_trip_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen for money that three accounts pass in a circle."""
     return network.round_trips(open_bank(spark, data_dir))
 
 
+@job
 def linked_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the accounts that any chain of transfers connects."""
     return network.linked_groups(open_bank(spark, data_dir))
 
 
+@job
 def transfer_communities(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Find close-knit rings of accounts, even where busy accounts connect them to everything."""
     return network.communities(open_bank(spark, data_dir), **options)
 
 
+@job
 def transfer_hub_scores(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Score the accounts by how much transferred money flows towards them."""
     return network.hub_scores(open_bank(spark, data_dir), **options)
 
 
+@job
 def trace_fraud_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every account that money from a confirmed fraud can have reached."""
     return network.trace_fraud_funds(open_bank(spark, data_dir))

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.learning import dormancy, forecast, fraud_model, segments
 from ledgerloom.learning.scorecard import Scorecard
+from ledgerloom.session import job
 from ledgerloom.sources.locations import open_bank
 from ledgerloom.sources.warehouse import Replace, Warehouse
 
 
+@job
 def fraud_classifier(
     spark: SparkSession,
     data_dir: str,
@@ -25,11 +27,13 @@ def fraud_classifier(
     return warehouse.read(fraud_model.SCORES)
 
 
+@job
 def entry_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every entry by how rare its kind is, without using any verdict."""
     return fraud_model.anomaly_scores(open_bank(spark, data_dir))
 
 
+@job
 def learned_customer_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None, **options) -> DataFrame:
     """Cluster the accounts by behaviour, write `account_segments` and `segment_profiles`, and return the first."""
     warehouse = Warehouse(spark, out_dir)
@@ -39,11 +43,13 @@ def learned_customer_segments(spark: SparkSession, data_dir: str, out_dir: str |
     return warehouse.read("account_segments")
 
 
+@job
 def predict_account_dormancy(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Predict which active accounts fall silent, beside what they then did."""
     return dormancy.predict_dormancy(open_bank(spark, data_dir), **options)
 
 
+@job
 def branch_activity_forecast(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Forecast each branch's daily entries for the ledger's last weeks, beside the actual counts."""
     return forecast.forecast_branch_activity(open_bank(spark, data_dir), **options)

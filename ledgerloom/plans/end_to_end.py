@@ -12,13 +12,13 @@ from ledgerloom.postings.transfers import Posting
 from ledgerloom.reports.branches import rank_branches
 from ledgerloom.reports.views import publish_views
 from ledgerloom.sources.bank import Bank
-from ledgerloom.sources.layouts import cluster_by_account
-from ledgerloom.sources.warehouse import Replace, Warehouse
+from ledgerloom.sources.layouts import CLUSTERED_TXNS, write_clustered
+from ledgerloom.sources.warehouse import Files, Replace, Warehouse, ddl_of
 
 TRANSFER_STAGE = "post_transfers"
 
 
-def run_cycle(warehouse: Warehouse, source: Bank) -> None:
+def run_cycle(warehouse: Warehouse, source: Bank, database: str | None = None) -> None:
     """Load, report, post transfers, apply guarded updates, rank, cluster and screen for fraud.
 
     A failure ends the run, and the next run continues with the stage that failed.
@@ -28,10 +28,10 @@ def run_cycle(warehouse: Warehouse, source: Bank) -> None:
     run_once(warehouse, "report_sheet", lambda: publish(bank(), REPORT_SHEET))
     run_once(warehouse, TRANSFER_STAGE, lambda: Posting.decide(warehouse, source.transfer_requests).changes())
     run_once(warehouse, "guarded_updates", lambda: apply_guarded_updates(warehouse, source.balance_deltas))
-    # Views live in the session, so a restarted run publishes them again.
-    publish_views(bank())
+    # A catalog without a metastore ends with its application, so a restarted run publishes the views again.
+    publish_views(warehouse, database)
     run_once(warehouse, "rank_branches", lambda: [Replace("rank_branches", rank_branches(bank()))])
-    run_once(warehouse, "clustered_layout", lambda: [Replace("clustered_txns", cluster_by_account(bank().txns))])
+    run_once(warehouse, "clustered_layout", lambda: [_clustered_copy(warehouse)])
     run_once(warehouse, "fraud_case_study", lambda: publish(bank(), fraud_case_study()))
 
 
@@ -53,3 +53,8 @@ def account_trail(warehouse: Warehouse) -> DataFrame:
         .join(entries, "acid", "left")
         .fillna(0, ["refused_updates", "txn_count", "flagged_entries"])
     )
+
+
+def _clustered_copy(warehouse: Warehouse) -> Files:
+    path = warehouse.new_folder(CLUSTERED_TXNS)
+    return Files(CLUSTERED_TXNS, path, ddl_of(write_clustered(warehouse.read("txns"), path)))

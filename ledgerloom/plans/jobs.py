@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.plans import dashboard, end_to_end, loading, publications, weekly_posting
 from ledgerloom.postings.entries import append_feed
-from ledgerloom.reports.views import publish_views
-from ledgerloom.sources.locations import open_bank, working_copy
+from ledgerloom.reports.branches import SUMMARY_INPUTS
+from ledgerloom.reports.views import MANAGEMENT_VIEW, create_views
+from ledgerloom.session import job
+from ledgerloom.sources.locations import names_in_sql, open_bank, working_copy
 from ledgerloom.sources.warehouse import Warehouse
 
 
+@job
 def load_bank_database(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
@@ -23,6 +26,7 @@ def load_bank_database(
     return loading.load_summary(warehouse)
 
 
+@job
 def run_report_sheet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the eleven standard reports as tables, and return their control figures."""
     warehouse = Warehouse(spark, out_dir)
@@ -31,39 +35,57 @@ def run_report_sheet(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return figures.selectExpr("output_name AS report_name", "row_count", "control_total")
 
 
-def run_fraud_case_study(spark: SparkSession, data_dir: str, out_dir: str | None = None, **thresholds) -> DataFrame:
-    """Publish the four fraud screens and the management report, and return their control figures."""
-    bank, warehouse = open_bank(spark, data_dir), Warehouse(spark, out_dir)
-    outputs = publications.fraud_case_study(**thresholds)
-    warehouse.commit(publications.publish(bank, outputs))
-    publish_views(bank)
+@job
+def run_fraud_case_study(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None, **thresholds
+) -> DataFrame:
+    """Publish the four fraud screens and the management report, and return their control figures.
+
+    The report is also a view. It follows the bank at `out_dir` if there is one, and else that at
+    `data_dir`. With a `database`, the view and the outputs appear there too.
+    """
+    warehouse, outputs = Warehouse(spark, out_dir), publications.fraud_case_study(**thresholds)
+    warehouse.commit(publications.publish(open_bank(spark, data_dir), outputs))
+    if database:
+        warehouse.register(database)
+    location = warehouse.root if all(table in warehouse for table in SUMMARY_INPUTS) else data_dir
+    create_views(spark, names_in_sql(spark, location, SUMMARY_INPUTS), database, [MANAGEMENT_VIEW])
     return publications.control_totals(warehouse, outputs)
 
 
-def run_bank_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run or resume the whole batch cycle, and return what it did to each account."""
+@job
+def run_bank_end_to_end(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Run or resume the whole batch cycle, and return what it did to each account.
+
+    With a `database`, all tables and views of the warehouse appear there.
+    """
     warehouse = Warehouse(spark, out_dir)
-    end_to_end.run_cycle(warehouse, open_bank(spark, data_dir))
+    end_to_end.run_cycle(warehouse, open_bank(spark, data_dir), database)
     return end_to_end.account_trail(warehouse)
 
 
-def resume_transfer_posting(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rehearse_recovery: bool = True
-) -> DataFrame:
-    """Post transfers week by week from where the last run stopped, and return the record of batches.
-
-    To `rehearse_recovery`, a first run is stopped between writing and committing its last
-    week, and a second one starts from nothing but what is on disk.
-    """
-    requests = open_bank(spark, data_dir).transfer_requests
+@job
+def post_transfers_weekly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Post transfers week by week from where the last run stopped, and return the record of batches."""
     warehouse = working_copy(spark, data_dir, out_dir)
-    if rehearse_recovery:
-        weekly_posting.post_weekly(warehouse, requests, stop=lambda weeks_left: weeks_left == 0)
-        warehouse = Warehouse(spark, warehouse.root)
-    weekly_posting.post_weekly(warehouse, requests)
+    weekly_posting.post_weekly(warehouse, open_bank(spark, data_dir).transfer_requests)
     return weekly_posting.posted_weeks(warehouse)
 
 
+@job
+def resume_transfer_posting(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rehearse recovery: stop the weekly posting before its last commit, resume it, and return its record.
+
+    The second run starts from nothing but what is on disk. For everyday use there is `post_transfers_weekly`.
+    """
+    warehouse, requests = working_copy(spark, data_dir, out_dir), open_bank(spark, data_dir).transfer_requests
+    weekly_posting.post_weekly(warehouse, requests, stop=lambda weeks_left: weeks_left == 0)
+    return post_transfers_weekly(spark, data_dir, warehouse.root)
+
+
+@job
 def refresh_dashboard_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the monthly dashboard table, take in the entry feed, refresh the affected months and return it."""
     warehouse = working_copy(spark, data_dir, out_dir)

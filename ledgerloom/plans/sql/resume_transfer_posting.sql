@@ -3,6 +3,7 @@ WITH weeks AS (
     SELECT date_trunc('week', requested_at)::date AS week_start, count(*) AS request_count,
            count(*) FILTER (accepted) AS accepted_count, coalesce(sum(amount) FILTER (accepted), 0) AS amount_moved
     FROM ${validate_transfers}
+    WHERE requested_at IS NOT NULL
     GROUP BY ALL
 ), numbered AS (
     SELECT *, CASE WHEN accepted_count > 0 THEN (SELECT coalesce(max(tno), 0) FROM txns)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from ledgerloom.functions import named
 from ledgerloom.functions.clock import period_start
 from ledgerloom.functions.money import as_total
-from ledgerloom.postings.receipts import unseen
-from ledgerloom.postings.transfers import TRANSFER_OUTCOMES, Posting
+from ledgerloom.operators.lineage import store_measured
+from ledgerloom.postings.transfers import TRANSFER_OUTCOMES, Posting, pending_requests
 from ledgerloom.sources.warehouse import Append, Warehouse
 
 # One row per committed batch.
@@ -25,14 +25,19 @@ def post_weekly(warehouse: Warehouse, requests: DataFrame, stop: Callable[[int],
 
     `stop` is asked, with the number of weeks still to come, after a week's files are
     written and before they are committed. If it says so, the run ends there, just as if it
-    had crashed. Returns whether all weeks were posted.
+    had crashed. Returns whether all weeks were posted. A request without a time belongs to
+    no week, and is only recorded as invalid.
     """
-    pending = unseen(requests, "seq", warehouse, TRANSFER_OUTCOMES)
-    weeks = sorted(row.week for row in pending.select(*named(week=WEEK)).distinct().collect())
+    pending = pending_requests(warehouse, requests).select("*", *named(week=WEEK))
+    by_week, found = store_measured(pending, ["week"], weeks="collect_set(week)", undated="count_if(week IS NULL)")
+    if found["undated"]:
+        undated = Posting.decide(warehouse, by_week.where("week IS NULL").drop("week"))
+        warehouse.commit([Append(TRANSFER_OUTCOMES, undated.outcomes)])
+    weeks = sorted(found["weeks"])
     for done, week in enumerate(weeks, start=1):
-        posting = Posting.decide(warehouse, requests.where(f"{WEEK} = DATE '{week}'"))
+        posting = Posting.decide(warehouse, by_week.where(f"week = DATE '{week}'").drop("week"))
         record = Append(POSTED_WEEKS, _batch_record(week, posting))
-        written = warehouse.stage([*posting.changes(), record])
+        written = warehouse.stage([*posting.changes(changed_accounts_only=True), record])
         if stop(len(weeks) - done):
             return False
         warehouse.commit(written)

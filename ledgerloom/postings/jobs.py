@@ -7,9 +7,11 @@ at `out_dir`. Running several jobs with one `out_dir` lets each build on the las
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.postings import accounts, balances, entries, transfers
+from ledgerloom.session import job
 from ledgerloom.sources.locations import open_bank, working_copy
 
 
+@job
 def append_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None, **options) -> DataFrame:
     """Append the entry feed's valid rows to the ledger and return them with their new numbers."""
     warehouse = working_copy(spark, data_dir, out_dir)
@@ -17,6 +19,7 @@ def append_transactions(spark: SparkSession, data_dir: str, out_dir: str | None
     return warehouse.read(entries.FEED_ENTRIES)
 
 
+@job
 def upsert_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the account feed and return every account with what the merge did to it."""
     warehouse = working_copy(spark, data_dir, out_dir)
@@ -24,6 +27,7 @@ def upsert_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return warehouse.read(accounts.MERGED_ACCOUNTS)
 
 
+@job
 def adjust_balances(spark: SparkSession, data_dir: str, out_dir: str | None = None, **options) -> DataFrame:
     """Add the balance deltas to their accounts, overdrafts allowed, and return the accounts."""
     warehouse = working_copy(spark, data_dir, out_dir)
@@ -31,6 +35,7 @@ def adjust_balances(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return warehouse.read("accounts")
 
 
+@job
 def balance_guard(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """List the accounts that the balance deltas would leave below zero, or fail on them if `strict`."""
     bank = open_bank(spark, data_dir)
@@ -39,6 +44,7 @@ def balance_guard(spark: SparkSession, data_dir: str, strict: bool = False) -> D
     return balances.overdrawn_by(bank.accounts, bank.balance_deltas)
 
 
+@job
 def apply_guarded_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None, **options) -> DataFrame:
     """Apply the balance deltas in order, refusing overdrafts, and return the outcome of each."""
     warehouse = working_copy(spark, data_dir, out_dir)
@@ -46,12 +52,14 @@ def apply_guarded_updates(spark: SparkSession, data_dir: str, out_dir: str | Non
     return warehouse.read(balances.UPDATE_OUTCOMES)
 
 
+@job
 def validate_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say which transfer requests could be posted and what is wrong with the others."""
     bank = open_bank(spark, data_dir)
     return transfers.validate_transfers(bank, bank.transfer_requests)
 
 
+@job
 def post_transfers(spark: SparkSession, data_dir: str, out_dir: str | None = None, **options) -> DataFrame:
     """Post the valid transfer requests, overdrafts allowed, and return their ledger entries."""
     warehouse = working_copy(spark, data_dir, out_dir)
@@ -60,6 +68,7 @@ def post_transfers(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return transfers.posted_entries(warehouse)
 
 
+@job
 def post_transfers_guarded(spark: SparkSession, data_dir: str, out_dir: str | None = None, **options) -> DataFrame:
     """Post the valid transfer requests in order, refusing overdrafts, and return their ledger entries."""
     return post_transfers(spark, data_dir, out_dir, guarded=True, **options)

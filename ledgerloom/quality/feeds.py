@@ -32,14 +32,19 @@ def load_typed(raw: DataFrame, table: Table, name: str) -> list[Change]:
 
 def screen(raw: DataFrame, table: Table, bank: Bank) -> DataFrame:
     """Screen raw rows by every rule of `table` except key uniqueness, with parents from `bank`."""
-    rows = rules.read_text(raw, table)
-    checks = rules.row_checks(rows, table)
+    rows, references = reference_checks(rules.read_text(raw, table), table, bank)
+    return _screened(rows, raw.columns, rules.row_checks(rows, table) + references)
+
+
+def reference_checks(rows: DataFrame, table: Table, bank: Bank) -> tuple[DataFrame, list[rules.Check]]:
+    """`rows` with their parents in `bank` looked up, and the checks that each reference has one."""
+    checks = []
     for field in table.fields:
         if field.parent:
             known = f"_known_{field.name}"
             rows = flag_known(rows, field.name, bank[field.parent], TABLES[field.parent].key, known)
             checks.append(rules.Check("foreign_key", field.name, f"{field.name} IS NOT NULL AND {known} IS NULL"))
-    return _screened(rows, raw.columns, checks)
+    return rows, checks
 
 
 def valid_rows(screened: DataFrame) -> DataFrame:

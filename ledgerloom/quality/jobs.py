@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.quality import feeds, violations
 from ledgerloom.schema import TABLES, TEXT
+from ledgerloom.session import job
 from ledgerloom.sources.bank import table_path
 from ledgerloom.sources.locations import open_bank
 from ledgerloom.sources.warehouse import Warehouse
 
 
+@job
 def typed_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str = "account_feed"
 ) -> DataFrame:
@@ -23,26 +25,31 @@ def typed_load(
     return warehouse.read(f"{source}_typed")
 
 
+@job
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report required values that the stored tables or the feeds lack."""
     return violations.not_null_violations(open_bank(spark, data_dir))
 
 
+@job
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report keys that repeat in a stored table, or would if the account feed were inserted."""
     return violations.primary_key_violations(open_bank(spark, data_dir))
 
 
+@job
 def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report rows of the stored tables or the feeds that point to an unknown parent."""
     return violations.foreign_key_violations(open_bank(spark, data_dir))
 
 
+@job
 def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report unknown roles, statuses and entry types in the stored tables or the feeds."""
     return violations.domain_violations(open_bank(spark, data_dir))
 
 
+@job
 def type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report feed values that are too long or cannot be read as their column's type."""
     return violations.type_violations(open_bank(spark, data_dir))

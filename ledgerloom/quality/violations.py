@@ -11,8 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions import named
-from ledgerloom.quality import rules
-from ledgerloom.schema import ACCOUNT_FEED, FEEDS, STORED_TABLES, TABLES, Table
+from ledgerloom.quality import feeds, rules
+from ledgerloom.schema import ACCOUNT_FEED, FEEDS, STORED_TABLES, Table
 from ledgerloom.sources.bank import Bank
 
 CHECKED_TABLES = (*STORED_TABLES, *FEEDS)
@@ -20,46 +20,45 @@ CHECKED_TABLES = (*STORED_TABLES, *FEEDS)
 
 def not_null_violations(bank: Bank, tables: Sequence[Table] = CHECKED_TABLES) -> DataFrame:
     """Missing values in required columns. In a feed, a blank code, time or amount is missing too."""
-    return _failed_checks(bank, tables, rules.required_checks)
+
+    def checks(rows: DataFrame, table: Table) -> list[rules.Check]:
+        return rules.required_checks(rows, table.target) + (rules.required_checks(rows, table) if table.into else [])
+
+    return _failed_checks(bank, tables, checks)
 
 
 def domain_violations(bank: Bank, tables: Sequence[Table] = CHECKED_TABLES) -> DataFrame:
     """Roles, statuses and entry types outside their lists."""
     with_lists = [table for table in tables if any(field.allowed for field in table.target.fields)]
-    return _failed_checks(bank, with_lists, rules.domain_checks)
+    return _failed_checks(bank, with_lists, lambda rows, table: rules.domain_checks(rows, table.target))
 
 
 def type_violations(bank: Bank, tables: Sequence[Table] = FEEDS) -> DataFrame:
     """Text that is too long, and times, money or whole numbers that cannot be read."""
-    return _failed_checks(bank, tables, rules.type_checks)
+    return _failed_checks(bank, tables, lambda rows, table: rules.type_checks(rows, table.target))
 
 
 def foreign_key_violations(bank: Bank, tables: Sequence[Table] = CHECKED_TABLES) -> DataFrame:
     """Values that match no key of their stored parent table. Null matches nothing and passes."""
-    orphans = []
-    for table in tables:
-        links = [field for field in table.target.fields if field.parent]
-        rows = _typed_rows(bank, table) if links else None
-        for field in links:
-            parents = bank[field.parent].selectExpr(f"{TABLES[field.parent].key} AS {field.name}")
-            unmatched = rows.where(f"{field.name} IS NOT NULL").join(parents, field.name, "left_anti")
-            orphans.append(unmatched.selectExpr(*_finding(table, "foreign_key", field.name, table.key)))
-    return _union(orphans).distinct()
+    children = [table for table in tables if any(field.parent for field in table.target.fields)]
+    checked = ((table, *feeds.reference_checks(_typed_rows(bank, table), table.target, bank)) for table in children)
+    return _union(_findings(*each) for each in checked).distinct()
 
 
 def primary_key_violations(bank: Bank, tables: Sequence[Table] = (*STORED_TABLES, ACCOUNT_FEED)) -> DataFrame:
     """Key values that occur more than once, with their `occurrences`.
 
-    A feed is judged as if each of its distinct rows were inserted into its table.
+    The keys in a feed are judged as if each of its distinct rows were inserted into its table.
     """
     repeated = []
     for table in tables:
         key = table.target.key
-        keys = bank[table.name].select(key)
+        keys = bank[table.name].selectExpr(key, "true AS own")
         if table.into:
             offered = bank[table.name].select(table.key, key).distinct()
-            keys = offered.select(key).union(bank[table.into].select(key))
-        counts = keys.groupBy(key).agg(*named(occurrences=f"count({key})")).where("occurrences > 1")
+            keys = offered.selectExpr(key, "true AS own").union(bank[table.into].selectExpr(key, "false"))
+        counts = keys.groupBy(key).agg(*named(occurrences=f"count({key})", own="bool_or(own)"))
+        counts = counts.where("own AND occurrences > 1")
         repeated.append(counts.selectExpr(*_finding(table, "primary_key", key, key), "occurrences"))
     return _union(repeated)
 
@@ -78,20 +77,19 @@ def all_violations(bank: Bank, tables: Sequence[Table] = STORED_TABLES) -> DataF
 def _failed_checks(
     bank: Bank, tables: Sequence[Table], checks_of: Callable[[DataFrame, Table], list[rules.Check]]
 ) -> DataFrame:
-    """One scan per table, in which only offending rows are expanded to their findings."""
-    findings = []
-    for table in tables:
-        rows = _typed_rows(bank, table)
-        checks = checks_of(rows, table.target)
-        verdicts = ", ".join(f"'{check.rule}', '{check.column}', {check.broken}" for check in checks)
-        findings.append(
-            rows.where(" OR ".join(f"({check.broken})" for check in checks)).selectExpr(
-                f"'{table.name}' AS table_name",
-                f"stack({len(checks)}, {verdicts}) AS (rule, column_name, broken)",
-                f"string({table.key}) AS row_key",
-            )
-        )
-    return _union(findings).where("broken").drop("broken").distinct()
+    typed = ((table, _typed_rows(bank, table)) for table in tables)
+    return _union(_findings(table, rows, checks_of(rows, table)) for table, rows in typed).distinct()
+
+
+def _findings(table: Table, rows: DataFrame, checks: Sequence[rules.Check]) -> DataFrame:
+    """One scan of a table, in which only offending rows are expanded to their findings."""
+    verdicts = ", ".join(f"'{check.rule}', '{check.column}', {check.broken}" for check in checks)
+    judged = rows.where(" OR ".join(f"({check.broken})" for check in checks)).selectExpr(
+        f"'{table.name}' AS table_name",
+        f"stack({len(checks)}, {verdicts}) AS (rule, column_name, broken)",
+        f"string({table.key}) AS row_key",
+    )
+    return judged.where("broken").drop("broken")
 
 
 def _finding(table: Table, rule: str, column: str, row_key: str) -> list[str]:

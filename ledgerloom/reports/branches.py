@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import named
 from ledgerloom.functions.money import DEPOSITS, GRAND_TOTAL, TOTAL, WITHDRAWALS, as_total
-from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.sources.bank import Bank
 
 # The tables that the SQL of the two summaries has placeholders for.
@@ -55,13 +54,13 @@ def top_branches(bank: Bank, count: int = 3) -> DataFrame:
 
 
 def highest_txn_per_branch(bank: Bank) -> DataFrame:
-    """The largest entry of each branch, with a row for each of several that tie."""
-    highest = bank.txns.groupBy("brid").agg(*named(txn_amount="max(txn_amount)"))
-    return (
-        bank.txns.join(broadcast_if_small(highest), ["brid", "txn_amount"])
-        .join(bank.branches, "brid")
-        .selectExpr("branch_name", "txn_amount AS max_txn_amount")
-    )
+    """The largest entry of each branch, with a row for each of several that tie.
+
+    Spark applies the filter on the rank before the shuffle too, so each task passes on only its own largest.
+    """
+    place = "rank() OVER (PARTITION BY brid ORDER BY txn_amount DESC) AS place"
+    highest = bank.txns.selectExpr("brid", "txn_amount", place).where("place = 1")
+    return highest.join(bank.branches, "brid").selectExpr("branch_name", "txn_amount AS max_txn_amount")
 
 
 def branch_performance(bank: Bank, paired: bool = True) -> DataFrame:

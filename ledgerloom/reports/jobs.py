@@ -3,189 +3,221 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.reports import accounts, branches, customers, estimates, ledger, views
-from ledgerloom.sources.locations import open_bank, working_copy
+from ledgerloom.session import job
+from ledgerloom.sources.locations import open_bank, open_for_lookups, working_copy
 from ledgerloom.sources.warehouse import Replace, Warehouse
 
 
+@job
 def inactive_accounts(spark: SparkSession, data_dir: str, status: str = "I") -> DataFrame:
     """List the accounts in one status, by default the inactive ones."""
     return accounts.accounts_in_status(open_bank(spark, data_dir), status)
 
 
+@job
 def account_balance(spark: SparkSession, data_dir: str, acid: int = 101) -> DataFrame:
     """Show who holds an account and what its stored balance is."""
     return accounts.account_balance(open_bank(spark, data_dir), acid)
 
 
+@job
 def search_address(spark: SparkSession, data_dir: str, text: str = "Mumbai", **options) -> DataFrame:
     """Find holders by a piece of their address, in any case."""
     return accounts.search_address(open_bank(spark, data_dir), text, **options)
 
 
+@job
 def account_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all accounts with the names of their home branch and product."""
     return accounts.account_details(open_bank(spark, data_dir))
 
 
+@job
 def branch_customers(spark: SparkSession, data_dir: str, brid: str = "BR1") -> DataFrame:
     """List who transacted at a branch, once per account."""
     return accounts.branch_customers(open_bank(spark, data_dir), brid)
 
 
+@job
 def branch_customer_names(spark: SparkSession, data_dir: str, brid: str = "BR1") -> DataFrame:
     """List who transacted at a branch, once per name."""
     return accounts.branch_customer_names(open_bank(spark, data_dir), brid)
 
 
+@job
 def above_branch_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the balances that exceed the mean of their home branch."""
     return accounts.above_branch_average(open_bank(spark, data_dir))
 
 
+@job
 def balance_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add up the balances held under each product name."""
     return accounts.balance_by_product(open_bank(spark, data_dir))
 
 
+@job
 def frequent_customers(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """List the holders of much-used accounts with their entry counts."""
     return accounts.frequent_customers(open_bank(spark, data_dir), **options)
 
 
+@job
 def ledger_balance_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each stored balance is from what the ledger adds up to."""
     return accounts.ledger_balance_gaps(open_bank(spark, data_dir))
 
 
+@job
 def dormant_accounts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Find open accounts that have long been unused."""
     return accounts.dormant_accounts(open_bank(spark, data_dir), **options)
 
 
+@job
 def accounts_per_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the accounts of every branch name, empty ones included."""
     return branches.accounts_per_branch(open_bank(spark, data_dir))
 
 
+@job
 def deposits_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add up the cash paid in per region."""
     return branches.deposits_by_region(open_bank(spark, data_dir))
 
 
+@job
 def top_branches(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Name the branches with the highest volume."""
     return branches.top_branches(open_bank(spark, data_dir), **options)
 
 
+@job
 def highest_txn_per_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each branch's largest entry, or all that tie for it."""
     return branches.highest_txn_per_branch(open_bank(spark, data_dir))
 
 
+@job
 def branch_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each branch in paired figures, where an entry counts once per home account."""
     return branches.branch_performance(open_bank(spark, data_dir), paired=True)
 
 
+@job
 def branch_performance_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each branch in true totals."""
     return branches.branch_performance(open_bank(spark, data_dir), paired=False)
 
 
+@job
 def branch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produce the management report in paired figures, where accounts and entries multiply."""
     return branches.branch_report(open_bank(spark, data_dir), paired=True)
 
 
+@job
 def branch_report_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produce the management report in true totals."""
     return branches.branch_report(open_bank(spark, data_dir), paired=False)
 
 
+@job
 def rank_branches(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Rank the branches by the volume in their performance summary."""
     return branches.rank_branches(open_bank(spark, data_dir), **options)
 
 
+@job
 def interbranch_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where the accounts of each home branch do their business."""
     return branches.interbranch_flows(open_bank(spark, data_dir))
 
 
+@job
 def report_views(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Publish the two branch summaries as SQL views and select from both.
 
-    The views follow what is posted to the warehouse at `out_dir`. With a `database`, they
-    are also kept in the catalog.
+    The views follow what is posted to the warehouse at `out_dir`. They are kept in the catalog's
+    current database, and with all the tables in `database` if one is named.
     """
-    warehouse = working_copy(spark, data_dir, out_dir)
-    if database:
-        views.publish_lasting_views(warehouse, database)
-    views.publish_views(warehouse.bank())
+    views.publish_views(working_copy(spark, data_dir, out_dir), database)
     return views.views_side_by_side(spark)
 
 
+@job
 def account_history_after(
     spark: SparkSession, data_dir: str, acid: int = 101, after: str = "2025-01-01"
 ) -> DataFrame:
     """List an account's entries since an instant, which itself is left out."""
-    return ledger.account_history_after(open_bank(spark, data_dir), acid, after)
+    return ledger.account_history_after(open_for_lookups(spark, data_dir), acid, after)
 
 
+@job
 def account_history_between(
     spark: SparkSession, data_dir: str, acid: int = 101, start: str = "2019-01-01", end: str = "2019-12-31"
 ) -> DataFrame:
     """List an account's entries between two instants, both included."""
-    return ledger.account_history_between(open_bank(spark, data_dir), acid, start, end)
+    return ledger.account_history_between(open_for_lookups(spark, data_dir), acid, start, end)
 
 
+@job
 def transactions_with_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show who handled each ledger entry."""
     return ledger.transactions_with_users(open_bank(spark, data_dir))
 
 
+@job
 def running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the ledger balance of its account beside every entry."""
     return ledger.running_balance(open_bank(spark, data_dir))
 
 
+@job
 def overdrawn_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """List when, and how deeply, each account's ledger balance was negative."""
     return ledger.overdrawn_spells(open_bank(spark, data_dir))
 
 
+@job
 def monthly_account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produce each account's monthly opening balance, movements and closing balance."""
     return ledger.monthly_account_statements(open_bank(spark, data_dir))
 
 
+@job
 def credit_debit_trend(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Follow the whole bank's credits, debits and net from period to period."""
     return ledger.credit_debit_trend(open_bank(spark, data_dir), **options)
 
 
+@job
 def customer_credit_debit_trend(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Follow each account's credits, debits and net from period to period."""
     return ledger.credit_debit_trend(open_bank(spark, data_dir), by=("acid",), **options)
 
 
+@job
 def peak_periods(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Find the days, or longer periods, with the most entries."""
     return ledger.peak_periods(open_bank(spark, data_dir), **options)
 
 
+@job
 def customer_segments(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Place every account in a balance band and an activity band."""
     return customers.customer_segments(open_bank(spark, data_dir), **options)
 
 
+@job
 def high_value_customers(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Show the accounts with the largest balances and how much they transact."""
     return customers.high_value_customers(open_bank(spark, data_dir), **options)
 
 
+@job
 def build_customer_master(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the tables `customers` and `customer_accounts`, and return the first."""
     bank, warehouse = open_bank(spark, data_dir), Warehouse(spark, out_dir)
@@ -198,21 +230,25 @@ def build_customer_master(spark: SparkSession, data_dir: str, out_dir: str | Non
     return warehouse.read("customers")
 
 
+@job
 def match_similar_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair up accounts whose holders differ only by a typo in name or address."""
     return customers.similar_holders(open_bank(spark, data_dir))
 
 
+@job
 def approx_active_customers(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Estimate the distinct accounts per branch and year, with totals."""
     return estimates.active_customers(open_bank(spark, data_dir), **options)
 
 
+@job
 def approx_amount_percentiles(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Estimate usual and extreme amounts per branch and entry type."""
     return estimates.amount_percentiles(open_bank(spark, data_dir), **options)
 
 
+@job
 def approx_busiest_accounts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Estimate which accounts hold a noticeable share of the ledger."""
     return estimates.busiest_accounts(open_bank(spark, data_dir), **options)

@@ -1,9 +1,15 @@
-"""The branch summaries as named views for SQL users."""
+"""The branch summaries as named views for SQL users.
+
+They are views of the catalog, so every session that shares it can select from them. They hold
+SQL text, not rows. Over a warehouse they select from its own table views, which each of its
+commits brings up to date, so the figures follow every posting.
+"""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.reports.branches import SUMMARY_INPUTS, management_report_sql, performance_sql
-from ledgerloom.sources.bank import Bank, view_name
 from ledgerloom.sources.warehouse import Warehouse
 
 PERFORMANCE_VIEW = "vw_branch_performance"
@@ -11,24 +17,18 @@ MANAGEMENT_VIEW = "branch_level_report"
 DEFINITIONS = {PERFORMANCE_VIEW: performance_sql(), MANAGEMENT_VIEW: management_report_sql()}
 
 
-def publish_views(bank: Bank) -> None:
-    """Create or replace both views in the session.
-
-    They hold SQL text, not rows, and select from the `bank_<table>` views. A warehouse
-    repoints those whenever it commits, so the figures follow every posting.
-    """
-    bank.expose(*SUMMARY_INPUTS)
-    inputs = {name: view_name(name) for name in SUMMARY_INPUTS}
-    for view, sql in DEFINITIONS.items():
-        bank.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {sql.format(**inputs)}")
+def publish_views(warehouse: Warehouse, database: str | None = None, views: Iterable[str] = tuple(DEFINITIONS)) -> None:
+    """Create or replace `views` over a warehouse. A `database` gets them too, beside all the tables."""
+    if database:
+        warehouse.register(database)
+    create_views(warehouse.spark, warehouse.expose(*SUMMARY_INPUTS), database, views)
 
 
-def publish_lasting_views(warehouse: Warehouse, database: str) -> None:
-    """Create or replace both views in a catalog database, beside the warehouse's tables, for all sessions."""
-    warehouse.register(database)
-    inputs = {name: f"`{database}`.{name}" for name in SUMMARY_INPUTS}
-    for view, sql in DEFINITIONS.items():
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{view} AS {sql.format(**inputs)}")
+def create_views(spark: SparkSession, inputs: dict[str, str], database: str | None, views: Iterable[str]) -> None:
+    """Create or replace `views` in the current database and in `database`. `inputs` names each table in SQL."""
+    for view in views:
+        for name in [view, f"`{database}`.{view}"] if database else [view]:
+            spark.sql(f"CREATE OR REPLACE VIEW {name} AS {DEFINITIONS[view].format(**inputs)}")
 
 
 def views_side_by_side(spark: SparkSession) -> DataFrame:

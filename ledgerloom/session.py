@@ -4,6 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import wraps
+from typing import Concatenate
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -64,6 +66,16 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def job[**P, R](function: Callable[Concatenate[SparkSession, P], R]) -> Callable[Concatenate[SparkSession, P], R]:
+    """Mark an entry point, which applies the defaults to its session first. Nothing else in the library does."""
+
+    @wraps(function)
+    def with_defaults(spark: SparkSession, *args: P.args, **kwargs: P.kwargs) -> R:
+        return function(apply_defaults(spark), *args, **kwargs)
+
+    return with_defaults
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks a shuffle starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

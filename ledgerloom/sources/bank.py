@@ -7,11 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import LOOSE_COLLATION
-from ledgerloom.schema import STORED_TABLES, TABLES
-from ledgerloom.session import apply_defaults
-
-# Session setting: the location of the bank that the session's SQL views show.
-EXPOSED_LOCATION = "spark.ledgerloom.exposedLocation"
+from ledgerloom.schema import TABLES
 
 # The names that reports group by.
 NAMES = {"products": "product_name", "regions": "region_name", "branches": "branch_name", "accounts": "name"}
@@ -22,27 +18,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def view_name(table: str) -> str:
-    """The name under which SQL users find a stored table."""
-    return f"bank_{table}"
-
-
 class Bank:
     """Tables by name, as in `bank.txns` or `bank["txns"]`. Each is opened on first use."""
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame], location: str = ""):
-        self.spark = apply_defaults(spark)
-        self.location = location
+    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
+        self.spark = spark
         self._open_table = cache(open_table)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "Bank":
         """Read `<table>.parquet` from a folder, each with its declared schema."""
-        return cls(
-            spark,
-            lambda name: spark.read.schema(TABLES[name].ddl).parquet(table_path(data_dir, name)),
-            str(data_dir),
-        )
+        return cls(spark, lambda name: spark.read.schema(TABLES[name].ddl).parquet(table_path(data_dir, name)))
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **tables: DataFrame) -> "Bank":
@@ -58,12 +44,6 @@ class Bank:
         loose = {table: self[table].withColumn(name, F.collate(name, LOOSE_COLLATION)) for table, name in NAMES.items()}
         return self.with_tables(**loose)
 
-    def expose(self, *names: str) -> None:
-        """Show the named stored tables, by default all, to the session's SQL as `bank_<table>`."""
-        for name in names or [table.name for table in STORED_TABLES]:
-            self[name].createOrReplaceTempView(view_name(name))
-        self.spark.conf.set(EXPOSED_LOCATION, self.location)
-
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
 

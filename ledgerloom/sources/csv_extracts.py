@@ -4,6 +4,8 @@ The dialect is RFC 4180 in UTF-8 with a header and `\\n` line ends. Null is an e
 and empty text is `""`. Spaces are data, and times carry no zone.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from ledgerloom.functions import named
@@ -11,7 +13,7 @@ from ledgerloom.schema import STORED_TABLES, TEXT, Table
 from ledgerloom.session import concurrently
 from ledgerloom.sources.bank import Bank
 from ledgerloom.sources.files import Folder
-from ledgerloom.sources.warehouse import Append, Change, Replace, Warehouse
+from ledgerloom.sources.warehouse import Change, Replace, Warehouse
 
 UNREADABLE_RECORDS = "unreadable_records"
 
@@ -68,7 +70,7 @@ def read_extract(spark: SparkSession, table: Table, folder: str) -> DataFrame:
 def load_extracts(warehouse: Warehouse, folder: str) -> dict[str, int]:
     """Load the six tables in one commit and return how many records of each were unreadable.
 
-    Those records go to the table `unreadable_records`. They are counted while the good
+    Those records replace the table `unreadable_records`. They are counted while the good
     ones are written, so a clean extract is parsed only once.
     """
     extracts = {table.name: read_extract(warehouse.spark, table, folder) for table in STORED_TABLES}
@@ -79,8 +81,9 @@ def load_extracts(warehouse: Warehouse, folder: str) -> dict[str, int]:
         changes.append(Replace(name, counted.where("_unreadable IS NULL").drop("_unreadable")))
     changes = warehouse.stage(changes)
     unreadable = {name: counter.get["unreadable"] for name, counter in counters.items()}
-    reports = [Append(UNREADABLE_RECORDS, _unreadable(name, extracts[name])) for name in extracts if unreadable[name]]
-    warehouse.commit(changes + reports)
+    none = warehouse.spark.createDataFrame([], "table_name string, record string, readable string").limit(0)
+    reports = (_unreadable(name, extracts[name]) for name in extracts if unreadable[name])
+    warehouse.commit([*changes, Replace(UNREADABLE_RECORDS, reduce(DataFrame.union, reports, none))])
     return unreadable
 
 

@@ -21,6 +21,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._fs.getContentSummary(self._new_path(self.path)).getLength()
+
     def subfolders(self, name: str) -> list[str]:
         entries = self._fs.listStatus(self._child(name))
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions import named
 from ledgerloom.schema import TXNS
-from ledgerloom.session import concurrently, output_folder
+from ledgerloom.session import concurrently, job, output_folder
 from ledgerloom.sources import csv_extracts, layouts
 from ledgerloom.sources.bank import table_path
 from ledgerloom.sources.locations import open_bank
@@ -15,11 +15,13 @@ from ledgerloom.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
+@job
 def ledger_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every ledger entry."""
     return open_bank(spark, data_dir).txns
 
 
+@job
 def clustered_layout(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files: int | None = None
 ) -> DataFrame:
@@ -28,6 +30,7 @@ def clustered_layout(
     return layouts.write_clustered(open_bank(spark, data_dir).txns, path, files).select(TXNS.columns)
 
 
+@job
 def partitioned_layout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Copy the ledger split by entry type and the branches by region; return the entries with their region."""
     bank, folder = open_bank(spark, data_dir), output_folder(spark, out_dir)
@@ -40,6 +43,7 @@ def partitioned_layout(spark: SparkSession, data_dir: str, out_dir: str | None =
     return txns.join(branches, "brid", "left").select(*TXNS.columns, "rid")
 
 
+@job
 def load_csv_extracts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Move the stored tables into a warehouse by way of CSV; return the accounts with control totals.
 

@@ -5,11 +5,18 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.clock import instant
+from ledgerloom.sources.files import Folder
 
 # Parquet statistics skip by dates but not by zoneless times, so the clustered ledger has both.
 DATE_COLUMN = "txn_date"
 
+# The clustered ledger's name in a warehouse, and the empty file that marks its folder anywhere.
+CLUSTERED_TXNS = "clustered_txns"
+CLUSTERED_MARKER = "_CLUSTERED"
+
 MAX_FILE_ROWS = 10_000_000
+# A lookup skips whole pages within a file, so small ones bring it close to the rows it wants.
+MAX_PAGE_ROWS = 1000
 
 
 def cluster_by_account(txns: DataFrame, files: int | None = None) -> DataFrame:
@@ -33,7 +40,9 @@ def skip_other_dates(txns: DataFrame, start: str | date | datetime, end: str | d
 def write_clustered(txns: DataFrame, path: str, files: int | None = None) -> DataFrame:
     """Write the clustered ledger to a new folder and read it back."""
     clustered = cluster_by_account(txns, files)
-    clustered.write.option("maxRecordsPerFile", MAX_FILE_ROWS).parquet(path)
+    limits = {"maxRecordsPerFile": MAX_FILE_ROWS, "parquet.page.row.count.limit": MAX_PAGE_ROWS}
+    clustered.write.options(**limits).parquet(path)
+    Folder(txns.sparkSession, path).create_text(CLUSTERED_MARKER, "")
     return txns.sparkSession.read.schema(clustered.schema).parquet(path)
 
 

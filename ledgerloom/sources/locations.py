@@ -1,10 +1,13 @@
 """Turning the locations that a job is given into tables to read and a warehouse to write."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
-from ledgerloom.schema import STORED_TABLES
+from ledgerloom.schema import STORED_TABLES, TXNS
 from ledgerloom.sources.bank import Bank, table_path
 from ledgerloom.sources.files import Folder
+from ledgerloom.sources.layouts import CLUSTERED_MARKER, CLUSTERED_TXNS, DATE_COLUMN
 from ledgerloom.sources.warehouse import MANIFESTS, Files, Warehouse
 
 
@@ -15,6 +18,27 @@ def open_bank(spark: SparkSession, location: str) -> Bank:
     return Bank.from_folder(spark, location)
 
 
+def open_for_lookups(spark: SparkSession, location: str) -> Bank:
+    """Like `open_bank`, but the ledger is its clustered copy, date column included, if there is a current one."""
+    if Folder(spark, location).has(MANIFESTS):
+        warehouse = Warehouse(spark, location)
+        if CLUSTERED_TXNS in warehouse and warehouse.changed_in(CLUSTERED_TXNS) >= warehouse.changed_in(TXNS.name):
+            return warehouse.bank().with_tables(txns=warehouse.read(CLUSTERED_TXNS))
+        return warehouse.bank()
+    bank, path = Bank.from_folder(spark, location), table_path(location, TXNS.name)
+    if Folder(spark, path).has(CLUSTERED_MARKER):
+        return bank.with_tables(txns=spark.read.schema(f"{TXNS.ddl}, {DATE_COLUMN} date").parquet(path))
+    return bank
+
+
+def names_in_sql(spark: SparkSession, location: str, tables: Sequence[str]) -> dict[str, str]:
+    """What to write after FROM to select the current rows of each of a bank's `tables`."""
+    folder = Folder(spark, location)
+    if folder.has(MANIFESTS):
+        return Warehouse(spark, location).expose(*tables)
+    return {table: f"parquet.`{table_path(folder.path, table)}`" for table in tables}
+
+
 def working_copy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Warehouse:
     """The warehouse at `out_dir`, started from the stored tables of `data_dir` if it lacks them.
 

@@ -10,6 +10,7 @@ any marks that record its own progress.
 """
 
 import copy
+import hashlib
 import json
 import uuid
 from collections.abc import Callable, Sequence
@@ -18,18 +19,24 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.schema import STORED_TABLES, Table
-from ledgerloom.session import apply_defaults, concurrently, output_folder
-from ledgerloom.sources.bank import EXPOSED_LOCATION, Bank
+from ledgerloom.schema import Table
+from ledgerloom.session import concurrently, output_folder
+from ledgerloom.sources.bank import Bank
 from ledgerloom.sources.files import Folder
 
 MANIFESTS = "_manifests"
 DATABASE = "catalog_database"
+EXPOSED = "exposed_tables"
 
 # Session setting: a table with this many upserts pending is rewritten, which keeps reading it cheap.
 MAX_PENDING_UPSERTS_SETTING = "spark.ledgerloom.maxPendingUpserts"
 MAX_PENDING_UPSERTS = 100
 
+# Session setting: beyond this many folders, a table's smaller ones are rewritten as one.
+MAX_FOLDERS_SETTING = "spark.ledgerloom.maxFolders"
+MAX_FOLDERS = 32
+FOLDED_FILE_BYTES = 128 << 20
+
 
 @dataclass(frozen=True)
 class Replace:
@@ -92,7 +99,7 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, version: int | None = None):
-        self.spark = apply_defaults(spark)
+        self.spark = spark
         self.folder = Folder(spark, output_folder(spark, root))
         self.root = self.folder.path
         self.version = self._latest_version() if version is None else version
@@ -116,7 +123,7 @@ class Warehouse:
 
     def bank(self) -> Bank:
         """The tables as they are now; later commits do not affect the result."""
-        return Bank(self.spark, copy.copy(self).read, self.root)
+        return Bank(self.spark, copy.copy(self).read)
 
     def read(self, table: str, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The rows of a table.
@@ -137,6 +144,10 @@ class Warehouse:
         parts = [(path, ()) for path in entry["folders"]] + [(path, tuple(entry["keys"])) for path in entry["upserts"]]
         return [Files(table, path, entry["schema"], number == 0, keys) for number, (path, keys) in enumerate(parts)]
 
+    def new_folder(self, table: str) -> str:
+        """An unused path for rows that the next commit can take in as `Files`."""
+        return f"{self.root}/{table}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
+
     def commit(self, changes: Sequence[Change]) -> None:
         """Write the changes and make them visible at once. `FileExistsError` if another writer was first."""
         if not changes:
@@ -147,6 +158,9 @@ class Warehouse:
                 manifest["marks"][change.name] = change.value
             else:
                 _enter_files(manifest["tables"], change, version)
+        most = int(self.spark.conf.get(MAX_FOLDERS_SETTING, str(MAX_FOLDERS)))
+        crowded = [(table, entry) for table, entry in manifest["tables"].items() if len(entry["folders"]) > most]
+        concurrently(self.spark, lambda item: self._fold(*item), crowded)
         self.folder.create_text(_manifest_name(version), json.dumps(manifest, indent=1))
         self.version, self._manifest = version, manifest
         self._repoint_views([table for table in self.tables if self.changed_in(table) == version])
@@ -160,6 +174,18 @@ class Warehouse:
         self.commit([Mark(DATABASE, database)])
         self._repoint_views(self.tables)
 
+    def expose(self, *tables: str) -> dict[str, str]:
+        """Show `tables` as views in the catalog's default database, and return the views' names.
+
+        The names are this warehouse's own, and every later commit keeps the views current.
+        """
+        suffix = hashlib.sha256(self.root.encode()).hexdigest()[:12]
+        views, exposed = {table: f"default.bank_{table}_{suffix}" for table in tables}, self.mark(EXPOSED, {})
+        if views.keys() - exposed.keys():
+            self.commit([Mark(EXPOSED, exposed | views)])
+        concurrently(self.spark, lambda table: self._create_view(views[table], table), tables)
+        return views
+
     def stage(self, changes: Sequence[Change]) -> list[Files | Mark]:
         """Write the changes' rows side by side. They stay invisible until the result is committed."""
         return [part for parts in concurrently(self.spark, self._stage, changes) for part in parts]
@@ -170,13 +196,13 @@ class Warehouse:
         if isinstance(change, Upsert):
             return [self._stage_upsert(change)]
         path, replaces = self._write(change.table, change.rows), isinstance(change, Replace)
-        staged = [Files(change.table, path, _ddl(change.rows), replaces)]
+        staged = [Files(change.table, path, ddl_of(change.rows), replaces)]
         if change.also:
             staged.append(Files(change.also.name, path, change.also.ddl, replaces))
         return staged
 
     def _stage_upsert(self, upsert: Upsert) -> Files:
-        table, schema = upsert.table, _ddl(upsert.rows)
+        table, schema = upsert.table, ddl_of(upsert.rows)
         if table not in self:
             return Files(table, self._write(table, upsert.rows.where(f"NOT ({upsert.removed})")), schema)
         pending = len(self._manifest["tables"][table]["upserts"])
@@ -186,19 +212,28 @@ class Warehouse:
         return Files(table, self._write(table, rows), schema, replaces=False, upsert_keys=upsert.keys)
 
     def _write(self, table: str, rows: DataFrame) -> str:
-        path = f"{self.root}/{table}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
+        path = self.new_folder(table)
         rows.write.parquet(path)
         return path
 
+    def _fold(self, table: str, entry: dict) -> None:
+        """Rewrite the smaller half of a table's folders as one. Large ones are thus seldom copied again."""
+        sizes = {path: Folder(self.spark, path).size() for path in entry["folders"]}
+        small = sorted(sizes, key=sizes.get)[: len(sizes) // 2 + 1]
+        files = sum(sizes[path] for path in small) // FOLDED_FILE_BYTES + 1
+        folded = self._write(table, self._scan(entry["schema"], small).coalesce(files))
+        entry["folders"] = [*(path for path in entry["folders"] if path not in small), folded]
+
     def _repoint_views(self, tables: list[str]) -> None:
-        stored = [table.name for table in STORED_TABLES if table.name in tables]
-        if stored and self.spark.conf.get(EXPOSED_LOCATION, None) == self.root:
-            self.bank().expose(*stored)
+        views = [(view, table) for table, view in self.mark(EXPOSED, {}).items() if table in tables]
         if database := self.mark(DATABASE):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_database'")
-            for table in tables:
-                select = _select_sql(self._manifest["tables"][table], self.read(table).columns)
-                self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{table} AS {select}")
+            views += [(f"`{database}`.{table}", table) for table in tables]
+        concurrently(self.spark, lambda item: self._create_view(*item), views)
+
+    def _create_view(self, view: str, table: str) -> None:
+        select = _select_sql(self._manifest["tables"][table], self.read(table).columns)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {select}")
 
     def _scan(self, schema: str, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders)
@@ -218,7 +253,8 @@ def _manifest_name(version: int) -> str:
     return f"{MANIFESTS}/{version:010d}.json"
 
 
-def _ddl(rows: DataFrame) -> str:
+def ddl_of(rows: DataFrame) -> str:
+    """The schema of `rows` as a manifest states it."""
     return ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes)
 
 

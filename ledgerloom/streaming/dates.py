@@ -1,6 +1,6 @@
 """Reading only those dates of a long history that a batch can affect."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -8,13 +8,19 @@ from ledgerloom.functions import named
 from ledgerloom.functions.clock import interval
 
 
-def dated_near(column: str, batch: DataFrame, time: str, before: timedelta, after: timedelta) -> str:
-    """The condition that the date `column` is within reach of a `time` in the batch.
-
-    It lists the dates, so that Parquet can skip the others. The calendar bounds the list.
-    """
+def dates_near(batch: DataFrame, time: str, before: timedelta, after: timedelta) -> list[date]:
+    """The dates within reach of a `time` in the batch, in order. The calendar bounds the list."""
     reach = f"explode(sequence(to_date(earliest - {interval(before)}), to_date(latest + {interval(after)})))"
     days = batch.selectExpr(f"to_date({time}) AS day", f"{time} AS time").groupBy("day")
     spans = days.agg(*named(earliest="min(time)", latest="max(time)"))
-    dates = sorted({date for (date,) in spans.selectExpr(reach).collect()})
-    return f"{column} IN ({', '.join(f"DATE '{date}'" for date in dates)})" if dates else "false"
+    return sorted({day for (day,) in spans.selectExpr(reach).collect()})
+
+
+def dated(column: str, dates: list[date]) -> str:
+    """The condition that `column` is one of the `dates`. It lists them, so that Parquet can skip the others."""
+    return f"{column} IN ({', '.join(f"DATE '{day}'" for day in dates)})" if dates else "false"
+
+
+def dated_near(column: str, batch: DataFrame, time: str, before: timedelta, after: timedelta) -> str:
+    """The condition that the date `column` is within reach of a `time` in the batch."""
+    return dated(column, dates_near(batch, time, before, after))

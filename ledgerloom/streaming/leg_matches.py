@@ -1,7 +1,8 @@
 """Pairing the withdrawal and the deposit of a transfer, which the ledger does not link.
 
 A leg may arrive any time after its partner. Rather than hold the whole ledger in a
-stream-stream join, past legs are stored in date order and a batch reads only its own dates.
+stream-stream join, past legs are stored in a table per month, in date order. A batch lists and
+opens only the months of its own dates, so its cost does not grow with the history.
 """
 
 import math
@@ -11,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.clock import interval, time_slot
-from ledgerloom.sources.warehouse import Append, Change, Warehouse
-from ledgerloom.streaming.dates import dated_near
+from ledgerloom.sources.files import Folder
+from ledgerloom.sources.warehouse import Append, Change, Files, Warehouse, ddl_of
+from ledgerloom.streaming.dates import dated, dates_near
 from ledgerloom.streaming.sinks import commit_batches
 
 LEG_MATCHES = "leg_matches"
@@ -52,11 +54,29 @@ def track_leg_matches(
     )
 
     def changes(batch: DataFrame) -> list[Change]:
-        if PAST_LEGS in warehouse:
-            past = warehouse.read(PAST_LEGS).where(dated_near("txn_date", batch, "dot", within, within))
+        dates = dates_near(batch, "dot", within, within)
+        tables = sorted({_month_table(100 * day.year + day.month) for day in dates})
+        folders = [files.path for table in tables if table in warehouse for files in warehouse.files_of(table)]
+        if folders:
+            past = warehouse.spark.read.schema(batch.schema).parquet(*folders).where(dated("txn_date", dates))
             pairs = match_legs(batch, batch.union(past), within).union(match_legs(past, batch, within))
         else:
             pairs = match_legs(batch, batch, within)
-        return [Append(LEG_MATCHES, pairs), Append(PAST_LEGS, batch.sortWithinPartitions("txn_date"))]
+        return [Append(LEG_MATCHES, pairs), *_file_by_month(warehouse, batch)]
 
     return commit_batches(legs, warehouse, LEG_MATCHES, changes, every)
+
+
+def _file_by_month(warehouse: Warehouse, legs: DataFrame) -> list[Files]:
+    """Write `legs` in one go, as an addition to the table of each of their months."""
+    folder = Folder(warehouse.spark, warehouse.new_folder(PAST_LEGS))
+    by_month = legs.selectExpr("*", "100 * year(txn_date) + month(txn_date) AS month").hint("rebalance", "month")
+    by_month.sortWithinPartitions("month", "txn_date").write.partitionBy("month").parquet(folder.path)
+    return [
+        Files(_month_table(name.removeprefix("month=")), f"{folder.path}/{name}", ddl_of(legs), replaces=False)
+        for name in folder.subfolders("")
+    ]
+
+
+def _month_table(month: int | str) -> str:
+    return f"{PAST_LEGS}_{month}"

@@ -5,11 +5,14 @@ from pathlib import Path
 import pytest
 
 from ledgerloom import Warehouse
+from ledgerloom.plans import jobs as plans
 from ledgerloom.postings import balances, entries, jobs
 from ledgerloom.postings.transfers import TRANSFER_OUTCOMES, Posting
 from ledgerloom.quality.feeds import InvalidRows
 from ledgerloom.reports.jobs import report_views
+from ledgerloom.reports.views import views_side_by_side
 from ledgerloom.sources.warehouse import Append
+from ledgerloom.streaming.jobs import stream_guarded_transfers
 from tests.builders import account, delta, entry, frame, make_warehouse, request, sent_entry, write_folder
 from tests.comparing import rows_of
 
@@ -112,3 +115,36 @@ def test_published_views_follow_a_posting(spark, tmp_path):
     assert volumes() == {None}
     jobs.post_transfers(spark, folder, tmp_path / "out")
     assert volumes() == {40}
+
+
+def test_views_stay_current_across_other_jobs_and_show_in_a_second_session(spark, tmp_path):
+    folder = write_folder(tmp_path / "in", accounts=[account(1), account(2)], transfer_requests=[request(1, 1, 2, 10)])
+    for job in (report_views, plans.run_fraud_case_study, jobs.post_transfers):
+        job(spark, folder, tmp_path / "out")
+    for session in (spark, spark.newSession()):
+        harbour = views_side_by_side(session).where("branch_name = 'Harbour'")
+        figures = rows_of(harbour, "total_transactions", "total_volume", "total_txn_count", "total_txn_volume")
+        assert figures == [(4, 40, 4, 40)]
+
+
+def test_a_posting_to_another_warehouse_leaves_the_views_alone(spark, tmp_path):
+    folder = write_folder(tmp_path / "in", accounts=[account(1), account(2)], transfer_requests=[request(1, 1, 2, 10)])
+    for out_dir in ("earlier", "later"):
+        report_views(spark, folder, tmp_path / out_dir)
+    jobs.post_transfers(spark, folder, tmp_path / "earlier")
+    assert set(rows_of(views_side_by_side(spark), "total_transactions")) == {(0,)}
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.post_transfers, jobs.post_transfers_guarded, plans.resume_transfer_posting, stream_guarded_transfers]
+)
+def test_a_request_without_a_time_or_a_number_is_invalid_once(spark, tmp_path, job):
+    requests = [request(1, 1, 2, 5, requested_at=None), request(None, 1, 2, 6), request(3, 1, 2, 7)]
+    folder = write_folder(tmp_path / "in", accounts=[account(1, 100), account(2)], transfer_requests=requests)
+    for _ in range(2):
+        job(spark, folder, tmp_path / "out")
+    warehouse = Warehouse(spark, tmp_path / "out")
+    outcomes = rows_of(warehouse.read(TRANSFER_OUTCOMES), "amount", "outcome", "reason")
+    assert outcomes == [(5, "invalid", "requested_at"), (6, "invalid", "seq"), (7, "posted", None)]
+    assert rows_of(warehouse.read("txns").selectExpr("txn_amount", "dot IS NULL")) == [(7, False)] * 2
+    assert rows_of(warehouse.read("accounts"), "acid", "cbalance") == [(1, 93), (2, 7)]

@@ -8,7 +8,7 @@ import pytest
 from ledgerloom import Warehouse, open_bank, schema
 from ledgerloom.functions.text import parse
 from ledgerloom.quality import jobs, violations
-from tests.builders import DIMENSIONS, account, entry, make_bank, sent_account, write_folder
+from tests.builders import DIMENSIONS, account, entry, make_bank, sent_account, sent_entry, write_folder
 from tests.comparing import rows_of
 
 READABLE = {
@@ -79,3 +79,19 @@ def test_each_kind_of_fault_in_the_stored_tables_is_found(spark):
         ("txns", "foreign_key", "acid", "2"),
         ("txns", "not_null", "tno", None),
     ]
+
+
+def test_a_feed_must_have_its_own_number_and_time(spark):
+    bank = make_bank(spark, account_feed=[sent_account(None, 1)], txn_feed=[sent_entry(7, 1, sent_at=None)])
+    assert rows_of(violations.not_null_violations(bank)) == [
+        ("account_feed", "not_null", "feed_no", None),
+        ("txn_feed", "not_null", "sent_at", "7"),
+    ]
+
+
+def test_a_feed_is_blamed_only_for_keys_that_it_holds(spark):
+    bank = make_bank(spark, accounts=[account(1), account(1), account(2)], account_feed=2 * [sent_account(5, 2)])
+    assert rows_of(violations.primary_key_violations(bank), "table_name", "row_key", "occurrences") == [
+        ("account_feed", "2", 2),
+        ("accounts", "1", 2),
+    ]

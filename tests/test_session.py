@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from ledgerloom import catalog, cli, session
+from ledgerloom import Warehouse, catalog, cli, open_bank, session
 from tests.comparing import rows_of
 
 
@@ -30,6 +30,15 @@ def test_defaults_leave_the_users_settings_alone(spark, configure):
     assert session.apply_defaults(spark).conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
 
 
+def test_only_a_job_applies_the_defaults(spark, small_dir, tmp_path):
+    fresh, setting = spark.newSession(), "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    open_bank(fresh, small_dir)
+    Warehouse(fresh, tmp_path)
+    assert fresh.conf.get(setting, None) is None
+    catalog.jobs()["ledger_scan"](fresh, small_dir)
+    assert fresh.conf.get(setting, None) == "true"
+
+
 def test_the_command_line_lists_every_job(capsys):
     cli.main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(catalog.jobs())

@@ -5,10 +5,10 @@ import pytest
 from ledgerloom import Bank, catalog
 from ledgerloom.fraud import audits, screens
 from ledgerloom.operators import joins
-from ledgerloom.operators.timeline import Running, Timeline, number_in_order
+from ledgerloom.operators.timeline import MIN_SLICE_ROWS_SETTING, Running, Timeline, number_in_order
 from ledgerloom.reports import ledger
 from tests.comparing import rows_of
-from tests.plan_facts import executed_plan, largest_share
+from tests.plan_facts import executed_plan, largest_share, planning_seconds, scans_of
 
 ROWS = 30_000
 
@@ -23,8 +23,8 @@ def small_tasks(as_if_large, configure):
     )
 
 
-def skewed_bank(spark, busy_time: str = "id") -> Bank:
-    txns = spark.range(ROWS, numPartitions=8).selectExpr(
+def skewed_bank(spark, busy_time: str = "id", rows: int = ROWS) -> Bank:
+    txns = spark.range(rows, numPartitions=8).selectExpr(
         "xxhash64(id) AS tno",
         f"TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, 0, int(if(id % 3 = 0, {busy_time}, id))) AS dot",
         "if(id % 3 = 0, 101, 1000 + id % 2000) AS acid",
@@ -51,6 +51,27 @@ def test_numbering_is_spread_and_has_no_gaps(spark):
     assert rows_of(numbered) == [(n * n, n + 1) for n in range(ROWS)]
 
 
+@pytest.mark.parametrize(
+    "report",
+    [lambda bank: number_in_order(bank.txns, "tno", "n", 3 * ROWS), ledger.running_balance, ledger.overdrawn_spells],
+    ids=["numbering", "running balance", "overdrawn spells"],
+)
+def test_tens_of_thousands_of_cuts_are_planned_in_seconds(spark, configure, report):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": 20_000,
+            "spark.sql.adaptive.coalescePartitions.enabled": True,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m",
+            MIN_SLICE_ROWS_SETTING: 1,
+        }
+    )
+    bank = skewed_bank(spark, rows=3 * ROWS)
+    result = report(bank)
+    # Every row of the busy account is a cut point, so the binary search over them starts with this step.
+    assert "+ 16384" in result._jdf.queryExecution().analyzed().toString()
+    assert planning_seconds(result) < 10
+
+
 def test_sliced_measures_equal_plain_windows(spark):
     rows = spark.range(600).selectExpr(
         "id", "least(id % 9, 3) AS key", "id % 40 * (id % 2) AS at", "hash(id) % 50 AS x"
@@ -83,3 +104,13 @@ def test_jobs_that_invite_a_cross_join_do_without(spark, small_dir, name):
     plan = executed_plan(catalog.jobs()[name](spark, small_dir))
     assert "Cartesian" not in plan
     assert "NestedLoop" not in plan
+
+
+@pytest.mark.parametrize("name", ["foreign_key_violations", "highest_txn_per_branch", "branch_report"])
+def test_the_ledger_is_scanned_once(spark, small_dir, name):
+    assert scans_of(catalog.jobs()[name](spark, small_dir), "txns") == 1
+
+
+def test_the_largest_entries_are_picked_before_the_shuffle(spark, small_dir):
+    plan = executed_plan(catalog.jobs()["highest_txn_per_branch"](spark, small_dir))
+    assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())

@@ -1,16 +1,18 @@
 """Warehouse commits, file layouts and CSV extracts."""
 
+from datetime import datetime, timedelta
 from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerloom import Bank, Warehouse, open_bank, schema, working_copy
-from ledgerloom.reports.ledger import account_history_between
-from ledgerloom.sources import csv_extracts, layouts
-from ledgerloom.sources.warehouse import MAX_PENDING_UPSERTS_SETTING, Append, Mark, Replace, Upsert
-from tests.builders import account, make_bank, make_warehouse
+from ledgerloom import Warehouse, open_bank, schema, working_copy
+from ledgerloom.plans.jobs import run_bank_end_to_end
+from ledgerloom.reports.jobs import account_history_after, account_history_between
+from ledgerloom.sources import csv_extracts, jobs, layouts
+from ledgerloom.sources.warehouse import MAX_FOLDERS_SETTING, MAX_PENDING_UPSERTS_SETTING, Append, Mark, Replace, Upsert
+from tests.builders import account, entry, frame, make_bank, make_warehouse, write_folder
 from tests.comparing import rows_of
 from tests.plan_facts import scan_metric
 
@@ -71,17 +73,43 @@ def test_a_working_copy_of_a_warehouse_goes_its_own_way(spark, tmp_path):
     assert rows_of(open_bank(spark, original.root).accounts, "acid") == [(2,), (3,)]
 
 
-def test_a_clustered_ledger_has_ordered_files_that_lookups_skip(spark, medium_dir, tmp_path):
-    plain = open_bank(spark, medium_dir)
-    clustered = Bank.from_frames(spark, txns=layouts.write_clustered(plain.txns, str(tmp_path / "txns"), files=40))
-    files = [pq.read_table(path, columns=["acid", "dot"]).to_pylist() for path in sorted(tmp_path.glob("txns/part-*"))]
-    keys = [(row["acid"], row["dot"]) for rows in files for row in rows]
+def test_appended_folders_are_folded_without_copying_the_large_one(spark, configure, tmp_path):
+    configure({MAX_FOLDERS_SETTING: 4})
+    warehouse = Warehouse(spark, tmp_path)
+    warehouse.commit([Append("t", spark.range(100, 20_000))])
+    (large,) = warehouse.files_of("t")
+    for number in range(10):
+        warehouse.commit([Append("t", spark.range(number, number + 1, numPartitions=1))])
+        assert len(warehouse.files_of("t")) <= 4
+    assert warehouse.files_of("t")[0] == large
+    assert rows_of(warehouse.read("t")) == [(number,) for number in (*range(10), *range(100, 20_000))]
+
+
+def test_a_clustered_ledger_has_ordered_files_and_the_usual_columns(spark, medium_dir, tmp_path):
+    jobs.clustered_layout(spark, medium_dir, tmp_path, files=40)
+    paths = sorted(tmp_path.glob("txns.parquet/part-*"))
+    keys = [(row["acid"], row["dot"]) for path in paths for row in pq.read_table(path).to_pylist()]
+    assert len(paths) == 40
     assert keys == sorted(keys)
+    assert jobs.ledger_scan(spark, tmp_path).columns == schema.TXNS.columns
+
+
+@pytest.mark.parametrize("cluster", [jobs.clustered_layout, run_bank_end_to_end])
+def test_history_jobs_skip_most_of_an_account_in_a_clustered_ledger(spark, tmp_path, cluster):
+    start = datetime(2015, 7, 1)
+    txns = [entry(n, 101, "CD", 1, start + timedelta(hours=n * 7919 % 87_600)) for n in range(30_000)]
+    folder = write_folder(tmp_path / "in", accounts=[account(101)], txns=txns)
+    cluster(spark, folder, tmp_path / "out")
+    for lookup in (account_history_between, account_history_after):
+        assert rows_of(lookup(spark, tmp_path / "out")) == rows_of(lookup(spark, folder))
+        assert 0 < scan_metric(lookup(spark, tmp_path / "out"), "numOutputRows") < len(txns) / 5
+
 
-    lookup = (101, "2019-01-01", "2019-12-31")
-    assert rows_of(account_history_between(clustered, *lookup)) == rows_of(account_history_between(plain, *lookup))
-    rows_of_the_account = sum(acid == 101 for acid, _ in keys)
-    assert scan_metric(account_history_between(clustered, *lookup), "numOutputRows") < rows_of_the_account
+def test_a_clustered_copy_that_the_ledger_has_outgrown_is_not_used(spark, tmp_path):
+    warehouse = make_warehouse(spark, tmp_path, txns=[entry(1, 101, "CD", 1)])
+    warehouse.commit([Replace(layouts.CLUSTERED_TXNS, layouts.cluster_by_account(warehouse.read("txns")))])
+    warehouse.commit([Append("txns", frame(spark, "txns", [entry(2, 101, "CD", 1)]))])
+    assert rows_of(account_history_between(spark, warehouse.root), "tno") == [(1,), (2,)]
 
 
 def test_a_filter_on_a_partitioned_table_reads_one_folder(spark, small_dir, tmp_path):
@@ -107,7 +135,8 @@ def test_all_tables_survive_csv_and_unreadable_records_are_reported(spark, awkwa
     csv_extracts.write_extracts(bank, str(tmp_path))
     # Records corrupted on purpose for this test.
     Path(tmp_path, "regions.csv", "broken.csv").write_text("rid,region_name\nseven,Hills\n8\n9,Plain,extra\n")
-    assert csv_extracts.load_extracts(warehouse, str(tmp_path))["regions"] == 3
+    for _ in range(2):
+        assert csv_extracts.load_extracts(warehouse, str(tmp_path))["regions"] == 3
     reported = rows_of(warehouse.read(csv_extracts.UNREADABLE_RECORDS), "record")
     assert [record.strip() for (record,) in reported] == ["8", "9,Plain,extra", "seven,Hills"]
     for table in schema.STORED_TABLES:
