@@ -3,12 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.session import apply_defaults
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A job's input `<name>.parquet`. As the job starts here, the session also gets its default settings."""
-    return apply_defaults(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    """The table `<name>.parquet` of a data folder."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def valid_text(column: str) -> Column:

@@ -86,12 +86,15 @@ def main_text(html: str) -> str:
 
 
 class _ScoredPage:
-    """A page without its clutter, and the text, links and points under each of its elements."""
+    """A page without its clutter, and the text, links and points under each of its elements.
+
+    `own_points` are those of the paragraphs directly in an element, or in what it merely wraps.
+    """
 
     def __init__(self, elements: list[Element]):
         self.elements = _without_clutter(elements)
         self.chars = _text_lengths(self.elements)
-        self.link_chars, self.points = Counter(), Counter()
+        self.link_chars, self.points, self.own_points = Counter(), Counter(), Counter()
         for element in reversed(self.elements):
             if _is_link(element):
                 self.link_chars[element] = self.chars[element]
@@ -99,11 +102,15 @@ class _ScoredPage:
         self.menus = set(self._menus())
         for block, points in self._paragraph_points():
             ancestor = block.parent.block if block.tag in PARAGRAPHS else block
+            self.own_points[ancestor] += points
             for share in ANCESTOR_SHARES:
                 self.points[ancestor] += share * points
                 if ancestor.parent is None:
                     break
                 ancestor = ancestor.parent.block
+        for element in reversed(self.elements):
+            if self.chars[element.parent] == self.chars[element]:
+                self.own_points[element.parent] += self.own_points[element]
 
     def article(self) -> list[Element | str]:
         """The best container and those of its siblings that belong with it."""
@@ -117,7 +124,8 @@ class _ScoredPage:
         while best.parent and (self.chars[best.parent] == self.chars[best] or self._is_fragment(best)):
             best = best.parent
         siblings = best.parent.children if best.parent else [best]
-        return [node for node in siblings if node is best or self._continues(node, best)]
+        is_complete = _landmark(best) is not None or _has_headline(best)
+        return [node for node in siblings if node is best or self._continues(node, best, is_complete)]
 
     def _menus(self) -> Iterator[Element]:
         """The containers that hold several links and little else, not counting the menus inside them."""
@@ -149,8 +157,7 @@ class _ScoredPage:
 
     def _score(self, element: Element) -> float:
         points = self.points[element] + LANDMARK_POINTS.get(_landmark(element), 0)
-        titled = any(not isinstance(child, str) and child.tag == "h1" for child in element.children)
-        signs = titled + bool(_name_words(element) & CONTENT_WORDS) + (_landmark(element) == "article")
+        signs = _has_headline(element) + bool(_name_words(element) & CONTENT_WORDS) + (_landmark(element) == "article")
         return points * CONTENT_FACTOR**signs * (1 - self._link_density(element))
 
     def _link_density(self, element: Element) -> float:
@@ -163,18 +170,18 @@ class _ScoredPage:
         )
         return is_data_cell or element.tag in TEXT_PARTS or element.tag in ("tbody", "tr")
 
-    def _continues(self, node: Element | str, best: Element) -> bool:
-        is_complete = _landmark(best) is not None
+    def _continues(self, node: Element | str, best: Element, is_complete: bool) -> bool:
+        """Whether a sibling is more of the article. One that seems complete is continued only by its like."""
         if isinstance(node, str):
             return not is_complete
         if self._link_density(node) > PROSE_LINK_DENSITY:
             return False
         alike = (node.tag, node.attributes.get("class")) == (best.tag, best.attributes.get("class"))
-        weighty = self._score(node) >= SIBLING_SHARE * self._score(best)
+        same_series = alike and not _landmark(node) and (node.tag == "section" or "class" in node.attributes)
+        weighty = self.own_points[node] >= SIBLING_SHARE * max(self.points[best], self.own_points[best])
         if is_complete:
-            return node.tag == "h1" or (alike and self.points[node] >= SIBLING_SHARE * self.points[best])
-        named_alike = alike and (node.tag == "section" or "class" in node.attributes)
-        return weighty or named_alike or node.tag in TEXT_PARTS or node.tag not in BLOCKS
+            return same_series or (alike and weighty) or (node.tag == "h1" and not _has_headline(best))
+        return same_series or weighty or node.tag in TEXT_PARTS or node.tag not in BLOCKS or _has_headline(node)
 
 
 def _without_clutter(elements: list[Element]) -> list[Element]:
@@ -250,6 +257,10 @@ def _name_words(element: Element) -> set[str]:
     return {word.lower() for name in names if not name.startswith(MODIFIERS) for word in NAME_WORD.findall(name)}
 
 
+def _has_headline(element: Element) -> bool:
+    return any(not isinstance(child, str) and child.tag == "h1" for child in element.children)
+
+
 def _is_link(element: Element) -> bool:
     return element.tag == "a" and "href" in element.attributes
 

@@ -11,8 +11,10 @@ from ledgerloom.llm import boilerplate, bpe, extraction, packing, quality, repea
 from ledgerloom.llm.corpus import read_table
 from ledgerloom.llm.near_duplicates import near_duplicate_components
 from ledgerloom.llm.vocabulary import share_vocabulary
+from ledgerloom.session import job
 
 
+@job
 def remove_boilerplate_lines(
     spark: SparkSession, data_dir: str, max_ratio: float = boilerplate.MAX_RATIO, min_pages: int = boilerplate.MIN_PAGES
 ) -> DataFrame:
@@ -21,6 +23,7 @@ def remove_boilerplate_lines(
     return boilerplate.drop_boilerplate_lines(docs, "source", max_ratio, min_pages)
 
 
+@job
 def pack_documents(
     spark: SparkSession, data_dir: str, capacity: int = packing.CAPACITY, tokenizer: str | None = None
 ) -> DataFrame:
@@ -28,6 +31,7 @@ def pack_documents(
     return packing.packing_list(read_table(spark, data_dir, "documents"), share_vocabulary(spark, tokenizer), capacity)
 
 
+@job
 def group_near_duplicates(
     spark: SparkSession, data_dir: str, shingle_words: int = 3, threshold: float = 0.85
 ) -> DataFrame:
@@ -35,6 +39,7 @@ def group_near_duplicates(
     return near_duplicate_components(read_table(spark, data_dir, "documents"), shingle_words, threshold)
 
 
+@job
 def search_embeddings(spark: SparkSession, data_dir: str, k: int = 5, every: int = 50, scale: int = 256) -> DataFrame:
     """Find the best matches, by whole-number inner product, of each embedding whose id divides by `every`."""
     embeddings = read_table(spark, data_dir, "embeddings")
@@ -42,6 +47,7 @@ def search_embeddings(spark: SparkSession, data_dir: str, k: int = 5, every: int
     return search.top_k(vectors.where(F.col("vec_id") % every == 0), vectors, k)
 
 
+@job
 def remove_repeated_passages(spark: SparkSession, data_dir: str, window_words: int = repeats.WINDOW_WORDS) -> DataFrame:
     """Remove the passages that an earlier document has, and count and digest the words of every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -55,6 +61,7 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str, window_words: i
     )
 
 
+@job
 def classify_quality(spark: SparkSession, data_dir: str, max_labelled: int = quality.MAX_LABELLED) -> DataFrame:
     """Score every document's quality, learning from three quarters of the labels and holding out the rest."""
     docs = read_table(spark, data_dir, "documents")
@@ -68,12 +75,14 @@ def classify_quality(spark: SparkSession, data_dir: str, max_labelled: int = qua
     )
 
 
+@job
 def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every web page."""
     extracted = extraction.extract_main_text(read_table(spark, data_dir, "pages"))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+@job
 def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Encode every document and decode it again, and report its token count and digests of both."""
     vocabulary = share_vocabulary(spark, tokenizer)

@@ -91,7 +91,8 @@ def fit_quality_model(
 
     texts, lottery = texts_of(docs), (F.xxhash64("doc_id"), "doc_id")
     known = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("double")).where("quality IN (0, 1)")
-    known = known.groupBy("doc_id").agg(F.avg("quality").alias("label")).join(texts.select("doc_id").distinct(), "doc_id")
+    known = known.groupBy("doc_id").agg(F.avg("quality").alias("label"))
+    known = known.join(texts.select("doc_id").distinct(), "doc_id")
     examples = texts.join(F.broadcast(known.orderBy(*lottery).limit(max_labelled)), "doc_id").distinct()
     weighed = examples.mapInArrow(weigh, "doc_id long, label double, weights binary")
     sample = weighed.orderBy(*lottery, "weights").limit(max_labelled).toArrow()

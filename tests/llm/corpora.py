@@ -15,11 +15,12 @@ from tests.comparing import rows_of
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
 
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING = """a b band block boilerplate component_id count digest end hash kept lane leaf line lines pivot position rank
-    row seeds shard site spans ticket variant words document odd.name""".split()
+CLASHING = """a b band block boilerplate component_id count digest end hash kept lane leaf line lines pivot position
+    rank row seeds shard site spans ticket variant words document odd.name""".split()
 
 # Texts of the pieces at which a byte-level tokenizer's splitting is most delicate.
-TRICKY_PIECES = [*" \n\t\x1c\x85\u00a0\u2003\u3000'.1aé日の😀©", " ", " ", "'s", "'ll", "the", "<|endoftext|>", "<|"]
+TRICKY_CHARACTERS = " \n\t\x1c\x85\u00a0\u2003\u3000'.1aé日の😀©"
+TRICKY_PIECES = [*TRICKY_CHARACTERS, " ", " ", "'s", "'ll", "the", "<|endoftext|>", "<|"]
 TRICKY_TEXTS = st.lists(st.sampled_from(TRICKY_PIECES), max_size=40).map("".join)
 
 
@@ -58,7 +59,7 @@ def odd_rows() -> list[tuple]:
         (905, prose(905, 80)),
         (906, prose(906, 60)),
         (906, prose(907, 65)),
-        (907, "nul\x00byte 😀 日本語 non breaking <|endoftext|> it's  two"),
+        (907, "nul\x00byte 😀 日本語 non\u00a0breaking <|endoftext|> it's  two"),
         (908, prose(908, 40_000)),
     ]
 

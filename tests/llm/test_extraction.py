@@ -20,6 +20,7 @@ EXPECTED = f"Flood {FIRST} {SECOND} End."
 
 CHATTER = "<p>" + "Noise, more noise, and yet more noise. " * 12 + "</p>"
 LINKS = "<ul>" + "<li><a href='/more'>Another story, with a long title, to read next</a>" * 12 + "</ul>"
+SCRAPS = "< > </ <! <![ <!-- <? & &# ; x = ' <p> </p> <a <li> <td> <h1> <br/> <header>".split()
 
 LAYOUTS = {
     "landmarks": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{ARTICLE}</article></main>"
@@ -40,6 +41,8 @@ LAYOUTS = {
     "misleading wrappers": f"<body class=sidebar><form><div class='page-with-sidebar'><div class='post has-comments'>"
     f"{ARTICLE}</div><div class=sidebar>Short</div></div></form></body>",
     "unclosed tags": f"<head><title>Site</title><body><div><h1>Flood</h2><p><b>{FIRST}<br><p><a name=x>{SECOND}<p>End.",
+    "meaningless names": f"<p>We count our visitors.</p><div class=c1>{LINKS}</div><div class=c2>{ARTICLE}</div>"
+    f"<div class=c3><p>{FIRST}</p></div><div class=c4><div><p>{FIRST}</div><div><p>{SECOND}</div></div>",
     "nameless remarks": f"<article>{ARTICLE}</article><div><div><p>{FIRST}</p></div><div><p>{SECOND}</p></div></div>",
 }
 
@@ -74,7 +77,7 @@ def test_very_long_and_very_deep_pages():
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from("< > </ <! <![ <!-- <? & &# ; x = ' <p> </p> <a <li> <td> <h1> <br/> <header>".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_never_fails(pieces):
     assert isinstance(main_text("".join(pieces)), str)
 

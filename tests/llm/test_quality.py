@@ -31,7 +31,8 @@ def model(spark):
 @pytest.mark.parametrize("size", ["small_dir", "medium_dir"])
 def test_held_out_documents_of_both_kinds_are_recognised(spark, request, size):
     folder = request.getfixturevalue(size)
-    scored = jobs.classify_quality(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").collect()
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    scored = jobs.classify_quality(spark, folder).join(labels, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in scored)
     for label in (0, 1):
         assert np.mean([row.predicted == label for row in scored if row.held_out and row.quality == label]) >= 0.97

@@ -1,6 +1,7 @@
 """The tiled search equals scoring and sorting every pair."""
 
 import random
+from operator import mul
 
 import pytest
 
@@ -18,7 +19,7 @@ def vectors(spark, rows, kind="long"):
 def every_pair(queries, candidates, k: int) -> list[tuple]:
     found = []
     for query_id, query in sorted(queries):
-        scores = [(-sum(x * y for x, y in zip(query, other, strict=False)), n) for n, other in candidates if n != query_id]
+        scores = [(-sum(map(mul, query, other)), n) for n, other in candidates if n != query_id]
         found += [(query_id, rank, n, -negated) for rank, (negated, n) in enumerate(sorted(scores)[:k], start=1)]
     return found
 

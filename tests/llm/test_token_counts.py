@@ -46,7 +46,8 @@ def test_a_stored_index_follows_generations_of_random_edits(spark, vocabulary, i
         apply_edits(with_edits(index, edits), "edits", vocabulary, 4).write.parquet(str(tmp_path / generation))
         index = spark.read.parquet(str(tmp_path / generation))
         texts = {doc_id: edited(text, edits[doc_id]) for doc_id, text in texts.items()}
-        assert rows_of(index, "doc_id", "text", "n_tokens") == [(n, text, len(ids_of(text))) for n, text in texts.items()]
+        expected = [(doc_id, text, len(ids_of(text))) for doc_id, text in texts.items()]
+        assert rows_of(index, "doc_id", "text", "n_tokens") == expected
 
 
 def test_only_the_touched_region_is_encoded_and_a_large_insertion_is_divided(spark, vocabulary):
@@ -58,7 +59,8 @@ def test_only_the_touched_region_is_encoded_and_a_large_insertion_is_divided(spa
 
 
 def test_null_and_out_of_range_edits(spark, vocabulary):
-    edits = {1: None, 2: [None, (None, 1, "x")], 3: [(1, None, None)], 4: [(-2, 3, "")], 5: [(99, 5, "!")], 6: [(1, -4, "-")]}
+    edits = {1: None, 2: [None, (None, 1, "x")], 3: [(1, None, None)]}
+    edits |= {4: [(-2, 3, "")], 5: [(99, 5, "!")], 6: [(1, -4, "-")]}
     index = index_tokens(documents(spark, [(doc_id, "abc") for doc_id in edits]), vocabulary)
     texts = rows_of(apply_edits(with_edits(index, edits), "edits", vocabulary), "doc_id", "text")
     assert [text for _, text in texts] == ["abc", "abc", "abc", "bc", "abc!", "a-bc"]
