@@ -14,36 +14,38 @@ from ledgerloom.llm.packing import packing_list
 from ledgerloom.llm.quality import fit_quality_model, is_held_out, keep_quality
 from ledgerloom.llm.repeats import remove_repeats
 from ledgerloom.llm.vocabulary import share_vocabulary
-from ledgerloom.session import apply_defaults, output_folder
+from ledgerloom.session import job, output_folder
 
 
+@job
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. Without any usable label, all stay."""
     labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
     return keep_quality(docs, fit_quality_model(docs, labels))
 
 
+@job
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each source's boilerplate lines out of its documents. Every row stays, and so does a null text."""
-    apply_defaults(spark)
     return _with_new_text(drop_boilerplate_lines(docs.select("source", "text", F.struct("*").alias("document"))))
 
 
+@job
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates. Those without words or an id all stay."""
-    apply_defaults(spark)
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
+@job
 def dedup_substrings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the passages of 50 words or more that an earlier document has. Every row stays."""
-    apply_defaults(spark)
     return _with_new_text(remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("document"))))
 
 
+@job
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents into pieces and place each in a sequence of 1024 tokens. A null text is empty."""
-    return packing_list(docs, share_vocabulary(apply_defaults(spark)))
+    return packing_list(docs, share_vocabulary(spark))
 
 
 STAGES = [
@@ -55,6 +57,7 @@ STAGES = [
 ]
 
 
+@job
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to `documents` and return the last result. An empty table gives an empty one.
 
