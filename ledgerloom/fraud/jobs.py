@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.fraud import audits, network, screens
+from ledgerloom.fraud import audits, backtest, cases, network, screens
 from ledgerloom.session import job
 from ledgerloom.sources.locations import open_bank
+from ledgerloom.sources.warehouse import Warehouse
 
 
 @job
@@ -95,3 +96,17 @@ def transfer_hub_scores(spark: SparkSession, data_dir: str, **options) -> DataFr
 def trace_fraud_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every account that money from a confirmed fraud can have reached."""
     return network.trace_fraud_funds(open_bank(spark, data_dir))
+
+
+@job
+def backtest_fraud_screens(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Measure what the four main screens catch, miss and cost at several thresholds."""
+    return backtest.backtest_screens(open_bank(spark, data_dir), **options)
+
+
+@job
+def build_fraud_case_files(spark: SparkSession, data_dir: str, out_dir: str | None = None, **options) -> DataFrame:
+    """Group confirmed frauds into cases, and write and return the account history around each."""
+    warehouse = Warehouse(spark, out_dir)
+    warehouse.commit(cases.build_case_files(open_bank(spark, data_dir), warehouse, **options))
+    return warehouse.read(cases.CASE_FILES)

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.plans import dashboard, end_to_end, loading, publications, weekly_posting
+from ledgerloom.plans import dashboard, dictionary, end_to_end, loading, publications, weekly_posting
 from ledgerloom.postings.entries import append_feed
 from ledgerloom.reports.branches import SUMMARY_INPUTS
 from ledgerloom.reports.views import MANAGEMENT_VIEW, create_views
-from ledgerloom.session import job
+from ledgerloom.session import job, new_session
 from ledgerloom.sources.locations import names_in_sql, open_bank, working_copy
 from ledgerloom.sources.warehouse import Warehouse
 
@@ -93,3 +93,13 @@ def refresh_dashboard_table(spark: SparkSession, data_dir: str, out_dir: str | N
     warehouse.commit(append_feed(warehouse, open_bank(spark, data_dir).txn_feed))
     warehouse.commit(dashboard.refresh_dashboard(warehouse))
     return warehouse.read(dashboard.DASHBOARD)
+
+
+@job
+def publish_data_dictionary(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Publish the tables and views as a lasting database, and return the description and profile of each column."""
+    warehouse = Warehouse(spark, out_dir)
+    dictionary.publish_database(warehouse, open_bank(spark, data_dir), database)
+    return dictionary.connect(new_session(spark), warehouse.root).table(dictionary.DICTIONARY)

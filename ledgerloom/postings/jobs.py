@@ -6,9 +6,10 @@ at `out_dir`. Running several jobs with one `out_dir` lets each build on the las
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.postings import accounts, balances, entries, transfers
+from ledgerloom.postings import accounts, balances, entries, transfers, versions
 from ledgerloom.session import job
 from ledgerloom.sources.locations import open_bank, working_copy
+from ledgerloom.sources.warehouse import Warehouse
 
 
 @job
@@ -27,6 +28,14 @@ def upsert_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return warehouse.read(accounts.MERGED_ACCOUNTS)
 
 
+@job
+def build_account_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Record the changes in the account feed and return every version of every account."""
+    bank, warehouse = open_bank(spark, data_dir), Warehouse(spark, out_dir)
+    warehouse.commit(versions.record_versions(warehouse, bank, bank.account_feed))
+    return warehouse.read(versions.ACCOUNT_VERSIONS)
+
+
 @job
 def adjust_balances(spark: SparkSession, data_dir: str, out_dir: str | None = None, **options) -> DataFrame:
     """Add the balance deltas to their accounts, overdrafts allowed, and return the accounts."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import named
+from ledgerloom.functions.clock import period_start
 from ledgerloom.functions.money import Number, exact
 from ledgerloom.functions.text import comparable
 from ledgerloom.operators.joins import lookup
@@ -34,6 +35,33 @@ def customer_segments(
     )
 
 
+def cohort_retention(bank: Bank) -> DataFrame:
+    """For the accounts opened in each month, how many have an entry in that and each later month of the ledger.
+
+    The ledger is read once and reduced to accounts' active months before it is shuffled.
+    """
+    members = bank.accounts.select("acid", *named(cohort=period_start("doo", "month")))
+    active_months = bank.txns.select("acid", *named(period=period_start("dot", "month"))).distinct()
+    active = materialize(active_months.join(members, "acid", "left").groupBy("cohort", "period").count())
+    span = active.selectExpr("struct(min(period) AS first, max(period) AS last)").scalar()
+
+    def months_to(month: str) -> str:
+        return f"12 * (year({month}) - year(cohort)) + month({month}) - month(cohort)"
+
+    ages = f"explode(sequence(greatest({months_to('span.first')}, 0), {months_to('span.last')})) AS months_open"
+    return (
+        members.groupBy("cohort")
+        .agg(*named(cohort_size="count(*)"))
+        .withColumn("span", span)
+        .where("cohort <= span.last")
+        .selectExpr("*", ages)
+        .selectExpr("cohort", "add_months(cohort, months_open) AS period", "months_open", "cohort_size")
+        .join(active, ["cohort", "period"], "left")
+        .selectExpr("* EXCEPT (count)", "coalesce(count, 0) AS active_accounts")
+        .selectExpr("*", "active_accounts / cohort_size AS retention")
+    )
+
+
 def high_value_customers(bank: Bank, count: int = 10) -> DataFrame:
     """The `count` accounts with the largest balances and their volume; ties go to the lower number."""
     richest = (

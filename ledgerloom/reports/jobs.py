@@ -211,6 +211,12 @@ def customer_segments(spark: SparkSession, data_dir: str, **options) -> DataFram
     return customers.customer_segments(open_bank(spark, data_dir), **options)
 
 
+@job
+def account_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what share of each month's new accounts transacts in every later month."""
+    return customers.cohort_retention(open_bank(spark, data_dir))
+
+
 @job
 def high_value_customers(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Show the accounts with the largest balances and how much they transact."""

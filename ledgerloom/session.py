@@ -67,7 +67,7 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 
 def job[**P, R](function: Callable[Concatenate[SparkSession, P], R]) -> Callable[Concatenate[SparkSession, P], R]:
-    """Mark an entry point, which applies the defaults to its session first. Nothing else in the library does."""
+    """Mark an entry point, which applies the defaults to its session first. Nothing else changes that session."""
 
     @wraps(function)
     def with_defaults(spark: SparkSession, *args: P.args, **kwargs: P.kwargs) -> R:
@@ -76,6 +76,13 @@ def job[**P, R](function: Callable[Concatenate[SparkSession, P], R]) -> Callable
     return with_defaults
 
 
+def new_session(spark: SparkSession) -> SparkSession:
+    """Another session of the same application, with the same parallelism but none of its temporary views."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", shuffle_partitions(spark))
+    return apply_defaults(session)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks a shuffle starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

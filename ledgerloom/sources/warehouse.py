@@ -114,6 +114,11 @@ class Warehouse:
     def tables(self) -> list[str]:
         return sorted(self._manifest["tables"])
 
+    @property
+    def tag(self) -> str:
+        """A short text that sets this warehouse's names in the catalog apart from those of others."""
+        return hashlib.sha256(self.root.encode()).hexdigest()[:12]
+
     def mark(self, name: str, default: Any = None) -> Any:
         return self._manifest["marks"].get(name, default)
 
@@ -172,6 +177,10 @@ class Warehouse:
         Every later commit, from whichever session, keeps the views current.
         """
         self.commit([Mark(DATABASE, database)])
+        self.restore_views()
+
+    def restore_views(self) -> None:
+        """Show the tables again in a catalog that has not kept them, as one without a metastore does not."""
         self._repoint_views(self.tables)
 
     def expose(self, *tables: str) -> dict[str, str]:
@@ -179,8 +188,7 @@ class Warehouse:
 
         The names are this warehouse's own, and every later commit keeps the views current.
         """
-        suffix = hashlib.sha256(self.root.encode()).hexdigest()[:12]
-        views, exposed = {table: f"default.bank_{table}_{suffix}" for table in tables}, self.mark(EXPOSED, {})
+        views, exposed = {table: f"default.bank_{table}_{self.tag}" for table in tables}, self.mark(EXPOSED, {})
         if views.keys() - exposed.keys():
             self.commit([Mark(EXPOSED, exposed | views)])
         concurrently(self.spark, lambda table: self._create_view(views[table], table), tables)
