@@ -32,7 +32,9 @@ BLOCK_WORDS = 512
 
 # `variant`, a hash of the text, tells apart rows that share an id.
 DOCUMENT = ("doc_id", "variant")
-SOURCE = ("source_id", "source_variant")
+BLOCK = (*DOCUMENT, "block")
+SOURCE_BLOCK = ("source_id", "source_variant", "source_block")
+ROLES = ("is_target", "is_source")
 SEEDS = "seeds array<struct<hash: long, position: int, first: int, last: int>>"
 REPEATS = "repeats array<struct<start: int, end: int, source_start: int>>"
 
@@ -79,7 +81,7 @@ def _spans(docs: DataFrame, window_words: int, anchor_words: int, block_words: i
         raise ValueError("An anchor must have at least one word and fit in a window.")
     texts = texts_of(docs).where("doc_id IS NOT NULL").withColumn("variant", F.hash("text"))
     meetings = _meetings(materialize(_anchors(texts, window_words, anchor_words)), block_words)
-    blocks = materialize(_blocks(texts, meetings, window_words, block_words))
+    blocks = materialize(_blocks(texts, _roles(meetings), window_words, block_words))
     passes = []
     while True:
         extended, left = materialize_measured(
@@ -87,8 +89,10 @@ def _spans(docs: DataFrame, window_words: int, anchor_words: int, block_words: i
         )
         passes.append(extended.where("source_id < doc_id").select(*DOCUMENT, "source_id", F.inline("repeats")))
         if not left["seeds"]:
-            return _merged(reduce(lambda one, other: one.union(other), passes))
+            return _merged(reduce(DataFrame.union, passes))
         meetings = _meetings(extended, block_words)
+        targets = blocks.where("is_target").select(*BLOCK, "words")
+        blocks = materialize(lookup(targets, broadcast_if_small(_roles(meetings)), *BLOCK))
 
 
 def _anchors(texts: DataFrame, window_words: int, anchor_words: int) -> DataFrame:
@@ -101,34 +105,38 @@ def _anchors(texts: DataFrame, window_words: int, anchor_words: int) -> DataFram
 
 def _meetings(seeded: DataFrame, block_words: int) -> DataFrame:
     """Per block and source block, the `hits`: seeds of the first whose earliest occurrence is in the second."""
-    seeds = seeded.select(*DOCUMENT, "block", F.inline("seeds"))
+    seeds = seeded.select(*BLOCK, F.inline("seeds"))
     seeds = seeds.withColumn("block", F.expr(f"coalesce(block, int(position div {block_words}))"))
     place = "struct(doc_id AS source_id, variant AS source_variant, position AS source_position, block AS source_block)"
     earliest = seeds.groupBy("hash").agg(*named(source=f"min({place})", uses="count(*)")).where("uses > 1")
     hits = lookup(seeds, broadcast_if_small(earliest.drop("uses")), "hash").where(f"source < {place}")
     gathered = named(hits="sort_array(collect_list(struct(position, first, last, source_position)))")
-    return materialize(hits.select("*", "source.*").groupBy(*DOCUMENT, "block", *SOURCE, "source_block").agg(*gathered))
+    return materialize(hits.select("*", "source.*").groupBy(*BLOCK, *SOURCE_BLOCK).agg(*gathered))
 
 
-def _blocks(texts: DataFrame, meetings: DataFrame, window_words: int, block_words: int) -> DataFrame:
-    """The `words` of each block that takes part in a meeting, with a window's length more on either side."""
+def _roles(meetings: DataFrame) -> DataFrame:
+    """Each block that takes part in a meeting, and on which sides."""
+    sides = f"stack(2, {', '.join(BLOCK)}, true, {', '.join(SOURCE_BLOCK)}, false) AS ({', '.join(BLOCK)}, target)"
+    return meetings.selectExpr(sides).groupBy(*BLOCK).agg(*named(is_target="any(target)", is_source="any(NOT target)"))
+
+
+def _blocks(texts: DataFrame, roles: DataFrame, window_words: int, block_words: int) -> DataFrame:
+    """The `roles` with the `words` of their blocks, which reach a window's length further on either side."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_parts(batches):
             stretches = []
             for text, blocks in zip(part["text"].cast("binary").to_pylist(), part["blocks"].to_pylist(), strict=True):
                 words = text.split()
-                stretches += [b" ".join(words[_reach(block, window_words, block_words)]) for block in blocks]
-            owners = part.select(list(DOCUMENT)).take(part["blocks"].value_parent_indices())
-            yield owners.append_column("block", part["blocks"].flatten()).append_column("words", pa.array(stretches))
+                stretches += [b" ".join(words[_reach(each["block"], window_words, block_words)]) for each in blocks]
+            yield pa.RecordBatch.from_struct_array(part["blocks"].flatten()).append_column("words", pa.array(stretches))
 
-    both = f"stack(2, {', '.join([*DOCUMENT, 'block', *SOURCE, 'source_block'])}) AS (doc_id, variant, block)"
     wanted, measured = materialize_measured(
-        meetings.selectExpr(both).groupBy(*DOCUMENT).agg(*named(blocks="collect_set(block)")),
+        roles.groupBy(*DOCUMENT).agg(F.collect_list(F.struct(*roles.columns)).alias("blocks")),
         blocks="coalesce(sum(size(blocks)), 0)",
     )
     involved = lookup(texts, broadcast_if_small(wanted, measured["blocks"]), *DOCUMENT)
-    return involved.mapInArrow(cut, "doc_id long, variant int, block int, words binary").distinct()
+    return involved.mapInArrow(cut, f"{roles.schema.toDDL()}, words binary")
 
 
 def _reach(block: int, window_words: int, block_words: int) -> slice:
@@ -150,12 +158,13 @@ def _extended(meetings: DataFrame, blocks: DataFrame, window_words: int, block_w
                 source = stretch(meeting["source_block"], meeting["source_words"])
                 repeats.append(extend(target, source, hits, window_words))
                 seeds.append(list(unmatched_windows(target, hits, repeats[-1], window_words)))
-            keys = {name: part[name] for name in (*DOCUMENT, "block", "source_id")}
+            keys = {name: part[name] for name in (*BLOCK, "source_id")}
             found = {"repeats": pa.array(repeats, pa.list_(REPEAT)), "seeds": pa.array(seeds, pa.list_(SEED))}
             yield pa.record_batch(keys | found)
 
-    sources = blocks.toDF(*SOURCE, "source_block", "source_words")
-    paired = lookup(lookup(meetings, sources, *SOURCE, "source_block"), blocks, *DOCUMENT, "block")
+    # A source may meet a large part of the corpus, whereas a target meets no more blocks than it has seeds.
+    targets, sources = (blocks.where(role).select(*BLOCK, "words").dropDuplicates(BLOCK) for role in ROLES)
+    paired = lookup(meetings, sources.toDF(*SOURCE_BLOCK, "source_words"), *SOURCE_BLOCK).join(targets, list(BLOCK))
     return paired.mapInArrow(compare, f"doc_id long, variant int, block int, source_id long, {REPEATS}, {SEEDS}")
 
 
