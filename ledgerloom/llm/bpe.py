@@ -14,7 +14,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,10 +42,12 @@ def encode(docs: DataFrame, vocabulary: Broadcast, leaf_bytes: int = LEAF_BYTES)
     texts, is_long = texts_of(docs), F.octet_length("text") > leaf_bytes
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # With the task in the key, the copies of a row that meet again are never more than one task read.
+        task = TaskContext.get().partitionId().to_bytes(4)
         for part in in_parts(batches):
             leaves = []
             for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].cast("binary").to_pylist(), strict=True):
-                key = {"doc_id": doc_id, "digest": hashlib.sha256(text).digest()}
+                key = {"doc_id": doc_id, "digest": hashlib.sha256(text).digest() + task}
                 leaves += [key | {"leaf": n, "text": leaf} for n, leaf in enumerate(halve(text, leaf_bytes))]
             yield pa.RecordBatch.from_pylist(leaves, LEAVES)
 

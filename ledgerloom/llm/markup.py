@@ -1,5 +1,6 @@
 """A forgiving element tree for web pages, which are seldom well formed."""
 
+import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -26,6 +27,9 @@ CLOSES = {
     "body": (["head"], []),
 }
 
+# Python refuses to read thousands of digits, and eight are already beyond every character.
+OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{20})0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass(eq=False)
 class Element:
@@ -42,7 +46,7 @@ class Element:
 def parse(html: str) -> list[Element]:
     """All elements in page order, under a root that comes first. Character references are decoded."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(OVERLONG_REFERENCE.sub(r"&#\1", html))
     builder.close()
     return builder.elements
 

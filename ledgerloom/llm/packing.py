@@ -67,13 +67,14 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     All other columns are carried along, so drop wide ones that are not needed; columns named like
     the two new ones are replaced. Repeated rows are each placed. Rows of one length take their
-    places in an order that depends on their content only. A row whose length is null, below 1 or
-    above `capacity` has no place and gets nulls. An empty table gives an empty one.
+    places in a hashed order, which is the same whenever the input is partitioned alike. A row whose
+    length is null, below 1 or above `capacity` gets nulls. An empty table gives an empty one.
     """
     spark = pieces.sparkSession
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0).cast("long")
     ticketed = boxed(pieces, length=length, ticket=F.xxhash64(F.struct("*").cast("string")))
-    stored = materialize(ticketed.withColumn("lane", F.pmod("ticket", LANES_PER_TASK * shuffle_partitions(spark))))
+    lane = F.pmod(F.xxhash64("ticket", F.spark_partition_id()), LANES_PER_TASK * shuffle_partitions(spark))
+    stored = materialize(ticketed.withColumn("lane", lane))
 
     # At most `capacity` counts are collected, and the plan has a few slots for each of them.
     counts = dict(stored.where("length > 0").groupBy("length").count().collect())

@@ -110,7 +110,7 @@ def _meetings(seeded: DataFrame, block_words: int) -> DataFrame:
     place = "struct(doc_id AS source_id, variant AS source_variant, position AS source_position, block AS source_block)"
     earliest = seeds.groupBy("hash").agg(*named(source=f"min({place})", uses="count(*)")).where("uses > 1")
     hits = lookup(seeds, broadcast_if_small(earliest.drop("uses")), "hash").where(f"source < {place}")
-    gathered = named(hits="sort_array(collect_list(struct(position, first, last, source_position)))")
+    gathered = named(hits="sort_array(collect_set(struct(position, first, last, source_position)))")
     return materialize(hits.select("*", "source.*").groupBy(*BLOCK, *SOURCE_BLOCK).agg(*gathered))
 
 

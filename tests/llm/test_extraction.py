@@ -66,6 +66,10 @@ def test_references_are_decoded_once_and_inline_markup_splits_no_word():
     assert main_text(page) == "Fish &amp; chips <b> 😀, see this."
 
 
+def test_references_of_thousands_of_digits():
+    assert main_text(f"<p>&#{'0' * 9000}65; &#{'9' * 9000};</p>") == "A \ufffd"
+
+
 @pytest.mark.parametrize("page", ["", "<html></html>", f"<nav>{LINKS}</nav><footer>{CHATTER}</footer>", LINKS])
 def test_a_page_without_an_article(page):
     assert main_text(page) == ""

@@ -78,10 +78,11 @@ def test_an_empty_table(spark, vocabulary):
     assert pack(cut_pieces(documents(spark, []), vocabulary)).collect() == []
 
 
-def test_one_length_that_dominates_is_spread(spark, as_if_large, configure):
+def test_one_length_that_dominates_is_spread_even_if_its_rows_are_equal(spark, as_if_large, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
-    packed = pack(spark.range(20_000).selectExpr("id", "if(id % 4 = 0, id % 100 + 1, 100) AS length"), 100)
-    assert largest_share(packed.where("offset >= 0")) < 0.3
+    pieces = spark.range(20_000, numPartitions=100).selectExpr("id", "if(id % 4 = 0, id % 100 + 1, 100) AS length")
+    for rows in (pieces, pieces.drop("id")):
+        assert largest_share(pack(rows, 100).where("offset >= 0")) < 0.3
 
 
 def test_gaps_are_filled_by_singles_pairs_and_triples_where_best_fit_fails():
