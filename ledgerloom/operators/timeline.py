@@ -94,7 +94,11 @@ class Timeline:
         cuts = estimate.toArrow()
         if not cuts.num_rows:
             return unsliced
-        with_cuts = rows.join(F.broadcast(rows.sparkSession.createDataFrame(cuts, estimate.schema)), key, "left")
+        fixed = rows.sparkSession.createDataFrame(cuts, estimate.schema)
+        if key == "_whole":
+            with_cuts = rows.withColumn("_cuts", fixed.select("_cuts").scalar())
+        else:
+            with_cuts = rows.join(F.broadcast(fixed), key, "left")
         sliced = _label_slices(with_cuts, position, most_cuts=pc.max(pc.list_value_length(cuts["_cuts"])).as_py())
         lane = f"if({_ON_CUT}, -1 - pmod(hash({row_id or position}), {MAX_SLICES}), _slice) AS _lane"
         return cls(sliced.selectExpr(*rows.columns, "_slice", lane), key, position, tuple(cuts[key].to_pylist()))
