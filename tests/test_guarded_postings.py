@@ -16,7 +16,7 @@ from tests import brute_force
 from tests.builders import account, frame, read_rows, request
 from tests.comparing import rows_of
 from tests.crashes import crash_in_second_batch
-from tests.plan_facts import largest_share
+from tests.plan_facts import executed_plan, largest_share
 
 
 def refusals(spark, balances: dict, moves: list[tuple], block_moves: int = BLOCK_MOVES) -> list[int]:
@@ -76,11 +76,12 @@ def test_each_pass_over_an_account_that_hovers_at_zero_is_smaller(spark, as_if_l
     assert sizes == sorted(set(sizes), reverse=True)
 
 
-def test_even_a_small_batch_is_replayed_in_several_tasks(spark, small_dir, monkeypatch):
+def test_even_a_small_batch_is_replayed_in_several_tasks_with_two_shuffles_a_pass(spark, small_dir, monkeypatch):
     replays, replay = [], overdraft._replay
     monkeypatch.setattr(overdraft, "_replay", lambda *arguments: replays.append(replay(*arguments)) or replays[-1])
     jobs.post_transfers_guarded(spark, small_dir)
     assert largest_share(replays[0]) < 0.5
+    assert executed_plan(replays[1]).count("Exchange ") == 2
 
 
 @pytest.mark.parametrize("block_moves", [BLOCK_MOVES, 100])
@@ -102,9 +103,9 @@ def test_guarded_updates(spark, folder, block_moves):
     assert rows_of(jobs.apply_guarded_updates(spark, folder, block_moves=block_moves)) == expected
 
 
-@pytest.mark.parametrize("committed", [None, False, True], ids=["unbroken", "crash before a commit", "crash after one"])
-def test_streamed_transfers(spark, as_if_large, awkward_dir, tmp_path, committed):
-    if committed is not None:
+@pytest.mark.parametrize("crashes", [[], [False, True]], ids=["unbroken", "a crash before and one after a commit"])
+def test_streamed_transfers(spark, as_if_large, awkward_dir, tmp_path, crashes):
+    for committed in crashes:
         crash_in_second_batch(lambda: stream_guarded_transfers(spark, awkward_dir, tmp_path), committed)
     balances = brute_force.balances_of(awkward_dir)
     handled = brute_force.transfer_one_by_one(awkward_dir, balances, True)
