@@ -119,6 +119,15 @@ class Timeline:
             rows = rows.join(F.broadcast(self._carries(measures)), [self.key, "_slice"], "left")
         return replace(self, rows=rows.selectExpr(*types, *columns))
 
+    def max_within_slices(self, name: str, value: str) -> DataFrame:
+        """The rows with their `slice` and the running maximum of `value` inside it, for the caller to stitch.
+
+        This needs no carry, so earlier measures are not computed again. Rows at one position must agree on `value`.
+        """
+        inside = f"max({value}) OVER (PARTITION BY {self.key}, _lane ORDER BY {self.position})"
+        rows = self.rows.selectExpr("*", "_slice AS slice", f"if(_lane < 0, {value}, {inside}) AS {name}")
+        return replace(self, rows=rows).result()
+
     def result(self, slice_as: str | None = None) -> DataFrame:
         """The rows with their measures. `slice_as` adds the number of their key's cut points before them."""
         rows = self.rows.selectExpr("*", f"_slice div 2 AS {slice_as}") if slice_as else self.rows

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from ledgerloom.functions import named
 from ledgerloom.functions.clock import instant, period_start
 from ledgerloom.functions.money import DEPOSITS, SIGNED_AMOUNT, WITHDRAWALS, as_total
+from ledgerloom.operators.lineage import materialize_counted
 from ledgerloom.operators.timeline import Running, Timeline
 from ledgerloom.schema import TXNS
 from ledgerloom.sources.bank import Bank
@@ -45,25 +46,35 @@ def running_balance(bank: Bank) -> DataFrame:
 def overdrawn_spells(bank: Bank) -> DataFrame:
     """The periods in which an account's running balance stayed below zero.
 
-    A spell ends at the next instant with a balance of zero or more, if there is one. Its
-    entries and that instant all follow the same last solvent instant, which groups them.
+    A spell ends at the next instant with a balance of zero or more, if there is one. It is summed
+    up slice by slice first, and its parts are then united under the latest start before them.
     """
+    parts, count = materialize_counted(spell_parts(bank))
+    return (
+        Timeline.of(parts, "acid", "first_dot", row_count=count)
+        .running(started_at=Running("max", "start"))
+        .result()
+        .groupBy("acid", "started_at")
+        .agg(*named(ended_at="min(end)", lowest_balance=as_total("min(lowest)"), txn_count="sum(entries)"))
+    )
+
+
+def spell_parts(bank: Bank) -> DataFrame:
+    """What each slice of an account's history holds of each overdrawn spell. `start` is null if it began earlier."""
     return (
         _account_timeline(bank)
         .running(balance=Running("sum", SIGNED_AMOUNT), previous=Running("sum", SIGNED_AMOUNT, inclusive=False))
-        .running(last_solvent=Running("max", "if(balance >= 0, dot, NULL)", inclusive=False))
-        .result()
+        .max_within_slices("start", "if(balance < 0 AND previous >= 0, dot, NULL)")
         .where("balance < 0 OR previous < 0")
-        .groupBy("acid", "last_solvent")
+        .groupBy("acid", "slice", "start")
         .agg(
             *named(
-                started_at="min(dot)",
-                ended_at="min(if(balance >= 0, dot, NULL))",
-                lowest_balance=as_total("min(balance)"),
-                txn_count="count_if(balance < 0)",
+                first_dot="min(dot)",
+                end="min(if(balance >= 0, dot, NULL))",
+                lowest="min(balance)",
+                entries="count_if(balance < 0)",
             )
         )
-        .drop("last_solvent")
     )
 
 

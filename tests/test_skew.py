@@ -1,8 +1,10 @@
 """A key that holds a third of all rows does not end up in one task."""
 
+import re
+
 import pytest
 
-from ledgerloom import Bank, catalog
+from ledgerloom import Bank, catalog, open_bank
 from ledgerloom.fraud import audits, screens
 from ledgerloom.operators import joins
 from ledgerloom.operators.timeline import MIN_SLICE_ROWS_SETTING, Running, Timeline, number_in_order
@@ -53,7 +55,7 @@ def test_numbering_is_spread_and_has_no_gaps(spark):
 
 @pytest.mark.parametrize(
     "report",
-    [lambda bank: number_in_order(bank.txns, "tno", "n", 3 * ROWS), ledger.running_balance, ledger.overdrawn_spells],
+    [lambda bank: number_in_order(bank.txns, "tno", "n", 3 * ROWS), ledger.running_balance, ledger.spell_parts],
     ids=["numbering", "running balance", "overdrawn spells"],
 )
 def test_tens_of_thousands_of_cuts_are_planned_in_seconds(spark, configure, report):
@@ -111,6 +113,13 @@ def test_the_ledger_is_scanned_once(spark, small_dir, name):
     assert scans_of(catalog.jobs()[name](spark, small_dir), "txns") == 1
 
 
+@pytest.mark.parametrize("report", [ledger.running_balance, ledger.spell_parts])
+def test_a_busy_account_costs_one_more_scan_with_a_pushed_filter(spark, awkward_dir, report):
+    result = report(open_bank(spark, awkward_dir))
+    assert scans_of(result, "txns") == 2
+    assert re.search(r"PushedFilters: \[.*\(acid, ?\[?.*101", executed_plan(result))
+
+
 def test_the_largest_entries_are_picked_before_the_shuffle(spark, small_dir):
     plan = executed_plan(catalog.jobs()["highest_txn_per_branch"](spark, small_dir))
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())
