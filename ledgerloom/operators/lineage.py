@@ -1,6 +1,6 @@
 """Computing an intermediate result once, in a way that survives the loss of executors."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
@@ -12,6 +12,9 @@ from ledgerloom.session import output_folder, shared_folder
 PASSES_PER_MERGE = 16
 PASSES_PER_TABLE = 4
 
+# `materialize_measured` or `store_measured`.
+type Keep = Callable[..., tuple[DataFrame, dict[str, Any]]]
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Store `rows` in the shared checkpoint folder and cut their lineage."""
@@ -37,7 +40,8 @@ def store_measured(
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize_measured`, but as Parquet, so that a later read takes only the columns and rows it needs.
 
-    This suits wide rows that are read several times. Unlike a checkpoint, the files stay in the shared folder.
+    This suits wide rows that are read several times. Spark clears checkpoints away but not these
+    files, so it does not suit the batches of a stream.
     """
     observation, path = Observation(), output_folder(rows.sparkSession)
     rows.observe(observation, *named(**aggregates)).write.parquet(path, partitionBy=list(partition_by))
