@@ -6,7 +6,6 @@ at each level. A container's points are discounted by the share of its text that
 best container is kept, with the siblings that continue it.
 """
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -14,29 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.clutter import ARTICLE_WORDS, without_clutter
 from ledgerloom.llm.corpus import valid_text
-from ledgerloom.llm.markup import BLOCKS, HEADINGS, PARAGRAPHS, Element, parse
+from ledgerloom.llm.markup import BLOCKS, PARAGRAPHS, Element, parse, text_lengths
 
-# Elements, ARIA roles, and words in a class or id that mark something other than the article.
-CLUTTER_TAGS = frozenset(
-    """aside audio button canvas datalist dialog footer iframe menu nav noembed noframes noscript object script
-    select style svg template textarea title video""".split()
-)
-CLUTTER_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
-)
-COMMENT_WORDS = frozenset("comment commentlist comments discussion disqus replies reply respond".split())
-CLUTTER_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs consent cookie cookies
-    copyright footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    recommended related share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-# Words in a class or id that mark the article, and beginnings of classes that only describe a state or a topic.
-CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-MODIFIERS = ("category-", "has-", "is-", "no-", "tag-", "with-")
-
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Words in a class or id that speak for a container, and the commas of several scripts.
+CONTENT_WORDS = ARTICLE_WORDS | {"body", "content", "main", "text"}
 COMMAS = ",،、，"
 
 # Parts of running text that are containers too.
@@ -47,6 +29,8 @@ CHARS_PER_POINT = 100
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 LANDMARK_POINTS = {"article": 25, "main": 10}
 CONTENT_FACTOR = 1.5
+HEADLINE_FACTOR = 3
+DATA_CELL_CHARS = 150
 SIBLING_SHARE = 0.2
 PROSE_LINK_DENSITY = 0.33
 MENU_LINK_DENSITY = 0.7
@@ -89,14 +73,15 @@ class _ScoredPage:
     """A page without its clutter, and the text, links and points under each of its elements.
 
     `own_points` are those of the paragraphs directly in an element, or in what it merely wraps.
+    `headlines` are first-level headings and their mere wrappers, and `titled` the parents of those.
     """
 
     def __init__(self, elements: list[Element]):
-        self.elements = _without_clutter(elements)
-        self.chars = _text_lengths(self.elements)
+        self.elements = without_clutter(elements)
+        self.chars = text_lengths(self.elements)
         self.link_chars, self.points, self.own_points = Counter(), Counter(), Counter()
         for element in reversed(self.elements):
-            if _is_link(element):
+            if element.is_link:
                 self.link_chars[element] = self.chars[element]
             self.link_chars[element.parent] += self.link_chars[element]
         self.menus = set(self._menus())
@@ -108,32 +93,44 @@ class _ScoredPage:
                 if ancestor.parent is None:
                     break
                 ancestor = ancestor.parent.block
-        for element in reversed(self.elements):
+        self.landmarks = Counter(element.landmark for element in self.elements)
+        self.headlines = {element for element in self.elements if element.tag == "h1"}
+        for element in reversed(self.elements[1:]):
             if self.chars[element.parent] == self.chars[element]:
                 self.own_points[element.parent] += self.own_points[element]
+                self.headlines.update([element.parent] if element in self.headlines else [])
+        self.titled = {headline.parent for headline in self.headlines}
 
     def article(self) -> list[Element | str]:
-        """The best container and those of its siblings that belong with it."""
+        """The best container and those of its siblings that belong with it.
+
+        If they are all that their parent holds and still lack a headline, the same is asked of the parent's siblings.
+        """
         candidates = [element for element in self.elements if element in self.points]
         if not candidates:
             return []
         best = ancestor = max(candidates, key=self._score)
-        while ancestor and _landmark(ancestor) != "article":
+        while ancestor and ancestor.landmark != "article":
             ancestor = ancestor.parent
         best = ancestor or best
-        while best.parent and (self.chars[best.parent] == self.chars[best] or self._is_fragment(best)):
+        while best.parent and _is_fragment(best, self.chars[best]):
             best = best.parent
-        siblings = best.parent.children if best.parent else [best]
-        is_complete = _landmark(best) is not None or _has_headline(best)
-        return [node for node in siblings if node is best or self._continues(node, best, is_complete)]
+        while best.parent:
+            is_complete = best.landmark is not None or best in self.titled
+            kept = [node for node in best.parent.children if node is best or self._continues(node, best, is_complete)]
+            chars = sum(len(node.strip()) if isinstance(node, str) else self.chars[node] for node in kept)
+            if is_complete or best.parent in self.titled or chars < self.chars[best.parent]:
+                return kept
+            best = best.parent
+        return [best]
 
     def _menus(self) -> Iterator[Element]:
         """The containers that hold several links and little else, not counting the menus inside them."""
         links, link_chars, in_menus = Counter(), Counter(), Counter()
         for element in reversed(self.elements):
-            if _is_link(element):
+            if element.is_link:
                 links[element], link_chars[element] = 1, self.chars[element]
-            is_container = element.block is element and element.tag not in PARAGRAPHS and not _landmark(element)
+            is_container = element.block is element and element.tag not in PARAGRAPHS and not element.landmark
             mostly_links = link_chars[element] > MENU_LINK_DENSITY * (self.chars[element] - in_menus[element])
             if is_container and links[element] > 1 and mostly_links:
                 links[element], link_chars[element], in_menus[element] = 0, 0, self.chars[element]
@@ -156,115 +153,33 @@ class _ScoredPage:
             yield block, min(length / FULL_PARAGRAPH_CHARS, 1) ** 2 + length / CHARS_PER_POINT + commas[block]
 
     def _score(self, element: Element) -> float:
-        points = self.points[element] + LANDMARK_POINTS.get(_landmark(element), 0)
-        signs = _has_headline(element) + bool(_name_words(element) & CONTENT_WORDS) + (_landmark(element) == "article")
+        """Landmarks of one kind share their points, since teasers and comments are often marked as articles too."""
+        points = self.points[element] + LANDMARK_POINTS.get(element.landmark, 0) / self.landmarks[element.landmark]
+        points += (HEADLINE_FACTOR - 1) * self.own_points[element] * (element in self.titled)
+        signs = bool(element.words & CONTENT_WORDS) + (element.landmark == "article")
         return points * CONTENT_FACTOR**signs * (1 - self._link_density(element))
 
     def _link_density(self, element: Element) -> float:
         return self.link_chars[element] / max(self.chars[element], 1)
 
-    def _is_fragment(self, element: Element) -> bool:
-        """Whether a container is a list, quotation or part of a table of data, and so only part of an article."""
-        is_data_cell = element.tag in ("td", "th") and all(
-            isinstance(child, str) or child.tag not in BLOCKS for child in element.children
-        )
-        return is_data_cell or element.tag in TEXT_PARTS or element.tag in ("tbody", "tr")
-
     def _continues(self, node: Element | str, best: Element, is_complete: bool) -> bool:
         """Whether a sibling is more of the article. One that seems complete is continued only by its like."""
         if isinstance(node, str):
             return not is_complete
+        if node in self.headlines:
+            return best not in self.titled
         if self._link_density(node) > PROSE_LINK_DENSITY:
             return False
         alike = (node.tag, node.attributes.get("class")) == (best.tag, best.attributes.get("class"))
-        same_series = alike and not _landmark(node) and (node.tag == "section" or "class" in node.attributes)
+        same_series = alike and not node.landmark and (node.tag == "section" or "class" in node.attributes)
         weighty = self.own_points[node] >= SIBLING_SHARE * max(self.points[best], self.own_points[best])
         if is_complete:
-            return same_series or (alike and weighty) or (node.tag == "h1" and not _has_headline(best))
-        return same_series or weighty or node.tag in TEXT_PARTS or node.tag not in BLOCKS or _has_headline(node)
-
-
-def _without_clutter(elements: list[Element]) -> list[Element]:
-    """Empty the elements that are no part of an article, and return the others.
-
-    A form, or an element with a misleading name, may wrap the whole page. It is spared if it holds
-    a landmark or the headline and also most of the text. An article's own header keeps its headings.
-    """
-    chars, frames, headed = _text_lengths(elements), set(), set()
-    for element in reversed(elements):
-        if element in frames or _landmark(element):
-            frames.add(element.parent)
-        if element in headed or element.tag in HEADINGS:
-            headed.update((element, element.parent))
-        if element.tag == "h1" and chars[element.parent] - chars[element] > CHARS_PER_POINT:
-            frames.add(element.parent)
-
-    kept, places = [], {None: "page"}
-    for element in elements:
-        place, words = places.get(element.parent), _name_words(element)
-        wraps = element.tag in ("html", "body", "main") or (
-            (element in frames or element.tag == "article") and 2 * chars[element] > chars[elements[0]]
-        )
-        if place is None or _is_declared_clutter(element, words):
-            place = None
-        elif not wraps and (element.tag == "form" or words & CLUTTER_WORDS):
-            place = None
-        elif element.tag in HEADINGS and place == "header" or _landmark(element):
-            place = "article"
-        elif place == "header" or element.tag == "header" or "header" in words and not wraps:
-            place = "header" if element in headed and (place != "page" or words & CONTENT_WORDS - {"main"}) else None
-            place = "article" if place and element.tag in HEADINGS else place
-        if place is None:
-            element.children = []
-        else:
-            places[element] = place
-            kept.append(element)
-    return kept
-
-
-def _is_declared_clutter(element: Element, words: set[str]) -> bool:
-    attributes = element.attributes
-    return bool(
-        element.tag in CLUTTER_TAGS
-        or attributes.get("role") in CLUTTER_ROLES
-        or element.tag not in ("html", "body", "main")
-        and (
-            words & COMMENT_WORDS
-            or "hidden" in attributes
-            or attributes.get("aria-hidden") == "true"
-            or HIDING_STYLE.search(attributes.get("style", ""))
-        )
-    )
-
-
-def _text_lengths(elements: list[Element]) -> Counter[Element]:
-    """How much readable text lies under each element."""
-    chars = Counter()
-    for element in reversed(elements):
-        if element.tag not in CLUTTER_TAGS:
-            chars[element] += sum(len(child.strip()) for child in element.children if isinstance(child, str))
-            chars[element.parent] += chars[element]
-    return chars
-
-
-def _name_words(element: Element) -> set[str]:
-    if not element.attributes:
-        return set()
-    names = element.attributes.get("class", "").split()
-    # The id of a heading is often made from its own words.
-    if element.tag not in HEADINGS:
-        names += element.attributes.get("id", "").split()
-    return {word.lower() for name in names if not name.startswith(MODIFIERS) for word in NAME_WORD.findall(name)}
-
-
-def _has_headline(element: Element) -> bool:
-    return any(not isinstance(child, str) and child.tag == "h1" for child in element.children)
-
-
-def _is_link(element: Element) -> bool:
-    return element.tag == "a" and "href" in element.attributes
+            return same_series or (alike and weighty)
+        return same_series or weighty or node.tag in TEXT_PARTS or node.tag not in BLOCKS or node in self.titled
 
 
-def _landmark(element: Element) -> str | None:
-    """Whether the page declares an element to be its "article" or its "main" part."""
-    return next((kind for kind in (element.tag, element.attributes.get("role")) if kind in LANDMARK_POINTS), None)
+def _is_fragment(element: Element, chars: int) -> bool:
+    """Whether a container is a list, quotation or part of a table of data, and so only part of an article."""
+    has_blocks = any(not isinstance(child, str) and child.tag in BLOCKS for child in element.children)
+    is_data_cell = element.tag in ("td", "th") and chars < DATA_CELL_CHARS and not has_blocks
+    return is_data_cell or element.tag in TEXT_PARTS or element.tag in ("tbody", "tr")

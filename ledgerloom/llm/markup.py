@@ -1,8 +1,9 @@
 """A forgiving element tree for web pages, which are seldom well formed."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
+from functools import cached_property
 from html.parser import HTMLParser
 
 # HTML elements by their part in a page's structure.
@@ -27,6 +28,10 @@ CLOSES = {
     "body": (["head"], []),
 }
 
+# Beginnings of classes that only describe a state or a topic, and one word of a name in any style.
+MODIFIERS = ("category-", "has-", "is-", "no-", "tag-", "with-")
+NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+
 # Python refuses to read thousands of digits, and eight are already beyond every character.
 OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{20})0*([0-9]{1,8})[0-9]*")
 
@@ -42,6 +47,22 @@ class Element:
     block: "Element | None" = None
     children: list["Element | str"] = field(default_factory=list)
 
+    @cached_property
+    def words(self) -> set[str]:
+        """The lower-case words in the class and id. A heading's id is left out, as it is often made from its text."""
+        names = self.attributes.get("class", "").split()
+        names += [] if self.tag in HEADINGS else self.attributes.get("id", "").split()
+        return {word.lower() for name in names if not name.startswith(MODIFIERS) for word in NAME_WORD.findall(name)}
+
+    @cached_property
+    def landmark(self) -> str | None:
+        """Whether the page declares this to be an "article" or its "main" part."""
+        return next((kind for kind in (self.tag, self.attributes.get("role")) if kind in ("article", "main")), None)
+
+    @property
+    def is_link(self) -> bool:
+        return self.tag == "a" and "href" in self.attributes
+
 
 def parse(html: str) -> list[Element]:
     """All elements in page order, under a root that comes first. Character references are decoded."""
@@ -51,6 +72,15 @@ def parse(html: str) -> list[Element]:
     return builder.elements
 
 
+def text_lengths(elements: list[Element]) -> Counter[Element]:
+    """How much text lies under each of the `elements`, given in page order. Those left out count as empty."""
+    chars = Counter()
+    for element in reversed(elements):
+        chars[element] += sum(len(child.strip()) for child in element.children if isinstance(child, str))
+        chars[element.parent] += chars[element]
+    return chars
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__()

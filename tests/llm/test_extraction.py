@@ -29,6 +29,7 @@ LAYOUTS = {
     f"<div class=post>{ARTICLE}</div><div id=rightSidebar>{CHATTER}</div><div id=comments>{CHATTER}</div>",
     "nameless divisions": f"<div>{LINKS}</div><div><div>{ARTICLE}</div></div><div><p>All rights reserved.</p></div>",
     "a table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<tr><td>Imprint</table>",
+    "a table with fonts": f"<table><tr><td>{LINKS}<td><font>Flood<br>{FIRST}<br>{SECOND}<br>End.</font><td>Buy</table>",
     "clutter inside": f"<article><h1>Flood</h1><div class=ad>Buy</div><p>{FIRST}</p><form>{CHATTER}</form>"
     f"<script>a='<p>x</p>'</script><p>{SECOND}<!-- x --><p hidden>x<p>End.</p>{LINKS}"
     f"<section class=comments><article>{CHATTER}</article></section></article>",
@@ -43,6 +44,10 @@ LAYOUTS = {
     "unclosed tags": f"<head><title>Site</title><body><div><h1>Flood</h2><p><b>{FIRST}<br><p><a name=x>{SECOND}<p>End.",
     "meaningless names": f"<p>We count our visitors.</p><div class=c1>{LINKS}</div><div class=c2>{ARTICLE}</div>"
     f"<div class=c3><p>{FIRST}</p></div><div class=c4><div><p>{FIRST}</div><div><p>{SECOND}</div></div>",
+    "equal columns": f"<div class=col><article>{ARTICLE}</article></div><div class=col><p>{FIRST}</p></div>",
+    "sections apart from the headline": f"<div class=post><header><h1>Flood</h1></header><div><section><p>{FIRST}"
+    f"<p>{SECOND}</section><section>End.</section></div></div><p>Imprint</p>",
+    "teasers marked as articles": f"<div>{ARTICLE}</div><section>{'<article><p>Read on.</p></article>' * 9}</section>",
     "nameless remarks": f"<article>{ARTICLE}</article><div><div><p>{FIRST}</p></div><div><p>{SECOND}</p></div></div>",
 }
 
