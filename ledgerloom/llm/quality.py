@@ -14,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import as_binaries, in_parts, utf8
+from ledgerloom.llm.batches import as_binaries, in_parts
 from ledgerloom.llm.corpus import texts_of, valid_text
 from ledgerloom.llm.terms import TERMS, term_weights
 
-# At most this many labelled documents are learned from. It bounds all that is collected (4 KB each) or broadcast.
+# At most this many labelled documents are learned from. It bounds all that is collected (2 KB each) or broadcast.
 MAX_LABELLED = 8192
 DIMENSIONS = 64
 NEIGHBOURS = 15
@@ -43,13 +43,17 @@ class QualityModel(NamedTuple):
     @classmethod
     def learn(cls, weights: np.ndarray, labels: np.ndarray, dimensions: int) -> "QualityModel":
         """Decompose the labelled documents' term `weights`, scaled by inverse document frequency and centred."""
-        rarity = 1 + np.log((1 + len(weights)) / (1 + np.count_nonzero(weights, axis=0)), dtype=np.float32)
-        centre = weights.sum(axis=0) / max(len(weights), 1)
-        spread = (weights - centre) * rarity
-        strengths, directions = np.linalg.eigh((spread.T @ spread).astype(np.float64))
+        blocks = np.array_split(weights, len(weights) // BLOCK_ROWS + 1)
+        rarity = 1 + np.log((1 + len(weights)) / (1 + sum(np.count_nonzero(block, axis=0) for block in blocks)))
+        centre = weights.sum(axis=0, dtype=np.float64) / max(len(weights), 1)
+        covariance = np.zeros((TERMS, TERMS))
+        for block in blocks:
+            spread = (block - centre) * rarity
+            covariance += spread.T @ spread
+        strengths, directions = np.linalg.eigh(covariance)
         leading = np.flatnonzero(strengths > 1e-6 * strengths[-1])[-dimensions:]
         space = cls(centre, rarity[:, None] * directions[:, leading], np.empty(0), labels)
-        return space._replace(vectors=space.embed(weights))
+        return space._replace(vectors=np.vstack([space.embed(block) for block in blocks]))
 
     def embed(self, weights: np.ndarray) -> np.ndarray:
         """Unit vectors in the latent space. A text without words gets the zero vector."""
@@ -85,7 +89,7 @@ def fit_quality_model(
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_parts(batches):
-            weights = term_weights(part["text"])
+            weights = term_weights(part["text"]).astype(np.float16)
             packed = as_binaries(weights.view(np.uint8).ravel(), np.arange(len(part) + 1) * weights[0].nbytes)
             yield part.drop_columns("text").append_column("weights", packed.cast(pa.binary()))
 
@@ -95,9 +99,11 @@ def fit_quality_model(
     known = known.join(texts.select("doc_id").distinct(), "doc_id")
     examples = texts.join(F.broadcast(known.orderBy(*lottery).limit(max_labelled)), "doc_id").distinct()
     weighed = examples.mapInArrow(weigh, "doc_id long, label double, weights binary")
-    sample = weighed.orderBy(*lottery, "weights").limit(max_labelled).toArrow()
-    weights = utf8(sample["weights"].combine_chunks())[0].view(np.float32).reshape(-1, TERMS)
-    return QualityModel.learn(weights, sample["label"].to_numpy(), dimensions)
+    weights, marks = bytearray(), []
+    for example in weighed.orderBy(*lottery, "weights").limit(max_labelled).toLocalIterator():
+        weights += example.weights
+        marks.append(example.label)
+    return QualityModel.learn(np.frombuffer(weights, np.float16).reshape(-1, TERMS), np.array(marks), dimensions)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = NEIGHBOURS) -> DataFrame:

@@ -7,6 +7,7 @@ ones of a batch are encoded, and the rest is array lookups.
 
 import json
 import os
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -41,16 +42,11 @@ def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
     `ValueError` for anything but a plain byte-level BPE, whose chunks encode independently.
     """
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
-    with open(path, encoding="utf-8") as file:
-        definition = json.load(file) | {"truncation": None, "padding": None}
-    tokenizer = Tokenizer.from_str(json.dumps(definition))
-    if not (_is_plain_byte_level(definition) and _ids_rank_merges(definition, tokenizer)):
+    with open(path, "rb") as file:
+        definition = file.read()
+    if not _is_plain_byte_level(json.loads(definition)):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")
-    spelled = _token_bytes(definition)
-    ranks = {token: number for number, token in spelled.items() if number not in tokenizer.get_added_tokens_decoder()}
-    by_rank = tiktoken.Encoding("ranks", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
-    token_bytes = pa.array([spelled.get(number, b"") for number in range(max(spelled) + 1)], pa.large_binary())
-    return spark.sparkContext.broadcast((tokenizer, by_rank, token_bytes))
+    return spark.sparkContext.broadcast({"definition": definition})
 
 
 class Chunks(NamedTuple):
@@ -71,7 +67,10 @@ class Encoder:
     """Gives the ids and texts that the tokenizer itself gives, with no tokens added or skipped."""
 
     def __init__(self, vocabulary: Broadcast):
-        self.tokenizer, self._by_rank, self.token_bytes = vocabulary.value
+        # A Python worker keeps its own copy of a broadcast value between tasks, and so builds this once.
+        if "built" not in vocabulary.value:
+            vocabulary.value["built"] = _build(vocabulary.value["definition"])
+        self.tokenizer, self._by_rank, self.token_bytes = vocabulary.value["built"]
         self.added_tokens = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -141,6 +140,7 @@ def _with_ends(cuts: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
 
 def _is_plain_byte_level(definition: dict) -> bool:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    merged_ids = (model["vocab"]["".join(pair).replace(" ", "")] for pair in model.get("merges", ()))
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
@@ -151,23 +151,30 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and not any(
             " " in token["content"] or token["lstrip"] or token["rstrip"] for token in definition["added_tokens"]
         )
+        and all(earlier < later for earlier, later in pairwise(merged_ids))
     )
 
 
-def _ids_rank_merges(definition: dict, tokenizer: Tokenizer) -> bool:
-    """Whether merged tokens encode to themselves and are numbered in merge order.
+def _build(definition: bytes) -> tuple[Tokenizer, tiktoken.Encoding, pa.LargeBinaryArray]:
+    """The tokenizer, the same vocabulary for the faster library, and the bytes that each id stands for.
 
-    Then merging the pair that gives the lowest id is the same as following the merge list.
+    That library merges whichever pair gives the lowest id. This equals following the merge list
+    if ids rise in merge order and every token encodes to itself, as in any trained vocabulary.
     """
-    model = definition["model"]
-    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
-    ids = [model["vocab"][token] for token in merged]
-    return ids == sorted(ids) and all(len(tokenizer.model.tokenize(token)) == 1 for token in merged)
-
-
-def _token_bytes(definition: dict) -> dict[int, bytes]:
-    """The bytes that each id stands for."""
+    tokenizer = Tokenizer.from_buffer(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    added = {number: token.content.encode() for number, token in tokenizer.get_added_tokens_decoder().items()}
     hidden = dict(enumerate(sorted(set(range(256)) - set(VISIBLE_BYTES)), start=0x100))
-    added = {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
-    learned = ((token, number) for token, number in definition["model"]["vocab"].items() if number not in added)
-    return {number: token.translate(hidden).encode("latin-1") for token, number in learned} | added
+    ranks = {}
+    for token, number in tokenizer.get_vocab().items():
+        if number not in added:
+            if len(tokenizer.model.tokenize(token)) != 1:
+                raise ValueError(f"The merges of this tokenizer do not lead to its token {token!r}.")
+            ranks[token.translate(hidden).encode("latin-1")] = number
+    spelled = {number: token for token, number in ranks.items()} | added
+    return (
+        tokenizer,
+        tiktoken.Encoding("ranks", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={}),
+        pa.array([spelled.get(number, b"") for number in range(max(spelled) + 1)], pa.large_binary()),
+    )
