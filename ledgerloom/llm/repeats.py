@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import named
 from ledgerloom.llm.batches import in_parts
 from ledgerloom.llm.corpus import boxed, texts_of, unboxed, valid_text
-from ledgerloom.llm.seeds import REPEAT, SEED, Stretch, extend, unmatched_windows, winnow
+from ledgerloom.llm.seeds import REPEAT, Stretch, extend, fold_periods, unfold_periods, unmatched, window_seeds, winnow
 from ledgerloom.operators.joins import broadcast_if_small, lookup
 from ledgerloom.operators.lineage import materialize, materialize_measured
 
@@ -35,7 +35,7 @@ DOCUMENT = ("doc_id", "variant")
 BLOCK = (*DOCUMENT, "block")
 SOURCE_BLOCK = ("source_id", "source_variant", "source_block")
 ROLES = ("is_target", "is_source")
-SEEDS = "seeds array<struct<hash: long, position: int, first: int, last: int>>"
+SEEDS = "seeds array<struct<hash: long, position: int, first: int, last: int, period: int>>"
 REPEATS = "repeats array<struct<start: int, end: int, source_start: int>>"
 
 
@@ -80,7 +80,7 @@ def _spans(docs: DataFrame, window_words: int, anchor_words: int, block_words: i
     if not 0 < anchor_words <= window_words:
         raise ValueError("An anchor must have at least one word and fit in a window.")
     texts = texts_of(docs).where("doc_id IS NOT NULL").withColumn("variant", F.hash("text"))
-    meetings = _meetings(materialize(_anchors(texts, window_words, anchor_words)), block_words)
+    meetings = _meetings(materialize(_anchors(texts, window_words, anchor_words, block_words)), block_words)
     blocks = materialize(_blocks(texts, _roles(meetings), window_words, block_words))
     passes = []
     while True:
@@ -95,10 +95,11 @@ def _spans(docs: DataFrame, window_words: int, anchor_words: int, block_words: i
         blocks = materialize(lookup(targets, broadcast_if_small(_roles(meetings)), *BLOCK))
 
 
-def _anchors(texts: DataFrame, window_words: int, anchor_words: int) -> DataFrame:
+def _anchors(texts: DataFrame, window_words: int, anchor_words: int, block_words: int) -> DataFrame:
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_parts(batches):
-            yield part.drop_columns("text").append_column("seeds", winnow(part["text"], window_words, anchor_words))
+            seeds = fold_periods(winnow(part["text"], window_words, anchor_words), block_words)
+            yield part.drop_columns("text").append_column("seeds", seeds)
 
     return texts.mapInArrow(choose, f"doc_id long, variant int, {SEEDS}").withColumn("block", F.lit(None).cast("int"))
 
@@ -109,8 +110,16 @@ def _meetings(seeded: DataFrame, block_words: int) -> DataFrame:
     seeds = seeds.withColumn("block", F.expr(f"coalesce(block, int(position div {block_words}))"))
     place = "struct(doc_id AS source_id, variant AS source_variant, position AS source_position, block AS source_block)"
     earliest = seeds.groupBy("hash").agg(*named(source=f"min({place})", uses="count(*)")).where("uses > 1")
-    hits = lookup(seeds, broadcast_if_small(earliest.drop("uses")), "hash").where(f"source < {place}")
-    gathered = named(hits="sort_array(collect_set(struct(position, first, last, source_position)))")
+    paired = lookup(seeds, broadcast_if_small(earliest.drop("uses")), "hash")
+    # Of a series that is itself the earliest, all but the first member meet that one.
+    later = F.expr(f"source < {place}")
+    hits = paired.where(later | (F.col("period") > 0)).withColumns(
+        {
+            "first": F.when(later, F.col("first")).otherwise(F.col("position") + 1),
+            "position": F.when(later, F.col("position")).otherwise(F.col("position") + F.col("period")),
+        }
+    )
+    gathered = named(hits="sort_array(collect_set(struct(position, first, last, period, source_position)))")
     return materialize(hits.select("*", "source.*").groupBy(*BLOCK, *SOURCE_BLOCK).agg(*gathered))
 
 
@@ -152,15 +161,15 @@ def _extended(meetings: DataFrame, blocks: DataFrame, window_words: int, block_w
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_parts(batches, column="words"):
-            repeats, seeds = [], []
+            repeats, left = [], []
             for meeting in part.to_pylist():
-                target, hits = stretch(meeting["block"], meeting["words"]), meeting["hits"]
+                target, hits = stretch(meeting["block"], meeting["words"]), list(unfold_periods(meeting["hits"]))
                 source = stretch(meeting["source_block"], meeting["source_words"])
                 repeats.append(extend(target, source, hits, window_words))
-                seeds.append(list(unmatched_windows(target, hits, repeats[-1], window_words)))
+                left.append(unmatched(target, hits, repeats[-1], window_words))
             keys = {name: part[name] for name in (*BLOCK, "source_id")}
-            found = {"repeats": pa.array(repeats, pa.list_(REPEAT)), "seeds": pa.array(seeds, pa.list_(SEED))}
-            yield pa.record_batch(keys | found)
+            seeds = window_seeds(left, window_words)
+            yield pa.record_batch(keys | {"repeats": pa.array(repeats, pa.list_(REPEAT)), "seeds": seeds})
 
     # A source may meet a large part of the corpus, whereas a target meets no more blocks than it has seeds.
     targets, sources = (blocks.where(role).select(*BLOCK, "words").dropDuplicates(BLOCK) for role in ROLES)

@@ -3,6 +3,9 @@
 A *window* is a run of words of the threshold length, named by the position of its first word. A
 *seed* is a run of words at `position` that answers for the windows from `first` to `last`, all
 of which contain it. Equal windows always lie under equal seeds, at the same distance.
+
+Text that repeats itself, such as a word pair over and over, has the same seed every few words.
+These are carried as one, with their `period`, and told apart again only when they are extended.
 """
 
 from bisect import bisect_right
@@ -11,14 +14,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
 from ledgerloom.llm.batches import as_lists, offsets_of, ranges
 from ledgerloom.llm.words import gram_hashes, split_words, word_hashes
 
-SEED = pa.struct({"hash": pa.int64(), "position": pa.int32(), "first": pa.int32(), "last": pa.int32()})
+SEED = pa.struct({"hash": pa.int64()} | dict.fromkeys(["position", "first", "last", "period"], pa.int32()))
 REPEAT = pa.struct({"start": pa.int32(), "end": pa.int32(), "source_start": pa.int32()})
 
+# Where a match starts and ends in the target, and where it starts in the source.
+Repeat = tuple[int, int, int]
+
 
 class Stretch(NamedTuple):
     """Consecutive `words` of a document, the first of which has the position `start`."""
@@ -27,10 +32,11 @@ class Stretch(NamedTuple):
     words: list[bytes]
 
 
-def winnow(texts: pa.Array, window_words: int, anchor_words: int) -> pa.ListArray:
+def winnow(texts: pa.Array, window_words: int, anchor_words: int, starts: np.ndarray | int = 0) -> pa.ListArray:
     """Per text, its seeds: the run of `anchor_words` with the lowest hash in each window, the leftmost if tied.
 
     Neighbouring windows mostly choose the same run (Schleimer, Wilkerson and Aiken, SIGMOD 2003).
+    `starts` are the positions of the texts' first words, if they are only parts of documents.
     """
     words = split_words(texts)
     hashes = gram_hashes(word_hashes(words), anchor_words)
@@ -48,13 +54,40 @@ def winnow(texts: pa.Array, window_words: int, anchor_words: int) -> pa.ListArra
     firsts = np.flatnonzero(np.diff(chosen, prepend=-1))
     lasts = np.flatnonzero(np.diff(chosen, append=-1))
     offsets = np.searchsorted(firsts, offsets_of(counts))
-    origins = np.repeat(words.offsets[:-1], np.diff(offsets))
+    origins = np.repeat(words.offsets[:-1] - starts, np.diff(offsets))
     places = ((each - origins).astype(np.int32) for each in (chosen[firsts], windows[firsts], windows[lasts]))
-    return as_lists(pa.StructArray.from_arrays([hashes[chosen[firsts]].view(np.int64), *places], type=SEED), offsets)
+    columns = [hashes[chosen[firsts]].view(np.int64), *places, np.zeros(len(firsts), np.int32)]
+    return as_lists(pa.StructArray.from_arrays(columns, type=SEED), offsets)
+
+
+def fold_periods(seeds: pa.ListArray, block_words: int) -> pa.ListArray:
+    """`seeds` with each evenly spaced series of equal ones as one. A series ends with its block."""
+    hashes, positions, firsts, lasts, _ = (column.to_numpy() for column in seeds.values.flatten())
+    offsets, steps = seeds.offsets.to_numpy(), np.diff(positions, prepend=0, append=0)
+    follows = np.zeros(len(hashes) + 1, bool)
+    follows[1:-1] = (hashes[1:] == hashes[:-1]) & (firsts[1:] == positions[:-1] + 1)
+    follows[1:-1] &= np.diff(positions // block_words) == 0
+    follows[offsets] = False
+    follows[1:] &= ~follows[:-1] | (np.diff(steps) == 0)
+    bounds = np.flatnonzero(~follows)
+    heads, tails = bounds[:-1], bounds[1:] - 1
+    periods = np.where(tails > heads, steps[tails], 0).astype(np.int32)
+    columns = [hashes[heads], positions[heads], firsts[heads], lasts[tails], periods]
+    return as_lists(pa.StructArray.from_arrays(columns, type=SEED), np.searchsorted(bounds, offsets))
+
+
+def unfold_periods(hits: list[dict]) -> Iterator[dict]:
+    """Each member of the series that `fold_periods` made one."""
+    for hit in hits:
+        position, first = hit["position"], hit["first"]
+        while hit["period"] and position < hit["last"]:
+            yield hit | {"position": position, "first": first, "last": position, "period": 0}
+            position, first = position + hit["period"], position + 1
+        yield hit | {"position": position, "first": first, "period": 0}
 
 
-def extend(target: Stretch, source: Stretch, hits: list[dict], window_words: int) -> list[tuple[int, int, int]]:
-    """The maximal matches (start, end, start in the source) of a window or more that the `hits` lead to.
+def extend(target: Stretch, source: Stretch, hits: list[dict], window_words: int) -> list[Repeat]:
+    """The maximal matches of a window or more that the `hits` lead to.
 
     A hit is a seed of `target` with the `source_position` of an equal one. Words themselves are
     compared, the seed's included. Hits come in order, and one is skipped if the last match holds all
@@ -80,18 +113,25 @@ def extend(target: Stretch, source: Stretch, hits: list[dict], window_words: int
     return maximal
 
 
-def unmatched_windows(
-    target: Stretch, hits: list[dict], repeats: list[tuple[int, int, int]], window_words: int
-) -> Iterator[tuple[int, int, int, int]]:
-    """Each window of the `hits` that none of the maximal `repeats` holds, as a seed of its own."""
-    starts = [start for start, _, _ in repeats]
+def unmatched(target: Stretch, hits: list[dict], repeats: list[Repeat], window_words: int) -> list[Stretch]:
+    """The stretches made of those windows of the `hits` that none of the maximal `repeats` holds."""
+    starts, runs = [start for start, _, _ in repeats], []
     for hit in hits:
         window = hit["first"]
         while window <= hit["last"]:
             before = bisect_right(starts, window)
             beyond = repeats[before - 1][1] - window_words + 1 if before else 0
             if beyond <= window:
-                at = window - target.start
-                digest = xxhash.xxh3_64_intdigest(b" ".join(target.words[at : at + window_words]))
-                yield digest - (1 << 63), window, window, window
-            window = max(window + 1, beyond)
+                beyond = min([hit["last"] + 1, *starts[before : before + 1]])
+                runs.append((runs.pop()[0] if runs and runs[-1][1] == window else window, beyond))
+            window = beyond
+    origin, words = target
+    return [Stretch(first, words[first - origin : end - 1 + window_words - origin]) for first, end in runs]
+
+
+def window_seeds(groups: list[list[Stretch]], window_words: int) -> pa.ListArray:
+    """Per group, every window of its stretches as a seed of its own."""
+    stretches = [stretch for group in groups for stretch in group]
+    texts = pa.array([b" ".join(stretch.words) for stretch in stretches], pa.large_binary())
+    seeds = winnow(texts, window_words, window_words, np.array([stretch.start for stretch in stretches], np.int64))
+    return as_lists(seeds.values, seeds.offsets.to_numpy()[offsets_of([len(group) for group in groups])])

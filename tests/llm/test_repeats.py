@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import jobs, repeats
 from ledgerloom.llm.repeats import remove_repeats, repeated_spans
-from ledgerloom.llm.seeds import winnow
+from ledgerloom.llm.seeds import fold_periods, unfold_periods, winnow
 from tests.comparing import in_order, rows_of
 from tests.llm.corpora import assert_job_matches_its_sql, changed, documents, odd_rows, prose, with_clashing_columns
 
@@ -64,6 +64,12 @@ def test_texts_of_few_different_words_share_anchors_in_every_way(spark, as_if_la
     assert words_left(remove_repeats(documents(spark, rows), window, anchor, block)) == every_window(rows, window)
 
 
+def test_passages_that_repeat_themselves_at_different_lengths(spark):
+    generator, units = random.Random(0), ["a ", "a b ", "b a ", "a a b ", "c "]
+    rows = [(n, "".join(generator.choice(units) * generator.randrange(14) for _ in range(6))) for n in range(80)]
+    assert words_left(remove_repeats(documents(spark, rows), 14, 3, 32)) == every_window(rows, 14)
+
+
 def test_colliding_anchors_change_nothing(spark, monkeypatch):
     anchors = repeats._anchors
     collided = F.transform("seeds", lambda seed: seed.withField("hash", seed["hash"] % 3))
@@ -94,3 +100,13 @@ def test_every_window_has_one_seed_and_equal_windows_have_equal_ones(texts, anch
             place = seed["hash"], seed["position"] - window
             assert 0 <= place[1] <= 6 - anchor
             assert seen.setdefault(tuple(words[window : window + 6]), place) == place
+
+
+@given(st.lists(st.lists(st.sampled_from(["a", "b", "a b a b a b"]), max_size=20).map(" ".join)), st.integers(1, 7))
+def test_folded_seeds_unfold_to_what_they_were(texts, window):
+    seeds = winnow(pa.array(texts, pa.string()), window, min(window, 2))
+    assert [list(unfold_periods(folded)) for folded in fold_periods(seeds, 16).to_pylist()] == seeds.to_pylist()
+
+
+def test_a_word_pair_over_and_over_has_one_seed_per_block():
+    assert len(fold_periods(winnow(pa.array(["so on " * 1000]), 50, 20), 512)[0]) == 4
