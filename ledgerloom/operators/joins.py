@@ -6,11 +6,15 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.lineage import materialize_counted
+from ledgerloom.functions import named
+from ledgerloom.operators.lineage import materialize, materialize_counted
 
 # Rows of a few numeric columns that every executor can hold: some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
 
+# A sieve has at most this many rows of 64 bits, however many keys it holds.
+SIEVE_ROWS = 1_000_000
+
 
 def lookup(rows: DataFrame, summary: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join `rows` to an aggregate that has one row per key. Null keys match each other.
@@ -38,6 +42,37 @@ def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFra
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
 
 
+def sparse_lookup(
+    rows: DataFrame, summary: DataFrame, *keys: str, how: str = "inner", size: int | None = None
+) -> DataFrame:
+    """An "inner", "left" or "left_anti" `lookup` that spares the shuffle to rows without a match.
+
+    `size` bounds the rows of `summary`, or the elements of its arrays; by default it is counted.
+    A small summary is broadcast. Of a larger one only a *sieve* is: a Bloom filter of its keys, of
+    bounded size. The rows that pass it are shuffled and joined exactly, and the others stay where
+    they lie. A summary with more keys than the sieve has bits is joined in the ordinary way.
+
+    Keys must have the same types on both sides, and `rows` may be read twice.
+    """
+    if how not in ("inner", "left", "left_anti") or rows.select(*keys).dtypes != summary.select(*keys).dtypes:
+        raise ValueError("A sparse lookup is an inner, left or left_anti join on keys of equal types.")
+    if size is None:
+        summary, size = materialize_counted(summary)
+    if not BROADCAST_ROWS < size <= 64 * SIEVE_ROWS:
+        return lookup(rows, broadcast_if_small(summary, size), *keys, how=how)
+
+    hashed = f"xxhash64({', '.join(keys)})"
+    slot = f"pmod(shiftright({hashed}, 12), {SIEVE_ROWS})"
+    bits = f"(shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(shiftright({hashed}, 6) & 63)))"
+    sieve = summary.groupBy(*named(_sieve_slot=slot)).agg(*named(_sieve_bits=f"bit_or({bits})"))
+    sieve = F.broadcast(materialize(sieve))
+    passes = F.expr(f"{slot} = _sieve_slot AND ({bits} & ~_sieve_bits) = 0")
+    joined = lookup(rows.join(sieve, passes, "left_semi"), summary, *keys, how=how)
+    if how == "inner":
+        return joined
+    return joined.unionByName(rows.join(sieve, passes, "left_anti"), allowMissingColumns=True)
+
+
 def flag_known(rows: DataFrame, value: str, parent: DataFrame, key: str, flag: str) -> DataFrame:
     """Add the column `flag`: true where the expression `value` is a unique `key` of `parent`, else null."""
     keys = parent.selectExpr(f"{key} AS _parent_key", f"true AS {flag}")

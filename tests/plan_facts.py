@@ -15,6 +15,18 @@ def scan_metric(result, name: str) -> int:
     return result._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply(name).value()
 
 
+def shuffled_rows(result) -> int:
+    """How many rows all shuffles of a plan write, with adaptive execution off."""
+    result.collect()
+    pending, written = [result._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        pending += map(node.children().apply, range(node.children().size()))
+        if node.nodeName() == "Exchange":
+            written += node.metrics().apply("shuffleRecordsWritten").value()
+    return written
+
+
 def largest_share(result) -> float:
     """The share of all rows that the fullest partition holds."""
     sizes = [size for _, size in result.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
