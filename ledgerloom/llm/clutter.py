@@ -4,7 +4,7 @@ import re
 from collections.abc import Callable
 from enum import Enum, auto
 
-from ledgerloom.llm.markup import HEADINGS, Element, text_lengths
+from ledgerloom.llm.markup import HEADINGS, Element, holding, text_lengths, within
 
 # Elements, ARIA roles, and words in a class or id that mark clutter.
 CLUTTER_TAGS = frozenset(
@@ -21,6 +21,8 @@ CLUTTER_WORDS = frozenset(
     popup promo recommended related share sharing sidebar signup social sponsor sponsored subscribe toolbar
     topbar widget""".split()
 )
+SUSPECT_WORDS = CLUTTER_WORDS | COMMENT_WORDS
+
 # Words in a class or id that mark an article.
 ARTICLE_WORDS = frozenset("article entry post story".split())
 
@@ -44,7 +46,7 @@ def without_clutter(elements: list[Element]) -> list[Element]:
 
     The page's header goes, whereas an article's own header keeps its headings.
     """
-    wrappers, headed = _wrappers(elements), _holding(elements, lambda element: element.tag in HEADINGS)
+    wrappers, headed = _wrappers(elements), holding(elements, lambda element: element.tag in HEADINGS)
     zones = {}
     for element in elements:
         outer = zones.get(element.parent) if element.parent else Zone.PAGE
@@ -60,7 +62,7 @@ def _zone(element: Element, outer: Zone, is_wrapper: bool, has_heading: bool) ->
     """The zone of an element within `outer`, or None for clutter."""
     if element.tag in WHOLE_PAGE_TAGS:
         return Zone.ARTICLE if element.landmark else outer
-    if _is_surely_clutter(element) or (not is_wrapper and (element.tag == "form" or element.words & CLUTTER_WORDS)):
+    if _is_surely_clutter(element) or (not is_wrapper and _seems_clutter(element)):
         return None
     zone = Zone.ARTICLE if element.landmark or element.words & ARTICLE_WORDS else outer
     if outer is Zone.HEADER or (not is_wrapper and "header" in (element.tag, *element.words)):
@@ -75,31 +77,26 @@ def _is_surely_clutter(element: Element) -> bool:
     return (
         element.tag in CLUTTER_TAGS
         or attributes.get("role") in CLUTTER_ROLES
-        or not element.words.isdisjoint(COMMENT_WORDS)
         or "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or HIDING_STYLE.search(attributes.get("style", "")) is not None
     )
 
 
-def _wrappers(elements: list[Element]) -> set[Element]:
-    """The elements that hold a landmark or the headline and also most of the text.
-
-    Such a one is spared even if it is a form or has a misleading name.
-    """
-    chars = text_lengths([element for element in elements if element.tag not in CLUTTER_TAGS])
+def _seems_clutter(element: Element) -> bool:
+    return element.tag not in WHOLE_PAGE_TAGS and (element.tag == "form" or not element.words.isdisjoint(SUSPECT_WORDS))
 
-    def marks_article(element: Element) -> bool:
-        is_headline = element.tag == "h1" and chars[element.parent] - chars[element] > MIN_BODY_CHARS
-        return is_headline or element.landmark is not None
-
-    return {element for element in _holding(elements, marks_article) if 2 * chars[element] > chars[elements[0]]}
 
+def _wrappers(elements: list[Element]) -> set[Element]:
+    """The elements that hold a landmark or the headline and also most of the text that is not clutter.
 
-def _holding(elements: list[Element], is_wanted: Callable[[Element], bool]) -> set[Element]:
-    """The wanted elements and all their ancestors."""
-    found = set()
-    for element in reversed(elements):
-        if element in found or is_wanted(element):
-            found.update((element, element.parent or element))
-    return found
+    Such a one is spared even if it is a form or has a misleading name. Comments are often marked as
+    articles, so only the headline spares an element that is named for them.
+    """
+    visible = [element for element in elements if element.tag not in CLUTTER_TAGS]
+    chars = text_lengths(visible)
+    holders = holding(elements, lambda each: each.tag == "h1" and chars[each.parent] - chars[each] > MIN_BODY_CHARS)
+    comments = within(elements, lambda each: each not in holders and not each.words.isdisjoint(COMMENT_WORDS))
+    holders |= holding(elements, lambda each: each.landmark is not None and each not in comments)
+    chars = text_lengths([element for element in visible if element in holders or not _seems_clutter(element)])
+    return {element for element in holders if 2 * chars[element] > chars[elements[0]]}

@@ -1,6 +1,6 @@
 """The main text of web pages, by scoring their element tree.
 
-Elements that declare themselves as menus, adverts, comments and the like are pruned. Every
+Menus, adverts, comments and the like are pruned first (see `clutter` and `unmarked`). Every
 paragraph left earns points for its length and its commas and passes them to its ancestors, less
 at each level. A container's points are discounted by the share of its text that is links. The
 best container is kept, with the siblings that continue it.
@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.clutter import ARTICLE_WORDS, without_clutter
+from ledgerloom.llm.clutter import ARTICLE_WORDS, WHOLE_PAGE_TAGS, without_clutter
 from ledgerloom.llm.corpus import valid_text
-from ledgerloom.llm.markup import BLOCKS, PARAGRAPHS, Element, parse, text_lengths
+from ledgerloom.llm.markup import BLOCKS, PARAGRAPHS, Element, parse, text_lengths, within
+from ledgerloom.llm.unmarked import unmarked_clutter
 
 # Words in a class or id that speak for a container, and the commas of several scripts.
 CONTENT_WORDS = ARTICLE_WORDS | {"body", "content", "main", "text"}
@@ -55,7 +56,7 @@ def main_text(html: str) -> str:
 
     Any input is accepted, at any length or depth. Of containers that tie, the first in the page wins.
     """
-    page = _ScoredPage(parse(html))
+    page = _ScoredPage(*_pruned(parse(html)))
     pieces, pending = [], page.article()[::-1]
     while pending:
         node = pending.pop()
@@ -69,17 +70,30 @@ def main_text(html: str) -> str:
     return " ".join("".join(pieces).split())
 
 
+def _pruned(elements: list[Element]) -> tuple[list[Element], Counter[Element]]:
+    """The elements that are left without clutter of either kind, and their text lengths."""
+    elements = without_clutter(elements)
+    chars = text_lengths(elements)
+    clutter = unmarked_clutter(elements, chars)
+    if not clutter:
+        return elements, chars
+    gone = within(elements, lambda element: element in clutter)
+    for element in clutter:
+        element.children = []
+    elements = [element for element in elements if element not in gone]
+    return elements, text_lengths(elements)
+
+
 class _ScoredPage:
-    """A page without its clutter, and the text, links and points under each of its elements.
+    """A page without its clutter, and the text, links, blocks of text and points under each of its elements.
 
     `own_points` are those of the paragraphs directly in an element, or in what it merely wraps.
     `headlines` are first-level headings and their mere wrappers, and `titled` the parents of those.
     """
 
-    def __init__(self, elements: list[Element]):
-        self.elements = without_clutter(elements)
-        self.chars = text_lengths(self.elements)
-        self.link_chars, self.points, self.own_points = Counter(), Counter(), Counter()
+    def __init__(self, elements: list[Element], chars: Counter[Element]):
+        self.elements, self.chars = elements, chars
+        self.link_chars, self.blocks, self.points, self.own_points = Counter(), Counter(), Counter(), Counter()
         for element in reversed(self.elements):
             if element.is_link:
                 self.link_chars[element] = self.chars[element]
@@ -87,6 +101,7 @@ class _ScoredPage:
         self.menus = set(self._menus())
         for block, points in self._paragraph_points():
             ancestor = block.parent.block if block.tag in PARAGRAPHS else block
+            self.blocks[block] += 1
             self.own_points[ancestor] += points
             for share in ANCESTOR_SHARES:
                 self.points[ancestor] += share * points
@@ -96,6 +111,7 @@ class _ScoredPage:
         self.landmarks = Counter(element.landmark for element in self.elements)
         self.headlines = {element for element in self.elements if element.tag == "h1"}
         for element in reversed(self.elements[1:]):
+            self.blocks[element.parent] += self.blocks[element]
             if self.chars[element.parent] == self.chars[element]:
                 self.own_points[element.parent] += self.own_points[element]
                 self.headlines.update([element.parent] if element in self.headlines else [])
@@ -125,14 +141,13 @@ class _ScoredPage:
         return [best]
 
     def _menus(self) -> Iterator[Element]:
-        """The containers that hold several links and little else, not counting the menus inside them."""
+        """The blocks that hold links and little else, not counting the menus inside them."""
         links, link_chars, in_menus = Counter(), Counter(), Counter()
         for element in reversed(self.elements):
             if element.is_link:
                 links[element], link_chars[element] = 1, self.chars[element]
-            is_container = element.block is element and element.tag not in PARAGRAPHS and not element.landmark
             mostly_links = link_chars[element] > MENU_LINK_DENSITY * (self.chars[element] - in_menus[element])
-            if is_container and links[element] > 1 and mostly_links:
+            if mostly_links and _can_be_menu(element, links[element]):
                 links[element], link_chars[element], in_menus[element] = 0, 0, self.chars[element]
                 yield element
             for counts in (links, link_chars, in_menus):
@@ -140,10 +155,9 @@ class _ScoredPage:
 
     def _paragraph_points(self) -> Iterator[tuple[Element, float]]:
         """A paragraph is all the text that stands in a block itself, and not in a block inside it."""
-        chars, commas, in_menus = Counter(), Counter(), set()
+        chars, commas, in_menus = Counter(), Counter(), within(self.elements, lambda element: element in self.menus)
         for element in self.elements:
-            if element in self.menus or element.parent in in_menus:
-                in_menus.add(element)
+            if element in in_menus:
                 continue
             for child in element.children:
                 if isinstance(child, str) and not child.isspace():
@@ -175,8 +189,22 @@ class _ScoredPage:
         weighty = self.own_points[node] >= SIBLING_SHARE * max(self.points[best], self.own_points[best])
         if is_complete:
             return same_series or (alike and weighty)
+        if alike and self._is_wrapped_paragraph(best):
+            return True
         return same_series or weighty or node.tag in TEXT_PARTS or node.tag not in BLOCKS or node in self.titled
 
+    def _is_wrapped_paragraph(self, element: Element) -> bool:
+        """Whether this is a single paragraph beside the headline, on a page that gives each a container."""
+        return element.parent in self.titled and element.parent.tag not in WHOLE_PAGE_TAGS and self.blocks[element] == 1
+
+
+def _can_be_menu(element: Element, links: int) -> bool:
+    """A paragraph takes three links to be a menu and a container two, but a bare link in a division is a banner."""
+    if element.tag in PARAGRAPHS:
+        return element.tag == "p" and links > 2
+    is_banner = element.tag == "div" and any(not isinstance(child, str) and child.is_link for child in element.children)
+    return element.block is element and not element.landmark and (links > 1 or is_banner)
+
 
 def _is_fragment(element: Element, chars: int) -> bool:
     """Whether a container is a list, quotation or part of a table of data, and so only part of an article."""

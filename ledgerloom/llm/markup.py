@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
 from html.parser import HTMLParser
@@ -63,6 +64,14 @@ class Element:
     def is_link(self) -> bool:
         return self.tag == "a" and "href" in self.attributes
 
+    def walk(self) -> Iterator["Element | str"]:
+        """This element and all that it holds, in page order."""
+        pending = [self]
+        while pending:
+            yield (node := pending.pop())
+            if not isinstance(node, str):
+                pending += reversed(node.children)
+
 
 def parse(html: str) -> list[Element]:
     """All elements in page order, under a root that comes first. Character references are decoded."""
@@ -81,6 +90,24 @@ def text_lengths(elements: list[Element]) -> Counter[Element]:
     return chars
 
 
+def holding(elements: list[Element], is_wanted: Callable[[Element], bool]) -> set[Element]:
+    """The wanted `elements` and all their ancestors."""
+    found = set()
+    for element in reversed(elements):
+        if element in found or is_wanted(element):
+            found.update((element, element.parent or element))
+    return found
+
+
+def within(elements: list[Element], is_wanted: Callable[[Element], bool]) -> set[Element]:
+    """The wanted `elements` and all their descendants."""
+    found = set()
+    for element in elements:
+        if element.parent in found or is_wanted(element):
+            found.add(element)
+    return found
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__()

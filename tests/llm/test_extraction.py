@@ -20,6 +20,7 @@ EXPECTED = f"Flood {FIRST} {SECOND} End."
 
 CHATTER = "<p>" + "Noise, more noise, and yet more noise. " * 12 + "</p>"
 LINKS = "<ul>" + "<li><a href='/more'>Another story, with a long title, to read next</a>" * 12 + "</ul>"
+REMARK = "<p>I read this twice, and, frankly, I think the council, not the weather, is to blame for it.</p>"
 SCRAPS = "< > </ <! <![ <!-- <? & &# ; x = ' <p> </p> <a <li> <td> <h1> <br/> <header>".split()
 
 LAYOUTS = {
@@ -49,14 +50,42 @@ LAYOUTS = {
     f"<p>{SECOND}</section><section>End.</section></div></div><p>Imprint</p>",
     "teasers marked as articles": f"<div>{ARTICLE}</div><section>{'<article><p>Read on.</p></article>' * 9}</section>",
     "nameless remarks": f"<article>{ARTICLE}</article><div><div><p>{FIRST}</p></div><div><p>{SECOND}</p></div></div>",
+    "a long signed thread": f"<div>{ARTICLE}</div><div>{f'<div><b>Ann</b>{REMARK}</div>' * 30}</div>",
+    "a listed thread": f"<article>{ARTICLE}</article><ol>{f'<li><cite>Ann</cite><time>May</time>{REMARK}' * 60}</ol>",
+    "a counted thread": f"<div>{ARTICLE}<h3>Comments (3)</h3>{f'<div>{REMARK}</div>' * 3}</div>",
+    "a captioned thread": f"<div>{ARTICLE}</div><div><h3>Comments</h3>{REMARK * 30}</div>",
+    "a thread in the article": f"<article>{ARTICLE}<section><h2>Reader comments</h2>{REMARK * 3}</section></article>",
+    "nameless teasers": f"<div>{ARTICLE}</div><div>{f'<div><h3><a href=/x>More</a></h3>{REMARK}</div>' * 30}</div>",
+    "related links": f"<article>{ARTICLE}<div><h3>Related articles</h3>{LINKS}</div></article>",
+    "a line of links": f"<div>{ARTICLE}<p><a href=/a>Share</a> | <a href=/b>Mail</a> | <a href=/c>Print</a></div>",
+    "nameless adverts": f"<div><h1>Flood</h1><div><a href=/buy>Cheap boots</a></div><p>{FIRST}</p>"
+    f"<div><span>Advertisement</span><p>Buy boots.</p></div><p>{SECOND}<p>Sponsored<p>End.</div>",
+    "wrapped paragraphs": f"<div><h1>Flood</h1><div><p>{FIRST}</div><div>{SECOND}</div><div><p>End.</div></div>"
+    "<div>Imprint</div>",
+    "an article open to comments": f"<article class='post comments-open'>{ARTICLE}</article>",
+    "a wrapper outweighed by clutter": f"<form><div class=sidebar-right>{ARTICLE}</div></form>"
+    f"<div class=comments><article>{CHATTER * 3}</article></div><div class=footer>{CHATTER * 3}</div>",
 }
 
+LOOKALIKES = [
+    f"<section><h2>Comments</h2><p>{FIRST}</p></section>",
+    f"<h2>One response to the flood</h2><p>{FIRST}</p>",
+    "<table><tr><th>Advertisement</th><th>Comments</th></tr><tr><td>Boots</td><td>Sold out</td></tr></table>",
+    "<div>The <b>advertisement</b> was withdrawn.</div>",
+    f"<div>{f'<div><b>What then?</b><p>{SECOND}</p></div>' * 3}</div>",
+]
+
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found(layout):
     assert main_text(LAYOUTS[layout]) == EXPECTED
 
 
+@pytest.mark.parametrize("part", LOOKALIKES, ids=range(len(LOOKALIKES)))
+def test_parts_of_an_article_that_resemble_clutter_stay(part):
+    assert main_text(f"<div>{ARTICLE}{part}</div>") == " ".join([EXPECTED, *re.sub("<[^>]*>", " ", part).split()])
+
+
 def test_the_job_returns_what_stands_in_the_sample_articles(spark, medium_dir):
     expected = []
     for page in pq.read_table(f"{medium_dir}/pages.parquet").to_pylist():
