@@ -27,7 +27,7 @@ from ledgerloom.llm.batches import as_lists, in_parts, offsets_of
 from ledgerloom.llm.corpus import boxed, texts_of, unboxed
 from ledgerloom.llm.minhash import Banding, shingle_sets, sign_documents
 from ledgerloom.operators.components import connected_components
-from ledgerloom.operators.joins import broadcast_if_small, lookup
+from ledgerloom.operators.joins import broadcast_if_small, lookup, sparse_lookup
 from ledgerloom.operators.lineage import materialize, materialize_counted, materialize_measured
 
 SHINGLE_WORDS = 5
@@ -56,16 +56,14 @@ def near_duplicate_components(
     linkable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
 
     firsts = linkable.groupBy("digest").agg(*named(a="min(doc_id)", rows="count(*)")).where("rows > 1")
-    classed = lookup(linkable, broadcast_if_small(firsts.drop("rows")), "digest", how="left")
+    classed = sparse_lookup(linkable, firsts.drop("rows"), "digest", how="left")
     copies = classed.where("a < doc_id").selectExpr("a", "doc_id AS b")
-    circles, counts = materialize_measured(
-        _circles(classed.where("a IS NULL OR a = doc_id"), block_docs), rows="count(*)", divided="count_if(blocks > 1)"
-    )
-    wanted = broadcast_if_small(circles.selectExpr("explode(array(pivot, doc_id)) AS doc_id"), 2 * counts["rows"])
-    texts = materialize(texts_of(docs).join(wanted, "doc_id", "left_semi").distinct())
+    circles, crowded = materialize_counted(_circles(classed.where("a IS NULL OR a = doc_id"), block_docs), "blocks > 1")
+    wanted = circles.selectExpr("explode(array(pivot, doc_id)) AS doc_id").distinct()
+    texts = materialize(sparse_lookup(texts_of(docs), wanted, "doc_id").distinct())
 
     labels = _labels(copies.union(_links_within_blocks(circles, texts, likeness)))
-    if counts["divided"]:
+    if crowded:
         divided = _with_components(circles.where("blocks > 1"), labels)
         joins, found = materialize_counted(_links_between_blocks(divided, texts, likeness, block_docs))
         if found:
@@ -83,9 +81,9 @@ def drop_near_duplicates(
         fates.where("doc_id IS NOT NULL AND (NOT kept OR count > 1)"), rows="count(*)", repeated="count_if(kept)"
     )
     rows = boxed(docs, doc_id=F.col("doc_id").cast("long"))
-    kept = rows.join(broadcast_if_small(marked, counts["rows"]), "doc_id", "left_anti")
+    kept = sparse_lookup(rows, marked, "doc_id", how="left_anti", size=counts["rows"])
     if counts["repeated"]:
-        repeated = rows.join(broadcast_if_small(marked.where("kept"), counts["repeated"]), "doc_id", "left_semi")
+        repeated = sparse_lookup(rows, marked.where("kept"), "doc_id", size=counts["repeated"])
         kept = kept.unionByName(repeated.groupBy("doc_id").agg(*named(row="max_by(row, xxhash64(string(row)))")))
     return unboxed(kept)
 
@@ -133,7 +131,7 @@ def _circles(distinct: DataFrame, block_docs: int) -> DataFrame:
     weight = f"int(n_shingles div {SHINGLES_PER_DOC}) + 1 AS weight"
     banded = distinct.selectExpr("doc_id", weight, "explode(bands) AS band")
     pivots = banded.groupBy("band").agg(*named(pivot="min(doc_id)", last="max(doc_id)")).where("pivot < last")
-    members = lookup(banded, broadcast_if_small(pivots.drop("last")), "band").where("pivot < doc_id")
+    members = sparse_lookup(banded, pivots.drop("last"), "band").where("pivot < doc_id")
     members = materialize(members.select("pivot", "doc_id", "weight").distinct())
     return lookup(members, members.groupBy("pivot").agg(*named(blocks=_blocks("true", block_docs))), "pivot")
 
