@@ -23,7 +23,7 @@ from ledgerloom.functions import named
 from ledgerloom.llm.batches import in_parts
 from ledgerloom.llm.corpus import boxed, texts_of, unboxed, valid_text
 from ledgerloom.llm.seeds import REPEAT, Stretch, extend, fold_periods, unfold_periods, unmatched, window_seeds, winnow
-from ledgerloom.operators.joins import broadcast_if_small, lookup
+from ledgerloom.operators.joins import lookup, sparse_lookup
 from ledgerloom.operators.lineage import materialize, materialize_measured
 
 WINDOW_WORDS = 50
@@ -53,7 +53,7 @@ def remove_repeats(
         spans="coalesce(sum(size(spans)), 0)",
     )
     rows = boxed(docs, doc_id=F.col("doc_id").cast("long"), variant=F.hash(valid_text("text")))
-    rows = lookup(rows, broadcast_if_small(spans, measured["spans"]), *DOCUMENT, how="left")
+    rows = sparse_lookup(rows, spans, *DOCUMENT, how="left", size=measured["spans"])
     # A stand-in word carries the white space before the first real one, so word n is piece n + 1.
     pieces = r"regexp_extract_all(concat('. ', row.text), '\\S+\\s*', 0)"
     gaps = """zip_with(array_prepend(spans.end, -1), array_append(spans.start, size(pieces)),
@@ -92,7 +92,7 @@ def _spans(docs: DataFrame, window_words: int, anchor_words: int, block_words: i
             return _merged(reduce(DataFrame.union, passes))
         meetings = _meetings(extended, block_words)
         targets = blocks.where("is_target").select(*BLOCK, "words")
-        blocks = materialize(lookup(targets, broadcast_if_small(_roles(meetings)), *BLOCK))
+        blocks = materialize(sparse_lookup(targets, _roles(meetings), *BLOCK))
 
 
 def _anchors(texts: DataFrame, window_words: int, anchor_words: int, block_words: int) -> DataFrame:
@@ -110,7 +110,7 @@ def _meetings(seeded: DataFrame, block_words: int) -> DataFrame:
     seeds = seeds.withColumn("block", F.expr(f"coalesce(block, int(position div {block_words}))"))
     place = "struct(doc_id AS source_id, variant AS source_variant, position AS source_position, block AS source_block)"
     earliest = seeds.groupBy("hash").agg(*named(source=f"min({place})", uses="count(*)")).where("uses > 1")
-    paired = lookup(seeds, broadcast_if_small(earliest.drop("uses")), "hash")
+    paired = sparse_lookup(seeds, earliest.drop("uses"), "hash")
     # Of a series that is itself the earliest, all but the first member meet that one.
     later = F.expr(f"source < {place}")
     hits = paired.where(later | (F.col("period") > 0)).withColumns(
@@ -144,7 +144,7 @@ def _blocks(texts: DataFrame, roles: DataFrame, window_words: int, block_words:
         roles.groupBy(*DOCUMENT).agg(F.collect_list(F.struct(*roles.columns)).alias("blocks")),
         blocks="coalesce(sum(size(blocks)), 0)",
     )
-    involved = lookup(texts, broadcast_if_small(wanted, measured["blocks"]), *DOCUMENT)
+    involved = sparse_lookup(texts, wanted, *DOCUMENT, size=measured["blocks"])
     return involved.mapInArrow(cut, f"{roles.schema.toDDL()}, words binary")
 
 
