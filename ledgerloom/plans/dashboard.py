@@ -3,15 +3,19 @@
 Distinct accounts cannot be added up, so the table rests on a second one with each account's
 monthly activity per branch, stored in month order. A refresh reads the new entries and the
 activity of their months, never the old ledger.
+
+There are nearly as many rows of activity as entries, so summing them where they are read saves
+little and fills the memory. They are dealt out first, to as many tasks as their number calls for.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import named
 from ledgerloom.functions.clock import period_start
 from ledgerloom.functions.money import DEPOSITS, WITHDRAWALS, as_total
 from ledgerloom.operators.lineage import materialize_measured
+from ledgerloom.operators.timeline import Timeline
 from ledgerloom.sources.bank import Bank
 from ledgerloom.sources.warehouse import Append, Change, Mark, Upsert, Warehouse
 
@@ -19,6 +23,11 @@ DASHBOARD = "monthly_dashboard"
 ACTIVITY = "monthly_account_activity"
 COVERED_TNO = "dashboard_covers_tno"
 
+# A task gets about this many rows; fewer, down to the minimum, while cores would stay idle.
+TASK_ROWS = 250_000
+MIN_TASK_ROWS = 25_000
+MAX_TASKS = 100_000
+
 
 def refresh_dashboard(warehouse: Warehouse) -> list[Change]:
     """Replace the months in which entries have been recorded since the last refresh, however back-dated.
@@ -27,28 +36,43 @@ def refresh_dashboard(warehouse: Warehouse) -> list[Change]:
     """
     bank, covered = warehouse.bank(), warehouse.mark(COVERED_TNO)
     entries = bank.txns if covered is None else bank.txns.where(f"tno > {covered:d}")
-    fresh, found = materialize_measured(_activity(entries), months="collect_set(period)", last_tno="max(last_tno)")
+    fresh, found = materialize_measured(
+        _activity(entries), months="collect_set(period)", last_tno="max(last_tno)", row_count="count(*)"
+    )
     if not found["months"] and DASHBOARD in warehouse:
         return []
-    activity = fresh
+    activity, row_count = fresh, found["row_count"]
     if ACTIVITY in warehouse:
-        activity = fresh.union(warehouse.read(ACTIVITY).where(F.col("period").isin(found["months"])))
+        stored = warehouse.read(ACTIVITY).where(F.col("period").isin(found["months"]))
+        activity, row_count = fresh.union(stored), row_count + stored.count()
     return [
         Append(ACTIVITY, fresh.sortWithinPartitions("period")),
-        Upsert(DASHBOARD, _dashboard_rows(bank, activity), ("period",)),
+        Upsert(DASHBOARD, _dashboard_rows(bank, activity, row_count), ("period",)),
         Mark(COVERED_TNO, found["last_tno"]),
     ]
 
 
+def _tasks_for(spark: SparkSession, row_count: int) -> int:
+    cores = min(spark.sparkContext.defaultParallelism, row_count // MIN_TASK_ROWS)
+    return max(cores, min(row_count // TASK_ROWS + 1, MAX_TASKS))
+
+
 def _activity(entries: DataFrame) -> DataFrame:
-    return entries.groupBy(*named(period=period_start("dot", "month")), "brid", "acid").agg(
-        *named(
-            entries="count(*)", volume="sum(txn_amount)", paid_in=DEPOSITS, paid_out=WITHDRAWALS, last_tno="max(tno)"
-        )
+    """Sums per month, branch and account. Busy accounts would flood a task, so they are summed where they are read."""
+    row_count, keys = entries.count(), ("period", "brid", "acid")
+    sums = named(
+        entries="count(*)", volume="sum(txn_amount)", paid_in=DEPOSITS, paid_out=WITHDRAWALS, last_tno="max(tno)"
     )
+    busy = Timeline.of(entries.dropna(subset="acid"), "acid", "tno", row_count=row_count).is_busy
+    dated = entries.withColumn("period", F.expr(period_start("dot", "month")))
+    others = dated.where(f"({busy}) IS NOT TRUE").repartition(_tasks_for(entries.sparkSession, row_count), *keys)
+    return others.groupBy(*keys).agg(*sums).union(dated.where(busy).groupBy(*keys).agg(*sums))
 
 
-def _dashboard_rows(bank: Bank, activity: DataFrame) -> DataFrame:
+def _dashboard_rows(bank: Bank, activity: DataFrame, row_count: int) -> DataFrame:
+    """Each account's rows meet in one task, which finds its product and counts it once per month and branch."""
+    tasks = _tasks_for(bank.spark, row_count + bank.accounts.count())
+    accounts = bank.accounts.select("acid", "pid").repartition(tasks, "acid")
     figures = {
         "txn_count": "sum(entries)",
         "txn_volume": as_total("sum(volume)"),
@@ -57,7 +81,8 @@ def _dashboard_rows(bank: Bank, activity: DataFrame) -> DataFrame:
         "active_accounts": "count(DISTINCT acid)",
     }
     return (
-        activity.join(bank.accounts.select("acid", "pid"), "acid")
+        activity.repartition(tasks, "acid")
+        .join(accounts.hint("shuffle_hash"), "acid")
         .groupBy("period", "brid", "pid")
         .agg(*named(**figures))
         .join(bank.products, "pid")

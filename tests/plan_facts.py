@@ -27,6 +27,18 @@ def shuffled_rows(result) -> int:
     return written
 
 
+def rows_per_task(result) -> float:
+    """The most rows that any shuffle of a plan deals to a task on average, with adaptive execution off."""
+    result.collect()
+    pending, most = [result._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        pending += map(node.children().apply, range(node.children().size()))
+        if node.nodeName() == "Exchange":
+            most = max(most, node.metrics().apply("shuffleRecordsWritten").value() / node.numPartitions())
+    return most
+
+
 def largest_share(result) -> float:
     """The share of all rows that the fullest partition holds."""
     sizes = [size for _, size in result.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]

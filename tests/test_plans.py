@@ -19,6 +19,7 @@ from tests.builders import (
     write_folder,
 )
 from tests.comparing import assert_matches_sql, rows_of
+from tests.plan_facts import largest_share, rows_per_task, shuffled_rows
 
 
 def test_loading_rejects_the_children_of_rejected_rows_and_can_be_repeated(spark, tmp_path):
@@ -95,3 +96,26 @@ def test_a_refresh_writes_only_the_months_of_new_entries(spark, tmp_path):
     written = spark.read.parquet(warehouse.files_of(dashboard.DASHBOARD)[-1].path)
     assert [period.month for (period,) in rows_of(written, "period")] == [1]
     assert dashboard.refresh_dashboard(warehouse) == []
+
+
+def test_the_dashboard_takes_more_tasks_for_more_rows(spark, configure, monkeypatch, tmp_path):
+    configure({"spark.sql.shuffle.partitions": 1, "spark.sql.adaptive.enabled": False})
+    monkeypatch.setattr(dashboard, "TASK_ROWS", 200)
+    txns = [entry(tno, tno, "CD", 1) for tno in range(2000)]
+    warehouse = make_warehouse(spark, tmp_path, accounts=[account(acid) for acid in range(2000)], txns=txns)
+    activity, figures, mark = dashboard.refresh_dashboard(warehouse)
+    assert largest_share(activity.rows) < 0.15
+    assert rows_per_task(figures.rows) <= 200
+    warehouse.commit([activity, figures, mark, Append("txns", frame(spark, "txns", [entry(2000, 7, "CW", 3)]))])
+
+    activity, figures, mark = dashboard.refresh_dashboard(warehouse)
+    assert rows_per_task(figures.rows) <= 200
+    assert rows_of(figures.rows, "txn_count", "deposits", "withdrawals", "active_accounts") == [(2001, 2000, 3, 2000)]
+
+
+def test_a_busy_account_is_summed_before_the_shuffle_and_no_entry_is_lost(spark, as_if_large, configure):
+    configure({"spark.sql.adaptive.enabled": False})
+    acids = [1] * 1800 + [2] * 5 + [None] * 195
+    activity = dashboard._activity(frame(spark, "txns", [entry(tno, acid, "CD", 1) for tno, acid in enumerate(acids)]))
+    assert shuffled_rows(activity) < 400
+    assert rows_of(activity, "acid", "entries") == [(None, 195), (1, 1800), (2, 5)]
