@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from ledgerloom.reports.views import DEFINITIONS, MANAGEMENT_VIEW, PERFORMANCE_VIEW
 from ledgerloom.schema import STORED_TABLES, TABLES, TEXT, Field
-from ledgerloom.session import new_session
+from ledgerloom.session import concurrently, new_session, shuffle_partitions
 from ledgerloom.sources.bank import Bank
-from ledgerloom.sources.warehouse import DATABASE, Mark, Replace, Warehouse
+from ledgerloom.sources.warehouse import DATABASE, Files, Mark, Replace, Warehouse, ddl_of
 
 DICTIONARY = "data_dictionary"
 VIEW_DEFINITIONS = "view_definitions"
 
+# A task holds every distinct value that it meets. These bound what it gets from a file and from a shuffle.
+ROW_GROUP_BYTES = 16 << 20
+TASK_VALUES = 1_000_000
+MERGED_PARTITION_BYTES = 4 << 20
+
 DESCRIPTIONS = {
     "products": {"pid": "Code of the product", "product_name": "Name under which the product is sold"},
     "regions": {"rid": "Number of the region", "region_name": "Name of the region"},
@@ -74,11 +79,15 @@ def publish_database(warehouse: Warehouse, bank: Bank, database: str | None = No
     The dictionary is taken from the written files, by a session that has never seen the input.
     Without a `database` name, the warehouse keeps the one it has or gets one of its own.
     """
-    written = warehouse.stage([Replace(table.name, bank[table.name]) for table in STORED_TABLES])
+    stored = [(table.name, bank[table.name]) for table in STORED_TABLES]
+    written = concurrently(warehouse.spark, lambda item: _write(warehouse, *item), stored)
     reader = new_session(warehouse.spark)
     tables = {files.table: reader.read.schema(files.schema).parquet(files.path) for files in written}
     views = {view: reader.sql(sql, **tables) for view, sql in DEFINITIONS.items()}
-    dictionary = reduce(DataFrame.union, (profile(name, rows) for name, rows in (tables | views).items()))
+    _size_tasks(reader, max(concurrently(reader, lambda rows: rows.count(), list(tables.values()))))
+    # A table's columns can be read one by one at no extra cost. A view is computed once, and has few rows.
+    columns = [(name, rows.select(column)) for name, rows in tables.items() for column in rows.columns]
+    dictionary = reduce(DataFrame.union, (profile(name, rows) for name, rows in [*columns, *views.items()]))
     name = Mark(DATABASE, database or warehouse.mark(DATABASE, f"bank_{warehouse.tag}"))
     warehouse.commit([*written, Replace(DICTIONARY, dictionary), Mark(VIEW_DEFINITIONS, DEFINITIONS), name])
 
@@ -98,7 +107,10 @@ def connect(spark: SparkSession, location: str) -> SparkSession:
 
 
 def profile(name: str, rows: DataFrame) -> DataFrame:
-    """The dictionary's row for each column of a table or view, all from one scan."""
+    """The dictionary's row for each column of `rows`, which are all or some columns of a table or view.
+
+    It takes one scan, whose tasks hold the distinct values of all those columns at once.
+    """
     declared = {field.name: field for field in TABLES[name].fields} if name in TABLES else {}
 
     def entry(column: str, data_type: str) -> Column:
@@ -118,3 +130,19 @@ def profile(name: str, rows: DataFrame) -> DataFrame:
         return F.struct(*(value.alias(fact) for fact, value in facts.items()))
 
     return rows.agg(F.array(*(entry(*column) for column in rows.dtypes)).alias("entries")).select(F.inline("entries"))
+
+
+def _write(warehouse: Warehouse, table: str, rows: DataFrame) -> Files:
+    """Write a table in small row groups, since a scan cannot split a file any finer."""
+    path = warehouse.new_folder(table)
+    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    return Files(table, path, ddl_of(rows))
+
+
+def _size_tasks(reader: SparkSession, row_count: int) -> None:
+    """Let a session meet columns of up to `row_count` values with more tasks rather than larger ones."""
+    reader.conf.set("spark.sql.files.maxPartitionBytes", ROW_GROUP_BYTES)
+    reader.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", MERGED_PARTITION_BYTES)
+    tasks = max(shuffle_partitions(reader), row_count // TASK_VALUES + 1)
+    for setting in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"):
+        reader.conf.set(setting, tasks)

@@ -2,9 +2,10 @@
 
 from datetime import datetime, timedelta
 
+import pyarrow.dataset as ds
 import pytest
 
-from ledgerloom import Warehouse, catalog, schema
+from ledgerloom import Warehouse, catalog, open_bank, schema
 from ledgerloom.fraud import cases
 from ledgerloom.fraud.jobs import build_fraud_case_files
 from ledgerloom.plans import dictionary
@@ -13,9 +14,10 @@ from ledgerloom.postings import versions
 from ledgerloom.postings.jobs import build_account_versions, post_transfers
 from ledgerloom.reports.jobs import report_views
 from ledgerloom.session import new_session
+from ledgerloom.sources.warehouse import Replace
 from tests.builders import account, entry, request, sent_account, write_folder
 from tests.comparing import query, rows_of
-from tests.plan_facts import scan_metric
+from tests.plan_facts import rows_per_task, scan_metric
 
 
 def review(number: int, tno: int, verdict: bool | None = True) -> dict:
@@ -66,6 +68,26 @@ def test_the_dictionary_describes_and_profiles_what_was_published_last(spark, sm
     assert all(row.description for row in found)
 
 
+def test_distinct_values_are_counted_in_tasks_of_bounded_size(spark, configure, monkeypatch, tmp_path):
+    configure({"spark.sql.shuffle.partitions": 1})
+    monkeypatch.setattr(dictionary, "TASK_VALUES", 1000)
+    monkeypatch.setattr(dictionary, "ROW_GROUP_BYTES", 16 << 10)
+    folder = write_folder(tmp_path / "in", txns=[entry(tno, tno // 2, "CD", tno) for tno in range(4000)])
+    warehouse, changes = Warehouse(spark, tmp_path / "out"), []
+    monkeypatch.setattr(warehouse, "commit", changes.extend)
+    dictionary.publish_database(warehouse, open_bank(spark, folder))
+
+    (found,) = (change.rows for change in changes if isinstance(change, Replace))
+    found.sparkSession.conf.set("spark.sql.adaptive.enabled", False)
+    assert rows_per_task(found) <= 1000
+    groups = [group for file in ds.dataset(tmp_path / "out" / "txns").get_fragments() for group in file.row_groups]
+    assert max(group.num_rows for group in groups) <= 1000
+    counts = {row.column_name: row.distinct_count for row in found.collect() if row.table_name == "txns"}
+    assert counts == dict(
+        tno=4000, dot=1, acid=2000, brid=1, txn_type=1, chq_no=0, chq_date=0, txn_amount=4000, user_id=1
+    )
+
+
 def test_a_session_with_an_empty_catalog_opens_the_database_and_sees_later_postings(spark, small_dir, tmp_path):
     folder = write_folder(tmp_path / "in", accounts=[account(1), account(2)], transfer_requests=[request(1, 1, 2, 10)])
     publish_data_dictionary(spark, folder, tmp_path / "out", database="published")
