@@ -1,4 +1,7 @@
-"""Rule-based fraud screens. Every threshold is strict, and every mean is compared unrounded."""
+"""Rule-based fraud screens. Every threshold is strict, and every mean is compared unrounded.
+
+Where a screen accepts `totals`, they are the ledger's `account_totals`.
+"""
 
 from datetime import timedelta
 
@@ -9,6 +12,7 @@ from ledgerloom.functions.money import Number, above_mean, as_total, exact, mean
 from ledgerloom.operators.joins import broadcast_if_small, lookup
 from ledgerloom.operators.timeline import trailing_sums
 from ledgerloom.reports.accounts import entry_counts
+from ledgerloom.reports.totals import account_sums
 from ledgerloom.sources.bank import Bank
 
 # The two labels that investigators' tools know.
@@ -31,9 +35,9 @@ def is_large_withdrawal(above: Number) -> str:
     return f"txn_type = 'CW' AND txn_amount > {exact(above)}"
 
 
-def high_frequency_accounts(bank: Bank, more_than: int = ENTRY_LIMIT) -> DataFrame:
+def high_frequency_accounts(bank: Bank, more_than: int = ENTRY_LIMIT, totals: DataFrame | None = None) -> DataFrame:
     """Accounts with more than `more_than` entries in the whole ledger."""
-    return entry_counts(bank).where(f"txn_count > {more_than:d}")
+    return entry_counts(bank, totals).where(f"txn_count > {more_than:d}")
 
 
 def withdrawal_alerts(bank: Bank, above: Number = WITHDRAWAL_LIMIT) -> DataFrame:
@@ -83,12 +87,12 @@ def branch_daily_spikes(bank: Bank, factor: Number = SPIKE_FACTOR) -> DataFrame:
     )
 
 
-def fraud_flags(bank: Bank, factor: Number = SPIKE_FACTOR) -> DataFrame:
+def fraud_flags(bank: Bank, factor: Number = SPIKE_FACTOR, totals: DataFrame | None = None) -> DataFrame:
     """Every entry, labelled by whether it is above `factor` times its account's mean amount.
 
     The mean includes the entry itself and later ones, so labels can change as the ledger grows.
     """
-    return _flag_entries(bank.txns, factor).select(
+    return _flag_entries(bank.txns, factor, totals).select(
         "acid", "dot", "txn_amount", "avg_account_txn", *named(security_status=security_status("flagged"))
     )
 
@@ -183,12 +187,9 @@ def _spike_days(bank: Bank, factor: Number) -> DataFrame:
     return mark_spikes(branch_days(bank.txns), factor).where("is_spike")
 
 
-def _flag_entries(txns: DataFrame, factor: Number) -> DataFrame:
+def _flag_entries(txns: DataFrame, factor: Number, totals: DataFrame | None = None) -> DataFrame:
     """Entries with their account's mean amount and whether they are `flagged` against it."""
-    habits = (
-        txns.groupBy("acid")
-        .agg(*named(total="sum(txn_amount)", entries="count(*)"))
-        .select("*", *named(avg_account_txn=mean("total", "entries")))
-    )
+    totals = account_sums(txns) if totals is None else totals
+    habits = totals.select("*", *named(avg_account_txn=mean("total", "entries")))
     flagged = above_mean("txn_amount", "total", "entries", factor)
     return lookup(txns, habits, "acid").select("*", *named(flagged=flagged))

@@ -1,5 +1,7 @@
 """The bank's whole batch cycle. Each stage works on the state that the one before it committed."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 
 from ledgerloom.fraud.screens import FLAGGED
@@ -8,12 +10,15 @@ from ledgerloom.plans.loading import LOAD_STAGE, load_stored_tables
 from ledgerloom.plans.publications import REPORT_SHEET, fraud_case_study, publish
 from ledgerloom.plans.stages import run_once, state_after
 from ledgerloom.postings.balances import REFUSED_UPDATES, apply_guarded_updates
+from ledgerloom.postings.entries import note_last_entry
 from ledgerloom.postings.transfers import Posting
-from ledgerloom.reports.branches import rank_branches
+from ledgerloom.reports.branches import branch_totals, rank_branches
+from ledgerloom.reports.totals import account_totals, ledger_totals
 from ledgerloom.reports.views import publish_views
 from ledgerloom.sources.bank import Bank
 from ledgerloom.sources.layouts import CLUSTERED_TXNS, write_clustered
-from ledgerloom.sources.warehouse import Files, Replace, Warehouse, ddl_of
+from ledgerloom.sources.locations import open_for_lookups
+from ledgerloom.sources.warehouse import Change, Files, Replace, Warehouse, ddl_of
 
 TRANSFER_STAGE = "post_transfers"
 
@@ -25,14 +30,16 @@ def run_cycle(warehouse: Warehouse, source: Bank, database: str | None = None) -
     """
     bank = warehouse.bank
     run_once(warehouse, LOAD_STAGE, lambda: load_stored_tables(source))
-    run_once(warehouse, "report_sheet", lambda: publish(bank(), REPORT_SHEET))
+    run_once(warehouse, "report_sheet", lambda: _report_sheet(warehouse))
     run_once(warehouse, TRANSFER_STAGE, lambda: Posting.decide(warehouse, source.transfer_requests).changes())
     run_once(warehouse, "guarded_updates", lambda: apply_guarded_updates(warehouse, source.balance_deltas))
     # A catalog without a metastore ends with its application, so a restarted run publishes the views again.
     publish_views(warehouse, database)
-    run_once(warehouse, "rank_branches", lambda: [Replace("rank_branches", rank_branches(bank()))])
+    # Accounts and ledger are final from here on, so the ranking and the management report share their totals.
+    totals = cache(lambda: branch_totals(bank()))
+    run_once(warehouse, "rank_branches", lambda: [Replace("rank_branches", rank_branches(bank(), totals=totals()))])
     run_once(warehouse, "clustered_layout", lambda: [_clustered_copy(warehouse)])
-    run_once(warehouse, "fraud_case_study", lambda: publish(bank(), fraud_case_study()))
+    run_once(warehouse, "fraud_case_study", lambda: _fraud_case_study(warehouse, totals()))
 
 
 def account_trail(warehouse: Warehouse) -> DataFrame:
@@ -55,6 +62,19 @@ def account_trail(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _report_sheet(warehouse: Warehouse) -> list[Change]:
+    """The reports, and a note of the last entry number, which their totals yield and the transfers need."""
+    bank = warehouse.bank()
+    totals = ledger_totals(bank)
+    return [*publish(bank, REPORT_SHEET, {ledger_totals: totals}), note_last_entry(warehouse, totals.last_tno)]
+
+
+def _fraud_case_study(warehouse: Warehouse, per_branch: DataFrame) -> list[Change]:
+    """In the clustered ledger an account's entries lie together, so summing them there leaves little to shuffle."""
+    per_account = account_totals(open_for_lookups(warehouse.spark, warehouse.root))
+    return publish(warehouse.bank(), fraud_case_study(), {branch_totals: per_branch, account_totals: per_account})
+
+
 def _clustered_copy(warehouse: Warehouse) -> Files:
     path = warehouse.new_folder(CLUSTERED_TXNS)
     return Files(CLUSTERED_TXNS, path, ddl_of(write_clustered(warehouse.read("txns"), path)))

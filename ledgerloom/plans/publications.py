@@ -1,6 +1,7 @@
 """Sets of reports that are taken from one state of the bank and published together."""
 
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -10,19 +11,27 @@ from ledgerloom.fraud import screens
 from ledgerloom.functions import named
 from ledgerloom.functions.money import GRAND_TOTAL, Number
 from ledgerloom.reports import accounts, branches, ledger
+from ledgerloom.reports.totals import LedgerTotals, account_totals, ledger_totals
 from ledgerloom.session import concurrently
 from ledgerloom.sources.bank import Bank
 from ledgerloom.sources.warehouse import Change, Replace, Warehouse
 
+type Totals = DataFrame | LedgerTotals
+type Summary = Callable[[Bank], Totals]
+
 
 @dataclass(frozen=True)
 class Output:
-    """A published table, the expression whose sum is its control total, and which of its rows are alerts."""
+    """A published table, the expression whose sum is its control total, and which of its rows are alerts.
+
+    `build` takes a bank and, optionally, that `summary` of it as `totals`.
+    """
 
     name: str
-    build: Callable[[Bank], DataFrame]
+    build: Callable[..., DataFrame]
     control: str | None
     alert: str = "false"
+    summary: Summary | None = None
 
 
 REPORT_SHEET = (
@@ -31,12 +40,12 @@ REPORT_SHEET = (
     Output("balance_by_product", accounts.balance_by_product, "total_product_balance"),
     Output("inactive_accounts", accounts.accounts_in_status, None),
     Output("transactions_with_users", ledger.transactions_with_users, "txn_amount"),
-    Output("top_branches", branches.top_branches, "total_volume"),
+    Output("top_branches", branches.top_branches, "total_volume", summary=ledger_totals),
     Output("above_branch_average", accounts.above_branch_average, "cbalance"),
-    Output("deposits_by_region", branches.deposits_by_region, "total_deposits"),
+    Output("deposits_by_region", branches.deposits_by_region, "total_deposits", summary=ledger_totals),
     Output("frequent_customers", accounts.frequent_customers, "transaction_count"),
-    Output("running_balance", ledger.running_balance, "running_balance"),
-    Output("highest_txn_per_branch", branches.highest_txn_per_branch, "max_txn_amount"),
+    Output("running_balance", ledger.running_balance, "running_balance", summary=ledger_totals),
+    Output("highest_txn_per_branch", branches.highest_txn_per_branch, "max_txn_amount", summary=ledger_totals),
 )
 
 
@@ -48,18 +57,28 @@ def fraud_case_study(
     """The four fraud screens at the given thresholds, and the management report."""
     flagged = f"security_status <> '{screens.NORMAL}'"
     frequent = partial(screens.high_frequency_accounts, more_than=more_than)
+    flags = partial(screens.fraud_flags, factor=factor)
     return (
-        Output("high_frequency_accounts", frequent, "txn_count", alert="true"),
+        Output("high_frequency_accounts", frequent, "txn_count", alert="true", summary=account_totals),
         Output("large_withdrawals", partial(screens.large_withdrawals, above=above), "txn_amount", alert="true"),
         Output("branch_daily_spikes", partial(screens.branch_daily_spikes, factor=factor), "daily_total", alert="true"),
-        Output("fraud_flags", partial(screens.fraud_flags, factor=factor), f"if({flagged}, txn_amount, 0)", flagged),
-        Output("branch_report", branches.branch_report, "total_txn_volume"),
+        Output("fraud_flags", flags, f"if({flagged}, txn_amount, 0)", flagged, summary=account_totals),
+        Output("branch_report", branches.branch_report, "total_txn_volume", summary=branches.branch_totals),
     )
 
 
-def publish(bank: Bank, outputs: Sequence[Output]) -> list[Change]:
-    """Replace each output's table."""
-    return concurrently(bank.spark, lambda output: Replace(output.name, output.build(bank)), outputs)
+def publish(bank: Bank, outputs: Sequence[Output], known: Mapping[Summary, Totals] | None = None) -> list[Change]:
+    """Replace each output's table. A summary that several of them use is taken once, unless it is `known` already."""
+    totals = dict(known or {})
+    for summary, uses in Counter(output.summary for output in outputs if output.summary).items():
+        if uses > 1 and summary not in totals:
+            totals[summary] = summary(bank)
+
+    def replacement(output: Output) -> Replace:
+        shared = {"totals": totals[output.summary]} if output.summary in totals else {}
+        return Replace(output.name, output.build(bank, **shared))
+
+    return concurrently(bank.spark, replacement, outputs)
 
 
 def control_totals(warehouse: Warehouse, outputs: Sequence[Output]) -> DataFrame:

@@ -70,8 +70,10 @@ def balance_by_product(bank: Bank) -> DataFrame:
     )
 
 
-def entry_counts(bank: Bank) -> DataFrame:
-    """The number of entries of each account that has any."""
+def entry_counts(bank: Bank, totals: DataFrame | None = None) -> DataFrame:
+    """The number of entries of each account that has any, from the ledger or from its `account_totals`."""
+    if totals is not None:
+        return totals.selectExpr("acid", "entries AS txn_count")
     return bank.txns.groupBy("acid").agg(*named(txn_count="count(*)"))
 
 

@@ -15,11 +15,28 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import named
 from ledgerloom.functions.money import DEPOSITS, GRAND_TOTAL, TOTAL, WITHDRAWALS, as_total
+from ledgerloom.operators.joins import broadcast_if_small, lookup
+from ledgerloom.operators.lineage import materialize
+from ledgerloom.reports.totals import LedgerTotals
 from ledgerloom.sources.bank import Bank
 
 # The tables that the SQL of the two summaries has placeholders for.
 SUMMARY_INPUTS = ("branches", "accounts", "txns")
 
+# What both summaries select from: each branch beside the sums over its accounts and over its entries.
+_BRANCH_SUMS = f"""
+    {{branches}}
+    LEFT JOIN (
+        SELECT brid, count(*) AS held, count_if(status = 'O') AS still_open
+        FROM {{accounts}} GROUP BY brid
+    ) USING (brid)
+    LEFT JOIN (
+        SELECT brid, count(*) AS entries, sum(txn_amount) AS amount,
+               {DEPOSITS} AS deposits, {WITHDRAWALS} AS withdrawals
+        FROM {{txns}} GROUP BY brid
+    ) USING (brid)
+"""
+
 
 def accounts_per_branch(bank: Bank) -> DataFrame:
     """The number of accounts per branch name, 0 for empty branches."""
@@ -31,54 +48,70 @@ def accounts_per_branch(bank: Bank) -> DataFrame:
     )
 
 
-def deposits_by_region(bank: Bank) -> DataFrame:
+def deposits_by_region(bank: Bank, totals: LedgerTotals | None = None) -> DataFrame:
     """Cash deposits per region name. Cheques and branches without a region are left out."""
+    amounts = bank.txns if totals is None else totals.groups
     return (
-        bank.txns.where("txn_type = 'CD'")
+        amounts.where("txn_type = 'CD'")
         .join(bank.branches, "brid")
         .join(bank.regions, "rid")
         .groupBy("region_name")
-        .agg(*named(total_deposits="sum(txn_amount)"))
+        .agg(*named(total_deposits=as_total("sum(txn_amount)")))
     )
 
 
-def top_branches(bank: Bank, count: int = 3) -> DataFrame:
+def top_branches(bank: Bank, count: int = 3, totals: LedgerTotals | None = None) -> DataFrame:
     """The `count` branch names with the highest volume, highest first; ties go by name."""
+    amounts = bank.txns if totals is None else totals.groups
     return (
-        bank.txns.join(bank.branches, "brid")
+        amounts.join(bank.branches, "brid")
         .groupBy("branch_name")
-        .agg(*named(total_volume="sum(txn_amount)"))
+        .agg(*named(total_volume=as_total("sum(txn_amount)")))
         .orderBy(F.desc("total_volume"), "branch_name")
         .limit(count)
     )
 
 
-def highest_txn_per_branch(bank: Bank) -> DataFrame:
+def highest_txn_per_branch(bank: Bank, totals: LedgerTotals | None = None) -> DataFrame:
     """The largest entry of each branch, with a row for each of several that tie.
 
     Spark applies the filter on the rank before the shuffle too, so each task passes on only its own largest.
+    With `totals`, only the entries that equal one of their maxima need to be sorted.
     """
+    entries = bank.txns
+    if totals is not None:
+        maxima = broadcast_if_small(totals.groups.selectExpr("brid", "largest AS txn_amount"), totals.group_count)
+        entries = lookup(entries, maxima, "brid", "txn_amount", how="left_semi")
     place = "rank() OVER (PARTITION BY brid ORDER BY txn_amount DESC) AS place"
-    highest = bank.txns.selectExpr("brid", "txn_amount", place).where("place = 1")
+    highest = entries.selectExpr("brid", "txn_amount", place).where("place = 1")
     return highest.join(bank.branches, "brid").selectExpr("branch_name", "txn_amount AS max_txn_amount")
 
 
-def branch_performance(bank: Bank, paired: bool = True) -> DataFrame:
+def branch_totals(bank: Bank) -> DataFrame:
+    """The sums per branch, stored so that both summaries and the ranking can share them as `totals`."""
+    return materialize(_run(bank, f"SELECT * FROM {_BRANCH_SUMS}"))
+
+
+def branch_performance(bank: Bank, paired: bool = True, totals: DataFrame | None = None) -> DataFrame:
     """Entries, volume and home accounts of any status per branch. An idle branch has null volume."""
+    if totals is not None:
+        return bank.spark.sql(performance_sql(paired, "{totals}"), totals=totals)
     return _run(bank, performance_sql(paired))
 
 
-def branch_report(bank: Bank, paired: bool = True) -> DataFrame:
+def branch_report(bank: Bank, paired: bool = True, totals: DataFrame | None = None) -> DataFrame:
     """The management report: accounts, volume, deposits and withdrawals per branch name."""
+    if totals is not None:
+        return bank.spark.sql(management_report_sql(paired, "{totals}"), totals=totals)
     return _run(bank, management_report_sql(paired))
 
 
-def rank_branches(bank: Bank, paired: bool = True) -> DataFrame:
+def rank_branches(bank: Bank, paired: bool = True, totals: DataFrame | None = None) -> DataFrame:
     """All branches ranked by the volume of the performance summary; idle ones tie for last.
 
     The ranking sees one row per branch, and three-character codes keep those few.
     """
-    return branch_performance(bank, paired).selectExpr(
+    return branch_performance(bank, paired, totals).selectExpr(
         "branch_name",
         "total_volume",
         "bigint(rank() OVER (ORDER BY total_volume DESC NULLS LAST)) AS performance_rank",
@@ -107,17 +140,17 @@ def interbranch_flows(bank: Bank) -> DataFrame:
     )
 
 
-def performance_sql(paired: bool = True) -> str:
+def performance_sql(paired: bool = True, sums: str = _BRANCH_SUMS) -> str:
     """The performance summary as SQL, shared by the report and its published view."""
     return f"""
         SELECT branch_name, entry_count AS total_transactions,
                CAST(volume AS {GRAND_TOTAL if paired else TOTAL}) AS total_volume,
                home_accounts AS active_customers
-        FROM ({_figures_sql(paired)})
+        FROM ({_figures_sql(paired, sums)})
     """
 
 
-def management_report_sql(paired: bool = True) -> str:
+def management_report_sql(paired: bool = True, sums: str = _BRANCH_SUMS) -> str:
     """The management report as SQL, shared by the report and its published view."""
     money = GRAND_TOTAL if paired else TOTAL
     return f"""
@@ -125,12 +158,12 @@ def management_report_sql(paired: bool = True) -> str:
                CAST(sum(volume) AS {money}) AS total_txn_volume, sum(entry_count) AS total_txn_count,
                CAST(sum(paid_in) AS {money}) AS total_deposits,
                CAST(sum(paid_out) AS {money}) AS total_withdrawals
-        FROM ({_figures_sql(paired)})
+        FROM ({_figures_sql(paired, sums)})
         GROUP BY branch_name
     """
 
 
-def _figures_sql(paired: bool) -> str:
+def _figures_sql(paired: bool, sums: str) -> str:
     """One row per branch with the figures that both summaries draw on."""
     per_account, per_entry = ("coalesce(held, 1)", "coalesce(entries, 1)") if paired else ("1", "1")
     return f"""
@@ -141,16 +174,7 @@ def _figures_sql(paired: bool) -> str:
                amount * {per_account} AS volume,
                coalesce(deposits, 0) * {per_account} AS paid_in,
                coalesce(withdrawals, 0) * {per_account} AS paid_out
-        FROM {{branches}}
-        LEFT JOIN (
-            SELECT brid, count(*) AS held, count_if(status = 'O') AS still_open
-            FROM {{accounts}} GROUP BY brid
-        ) USING (brid)
-        LEFT JOIN (
-            SELECT brid, count(*) AS entries, sum(txn_amount) AS amount,
-                   {DEPOSITS} AS deposits, {WITHDRAWALS} AS withdrawals
-            FROM {{txns}} GROUP BY brid
-        ) USING (brid)
+        FROM {sums}
     """
 
 

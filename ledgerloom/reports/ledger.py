@@ -9,6 +9,7 @@ from ledgerloom.functions.clock import instant, period_start
 from ledgerloom.functions.money import DEPOSITS, SIGNED_AMOUNT, WITHDRAWALS, as_total
 from ledgerloom.operators.lineage import materialize_counted
 from ledgerloom.operators.timeline import Running, Timeline
+from ledgerloom.reports.totals import LedgerTotals
 from ledgerloom.schema import TXNS
 from ledgerloom.sources.bank import Bank
 from ledgerloom.sources.layouts import skip_other_dates
@@ -34,12 +35,13 @@ def transactions_with_users(bank: Bank) -> DataFrame:
     return bank.txns.join(bank.staff, "user_id").select("tno", "dot", "txn_amount", "user_name")
 
 
-def running_balance(bank: Bank) -> DataFrame:
+def running_balance(bank: Bank, totals: LedgerTotals | None = None) -> DataFrame:
     """Every entry with its account's deposits less withdrawals so far, starting from zero.
 
-    Entries at the same instant show the same total.
+    Entries at the same instant show the same total. The ledger's `totals` save counting it.
     """
-    balances = _account_timeline(bank).running(balance=Running("sum", SIGNED_AMOUNT)).result()
+    count = None if totals is None else totals.entry_count
+    balances = _account_timeline(bank, count).running(balance=Running("sum", SIGNED_AMOUNT)).result()
     return balances.select("acid", "dot", "txn_type", "txn_amount", *named(running_balance=as_total("balance")))
 
 
@@ -134,5 +136,5 @@ def peak_periods(bank: Bank, grain: str = "day", count: int = 10) -> DataFrame:
     )
 
 
-def _account_timeline(bank: Bank) -> Timeline:
-    return Timeline.of(bank.txns, "acid", "dot", row_id="tno")
+def _account_timeline(bank: Bank, row_count: int | None = None) -> Timeline:
+    return Timeline.of(bank.txns, "acid", "dot", row_id="tno", row_count=row_count)

@@ -52,6 +52,17 @@ def planning_seconds(result) -> float:
     return time.perf_counter() - started
 
 
+def counting(rows, counter):
+    """The same `rows`, which add their number to the accumulator `counter` every time they are read."""
+
+    def count(batches):
+        for batch in batches:
+            counter.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
 def scans_of(result, table: str) -> int:
     """How often the optimized plan reads the files of a table."""
     leaves = result._jdf.queryExecution().optimizedPlan().collectLeaves()

@@ -4,7 +4,8 @@ import pytest
 
 from ledgerloom import Warehouse, catalog, open_bank
 from ledgerloom.plans import dashboard, end_to_end, jobs, stages, weekly_posting
-from ledgerloom.plans.publications import REPORT_SHEET, fraud_case_study
+from ledgerloom.plans.publications import REPORT_SHEET, fraud_case_study, publish
+from ledgerloom.reports.branches import branch_totals, rank_branches
 from ledgerloom.sources.warehouse import Append
 from tests import brute_force
 from tests.builders import (
@@ -12,6 +13,7 @@ from tests.builders import (
     account,
     entry,
     frame,
+    make_bank,
     make_warehouse,
     request,
     sent_account,
@@ -19,7 +21,7 @@ from tests.builders import (
     write_folder,
 )
 from tests.comparing import assert_matches_sql, rows_of
-from tests.plan_facts import largest_share, rows_per_task, shuffled_rows
+from tests.plan_facts import counting, largest_share, rows_per_task, shuffled_rows
 
 
 def test_loading_rejects_the_children_of_rejected_rows_and_can_be_repeated(spark, tmp_path):
@@ -68,6 +70,50 @@ def test_the_cycle_stops_at_a_failed_stage_and_continues_from_it(spark, as_if_la
     assert Warehouse(spark, tmp_path).changed_in("txns") == stopped.changed_in("txns")
 
 
+def test_the_cycle_shares_the_totals_of_each_state_of_the_ledger(spark, monkeypatch, tmp_path):
+    txns = [entry(tno, 1 + tno % 2, "CD", tno) for tno in range(1, 101)]
+    requests = [request(1, 1, 2, 5000, brid="BR2")]
+    folder = write_folder(tmp_path / "in", accounts=[account(1), account(2)], txns=txns, transfer_requests=requests)
+    warehouse, entries_read, read = Warehouse(spark), spark.sparkContext.accumulator(0), Warehouse.read
+
+    def counted(warehouse, table):
+        return counting(read(warehouse, table), entries_read) if table.endswith("txns") else read(warehouse, table)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "read", counted)
+        end_to_end.run_cycle(warehouse, open_bank(spark, folder))
+    assert entries_read.value <= 5 * 100 + 7 * 102
+    assert rows_of(warehouse.read("transfer_entries"), "tno") == [(101,), (102,)]
+    assert rows_of(warehouse.read("rank_branches")) == rows_of(rank_branches(warehouse.bank()))
+    for output in fraud_case_study():
+        assert rows_of(warehouse.read(output.name)) == rows_of(output.build(warehouse.bank()))
+
+
+# Made up to break the table rules: a repeated entry, null keys and types, and a branch without any amount.
+ODD_ENTRIES = [
+    *[entry(1, 1, "CW", 90)] * 2,
+    entry(2, 1, "COD", 90),
+    entry(3, 1, None, -200),
+    *(entry(tno, None, "CD", tno, brid=None) for tno in (4, 5, 6)),
+    entry(7, 2, "CD", None, brid="BR3"),
+    entry(8, 2, "CW", None, dot=None, brid="BR3"),
+    entry(9, 2, "CD", 4, brid="???"),
+]
+
+
+@pytest.mark.parametrize("txns", [ODD_ENTRIES, []], ids=["odd entries", "no entries"])
+def test_shared_totals_change_no_row_and_no_type(spark, txns):
+    third = dict(brid="BR3", branch_name="Valley", branch_address="", rid=1)
+    bank = make_bank(spark, branches=[*DIMENSIONS["branches"], third, third], accounts=[account(1)] * 2, txns=txns)
+    outputs = [output for output in (*REPORT_SHEET, *fraud_case_study()) if output.summary]
+    per_branch = branch_totals(bank)
+    changes = publish(bank, outputs, {branch_totals: per_branch})
+    pairs = [(change.rows, output.build(bank)) for change, output in zip(changes, outputs, strict=True)]
+    for shared, alone in (*pairs, (rank_branches(bank, totals=per_branch), rank_branches(bank))):
+        assert shared.dtypes == alone.dtypes
+        assert rows_of(shared) == rows_of(alone)
+
+
 def test_a_week_that_was_written_but_not_committed_is_invisible_and_posted_once(spark, tmp_path):
     warehouse = make_warehouse(spark, tmp_path, accounts=[account(1, 10), account(2)])
     sunday, monday = "2025-07-06 23:59:59", "2025-07-07"
