@@ -1,11 +1,15 @@
 """Pairing the withdrawal and the deposit of a transfer, which the ledger does not link.
 
 A leg may arrive any time after its partner. Rather than hold the whole ledger in a
-stream-stream join, past legs are stored in a table per month, in date order. A batch lists and
+stream-stream join, past legs are stored in a table per month, by type and date. A batch lists and
 opens only the months of its own dates, so its cost does not grow with the history.
+
+A batch is read from its source once, to be filed. The joins read those files, where each
+side skips the pages of the other type.
 """
 
 import math
+import re
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -13,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.clock import interval, time_slot
 from ledgerloom.sources.files import Folder
+from ledgerloom.sources.layouts import MAX_PAGE_ROWS
 from ledgerloom.sources.warehouse import Append, Change, Files, Warehouse, ddl_of
 from ledgerloom.streaming.dates import dated, dates_near
 from ledgerloom.streaming.sinks import commit_batches
@@ -53,25 +58,40 @@ def track_leg_matches(
         "tno", "acid", "dot", "txn_type", *SHARED, "to_date(dot) AS txn_date"
     )
 
+    def read(parts: list[Files]) -> DataFrame:
+        return warehouse.spark.read.schema(legs.schema).parquet(*(files.path for files in parts))
+
     def changes(batch: DataFrame) -> list[Change]:
-        dates = dates_near(batch, "dot", within, within)
+        filed = _file_by_month(warehouse, batch)
+        new = read(filed)
+        dates = dates_near(new.where(_reaches_stored_months(warehouse, within)), "dot", within, within)
         tables = sorted({_month_table(100 * day.year + day.month) for day in dates})
-        folders = [files.path for table in tables if table in warehouse for files in warehouse.files_of(table)]
-        if folders:
-            past = warehouse.spark.read.schema(batch.schema).parquet(*folders).where(dated("txn_date", dates))
-            pairs = match_legs(batch, batch.union(past), within).union(match_legs(past, batch, within))
+        stored = [files for table in tables if table in warehouse for files in warehouse.files_of(table)]
+        if stored:
+            past = read(stored).where(dated("txn_date", dates))
+            pairs = match_legs(new, new.union(past), within).union(match_legs(past, new, within))
         else:
-            pairs = match_legs(batch, batch, within)
-        return [Append(LEG_MATCHES, pairs), *_file_by_month(warehouse, batch)]
+            pairs = match_legs(new, new, within)
+        return [Append(LEG_MATCHES, pairs), *filed]
 
     return commit_batches(legs, warehouse, LEG_MATCHES, changes, every)
 
 
+def _reaches_stored_months(warehouse: Warehouse, within: timedelta) -> str:
+    """The condition that a leg is early enough to have a partner in the last stored month or before it."""
+    months = [int(found[1]) for table in warehouse.tables if (found := re.fullmatch(_month_table(r"(\d+)"), table))]
+    if not months:
+        return "false"
+    year, month = divmod(max(months), 100)
+    return f"txn_date <= last_day(make_date({year}, {month}, 1)) + {within.days + 1}"
+
+
 def _file_by_month(warehouse: Warehouse, legs: DataFrame) -> list[Files]:
     """Write `legs` in one go, as an addition to the table of each of their months."""
     folder = Folder(warehouse.spark, warehouse.new_folder(PAST_LEGS))
     by_month = legs.selectExpr("*", "100 * year(txn_date) + month(txn_date) AS month").hint("rebalance", "month")
-    by_month.sortWithinPartitions("month", "txn_date").write.partitionBy("month").parquet(folder.path)
+    in_order = by_month.sortWithinPartitions("month", "txn_type", "txn_date")
+    in_order.write.option("parquet.page.row.count.limit", MAX_PAGE_ROWS).partitionBy("month").parquet(folder.path)
     return [
         Files(_month_table(name.removeprefix("month=")), f"{folder.path}/{name}", ddl_of(legs), replaces=False)
         for name in folder.subfolders("")
