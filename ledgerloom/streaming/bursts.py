stream_activity_bursts: stop rereading batches and runs too short to list

Symptom: Finding the bursts in 4 million entries read 33.3 million rows and shuffled 345 MB.
Evidence: Each batch was read from its source three to five times. Listing 143,167 bursts then read 5.2 million stored runs and shuffled 87 MB to merge their versions.
Fix: Checkpoint the batch before it is used rather than after. Leave short runs out before versions are merged, and store them last in each file so that their pages are skipped.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1940 -> 1590 s, shuffle 3.51 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 4.56 -> 1.91 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 6734 -> 5843 s, shuffle 20.96 -> 16.30 GB, spill 0.00 -> 0.00 GB, read 27.44 -> 11.29 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 738 -> 604 MB; with hot keys, at 1 GB of input CPU 1717 -> 1818 s, shuffle 3.26 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 1.82 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -3,7 +3,8 @@
 All runs are stored, however short, since any of them can still grow into a burst. A batch
 merges its entries with the stored runs near them and writes only the runs that changed.
 Runs are filed by the date they start on, so a batch skips the others; the few that last
-more than a day have no date and are always read.
+more than a day have no date and are always read. Within a file, the runs that are too short
+for a burst come last, so that listing the bursts skips their pages.
 """
 
 from datetime import timedelta
@@ -36,18 +37,24 @@ def track_runs(
     )
 
     def changes(batch: DataFrame) -> list[Change]:
-        pieces, count = batch, None
+        pieces, count = materialize_counted(batch)
         if RUNS in warehouse:
-            nearby = _stored_runs_near(warehouse, batch, gap)
-            pieces, count = materialize_counted(batch.unionByName(nearby, allowMissingColumns=True))
+            nearby, nearby_count = materialize_counted(_stored_runs_near(warehouse, pieces, gap))
+            pieces, count = pieces.unionByName(nearby, allowMissingColumns=True), count + nearby_count
         return [Upsert(RUNS, _changed_runs(pieces, count, gap), ("acid", "first_dot"), removed="txn_count = 0")]
 
     return commit_batches(single_runs, warehouse, RUNS, changes, every)
 
 
 def bursts(warehouse: Warehouse, more_than: int = ENTRY_LIMIT) -> DataFrame:
-    """The current runs of more than `more_than` entries."""
-    return warehouse.read(RUNS).where(f"txn_count > {more_than:d}").drop("filed_under")
+    """The current runs of more than `more_than` entries.
+
+    A run only grows until it is vacated, so a short one never supersedes a burst and can be left
+    out before versions are merged. Runs without an account or a time do not grow, so they all take part.
+    """
+    is_burst = f"txn_count > {more_than:d}"
+    matters = f"{is_burst} OR txn_count = 0 OR acid IS NULL OR filed_under IS NULL"
+    return warehouse.read(RUNS, narrow=lambda runs: runs.where(matters)).where(is_burst).drop("filed_under")
 
 
 def _stored_runs_near(warehouse: Warehouse, batch: DataFrame, gap: timedelta) -> DataFrame:
@@ -87,5 +94,5 @@ def _changed_runs(pieces: DataFrame, count: int | None, gap: timedelta) -> DataF
         .where("changed")
         .drop("changed")
         .selectExpr("*", f"if(last_dot - first_dot > {interval(LONG_RUN)}, NULL, to_date(first_dot)) AS filed_under")
-        .sortWithinPartitions("filed_under")
+        .sortWithinPartitions(F.col("txn_count").between(1, ENTRY_LIMIT), "filed_under")
     )
